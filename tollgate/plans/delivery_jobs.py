@@ -181,11 +181,11 @@ def approx_delivery_latency_quantiles(spark: SparkSession, tables_dir: str) -> D
 
 READ_TOPIC_RECORDS_SQL = """
 SELECT "partition", "offset", "timestamp", decode(key) AS tenant,
-  decode(list_filter(headers, h -> h.key = 'signal')[1].value) AS signal,
-  decode(list_filter(headers, h -> h.key = 'encoding')[1].value) AS encoding,
-  TRY_CAST(CASE WHEN regexp_full_match(decode(list_filter(headers, h -> h.key = 'request_id')[1].value),
+  decode(list_filter(headers, lambda h: h.key = 'signal')[1].value) AS signal,
+  decode(list_filter(headers, lambda h: h.key = 'encoding')[1].value) AS encoding,
+  TRY_CAST(CASE WHEN regexp_full_match(decode(list_filter(headers, lambda h: h.key = 'request_id')[1].value),
                                      '[+-]?[0-9]+')
-      THEN decode(list_filter(headers, h -> h.key = 'request_id')[1].value) END AS BIGINT) AS request_id,
+      THEN decode(list_filter(headers, lambda h: h.key = 'request_id')[1].value) END AS BIGINT) AS request_id,
   value AS payload
 FROM topic_records
 """

@@ -73,7 +73,7 @@ def extract_api_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 _KEYS_CTE = """
 keyed AS (
   SELECT request_id, any_value(shard) AS shard, any_value(recv_ts) AS recv_ts,
-         any_value(list_filter(headers, h -> lower(h.key) = 'x-api-key')) AS kh
+         any_value(list_filter(headers, lambda h: lower(h.key) = 'x-api-key')) AS kh
   FROM export_requests GROUP BY request_id
 ), keys AS (
   SELECT request_id, shard, recv_ts, len(kh) AS n_key_headers,
