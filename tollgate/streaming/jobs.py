@@ -207,10 +207,16 @@ def stream_usage_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def run() -> None:
         led = _ledger_stream(spark, ledger_dir, control).withWatermark("recv_ts", WATERMARK)
-        received = led.where(F.col("verdict").isin("accepted", "dropped_oldest"))
-        agg = received.groupBy(F.window("recv_ts", "1 minute"), "tenant", "signal").agg(
-            F.count(F.lit(1)).alias("requests"), F.sum("n_events").cast("long").alias("events")
-        ).select("tenant", "signal", F.col("window.start").alias("minute"), "requests", "events")
+        # Count received rows inside the aggregate rather than filtering first:
+        # a filter on verdict would be pushed below the watermark into the
+        # scan and hide the end-of-input marker from event time.
+        received = F.col("verdict").isin("accepted", "dropped_oldest")
+        agg = led.groupBy(F.window("recv_ts", "1 minute"), "tenant", "signal").agg(
+            F.count(F.when(received, F.lit(1))).alias("requests"),
+            F.sum(F.when(received, F.col("n_events"))).cast("long").alias("events"),
+        ).where(F.col("requests") > 0).select(
+            "tenant", "signal", F.col("window.start").alias("minute"), "requests", "events"
+        )
         q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/usage")
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
         _await(q)
