@@ -58,7 +58,13 @@ class Bucket:
 
 
 def ledger(tables_dir, max_bytes=65536, g_rate=40.0, g_burst=600, capacity=3, window_us=1_000_000,
-           overload="reject_new", tenants=None):
+           overload="reject_new", tenants=None, order="arrival"):
+    """Verdict rows by request_id.
+
+    ``order`` is "arrival" (recv_ts, then request_id) for the batch job or
+    "landing" (request_id) for the streaming job, whose buckets give a row
+    behind their clock no refill.
+    """
     reqs = {}
     for r in pq.read_table(f"{tables_dir}/export_requests.parquet").to_pylist():
         reqs.setdefault(r["request_id"], r)
@@ -97,7 +103,7 @@ def ledger(tables_dir, max_bytes=65536, g_rate=40.0, g_burst=600, capacity=3, wi
             row["verdict"] = "empty"
             continue
         running.append((micros(r["recv_ts"]), rid, entry))
-    running.sort(key=lambda x: (x[0], x[1]))
+    running.sort(key=(lambda x: (x[0], x[1])) if order == "arrival" else (lambda x: x[1]))
     tb, gb, passed = {}, {}, []
     for us, rid, e in running:
         b = tb.setdefault((out[rid]["shard"], e["tenant_id"]), Bucket(e["events_per_sec"], e["burst"]))

@@ -49,6 +49,18 @@ cloudpickle.register_pickle_by_value(_bucket_state)
 PASS_SPREAD = 64  # spread keys for rows that skip a stage
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """The stateful processors keep several state variables per key, which
+    only the RocksDB state store supports; the setting is read when a query
+    first starts and is then fixed by its checkpoint."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def source_key(path: str) -> str:
     """A short stable folder name for one source path."""
     return hashlib.sha1(path.encode()).hexdigest()[:12]
@@ -149,7 +161,8 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
             DropOldestProcessor(policy.capacity, policy.window_us), "EventTime", out_schema,
         )
         return shed.withColumn("recv_ts", F.timestamp_micros("ts_us"))
-    return _stateful(with_window, _pass_key(running, window_key), RejectNewProcessor(policy.capacity))
+    return _stateful(with_window, _pass_key(running, window_key), RejectNewProcessor(policy.capacity),
+                     "ProcessingTime")
 
 
 def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
@@ -199,6 +212,7 @@ def ingest_writer(out_dir: str, topic: str):
 def run_ingest(spark: SparkSession, source: str, tenants: DataFrame, policy: Policy, out_dir: str,
                max_files: int | None = None, timeout_s: int | None = None) -> None:
     """Process everything available in ``source`` (resuming from the checkpoint) and stop."""
+    use_rocksdb_state(spark)
     stream = stream_admission(read_request_stream(spark, source, max_files), tenants, policy)
     query = (
         stream.writeStream.foreachBatch(ingest_writer(out_dir, policy.topic))

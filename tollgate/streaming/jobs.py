@@ -99,6 +99,7 @@ def _close_time(spark: SparkSession, tables_dir: str, delay_s: int, window_s: fl
 def stream_shed_drop_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """drop_oldest shedding on the stream, decided when the watermark closes a window."""
     common.prepare(spark)
+    sa.use_rocksdb_state(spark)
     out = _dir(spark, "stream_shed_drop_oldest", tables_dir)
     control = f"{out}/control"
     spark.createDataFrame([], schemas.REQUESTS).write.mode("append").parquet(control)
