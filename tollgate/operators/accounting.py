@@ -116,10 +116,30 @@ def backlog_changes(ledger: DataFrame, deduped: DataFrame) -> DataFrame:
     return ups.unionByName(downs).groupBy("shard", "ts").agg(F.sum("delta").cast("long").alias("delta"))
 
 
-def backlog_depth(changes: DataFrame) -> DataFrame:
-    """Depth per (shard, ts) after each netted change, as a running sum."""
-    w = Window.partitionBy("shard").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return changes.select("shard", "ts", F.sum("delta").over(w).cast("long").alias("depth"))
+# Span of the blocks the backlog running sum is split into.
+BACKLOG_BLOCK_US = 10 * 60 * 1_000_000
+
+
+def backlog_depth(changes: DataFrame, block_us: int = BACKLOG_BLOCK_US) -> DataFrame:
+    """Depth per (shard, ts) after each netted change, as a running sum.
+
+    The sum is taken in two levels so that no task holds a whole replica's
+    history: a running sum within each (shard, time block), plus the total
+    of all earlier blocks of the shard, from a running sum over the small
+    table of block totals.
+    """
+    blocked = changes.withColumn("_blk", F.floor(F.unix_micros("ts") / F.lit(block_us)).cast("long"))
+    within = Window.partitionBy("shard", "_blk").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = blocked.withColumn("_local", F.sum("delta").over(within))
+    earlier = Window.partitionBy("shard").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        blocked.groupBy("shard", "_blk").agg(F.sum("delta").alias("_total"))
+        .withColumn("_offset", F.coalesce(F.sum("_total").over(earlier), F.lit(0)))
+        .drop("_total")
+    )
+    return local.join(offsets, ["shard", "_blk"]).select(
+        "shard", "ts", (F.col("_local") + F.col("_offset")).cast("long").alias("depth")
+    )
 
 
 def peak_backlog(depth: DataFrame) -> DataFrame:

@@ -143,10 +143,10 @@ def topic_duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_delivery_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic request ids whose delivery is not ok or whose bytes differ from the landing."""
     recs = read_topic_records(spark, tables_dir).where(F.col("request_id").isNotNull())
+    # Hash where the rows are read, so only digests cross the shuffles.
     first = recs.groupBy("request_id").agg(
-        F.min_by("payload", F.struct("partition", "offset")).alias("topic_value")
+        F.min_by(F.sha2("payload", 256), F.struct("partition", "offset")).alias("topic_sha")
     )
-    # Hash where the rows land, so only digests cross the shuffle.
     landed = tables.read_requests(spark, tables_dir).select(
         "request_id", F.sha2(F.coalesce("payload", F.unhex(F.lit(""))), 256).alias("landed_sha")
     ).dropDuplicates(["request_id"])
@@ -156,7 +156,7 @@ def topic_delivery_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = j.select(
         "request_id",
         F.coalesce("result", F.lit("missing")).alias("delivery"),
-        F.when(F.col("landed_sha").isNotNull(), F.sha2("topic_value", 256) == F.col("landed_sha")).alias(
+        F.when(F.col("landed_sha").isNotNull(), F.col("topic_sha") == F.col("landed_sha")).alias(
             "payload_match"
         ),
     )

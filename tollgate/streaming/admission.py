@@ -161,8 +161,8 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
             DropOldestProcessor(policy.capacity, policy.window_us), "EventTime", out_schema,
         )
         return shed.withColumn("recv_ts", F.timestamp_micros("ts_us"))
-    return _stateful(with_window, _pass_key(running, window_key), RejectNewProcessor(policy.capacity),
-                     "ProcessingTime")
+    return _stateful(with_window, _pass_key(running, F.col("shard").cast("string")),
+                     RejectNewProcessor(policy.capacity))
 
 
 def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
