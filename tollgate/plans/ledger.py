@@ -50,6 +50,14 @@ FACT_COLUMNS = [
 ]
 
 
+# Columns carried through the buckets and shedding, for the ledger and the
+# limiter and per-kind reports.
+STAGE_COLUMNS = [
+    "request_id", "recv_ts", "shard", "signal", "tenant_id", "tenant", "events_per_sec", "burst",
+    "n_events", "n_gauge", "n_sum", "n_histogram", "n_exp_histogram", "n_summary", "verdict",
+]
+
+
 def request_facts(requests: DataFrame, max_bytes: int) -> DataFrame:
     """Narrow per-request facts, replays collapsed; headers and raw keys are gone.
 
@@ -126,8 +134,11 @@ def admission_stages(facts: DataFrame, policy: Policy) -> Stages:
     """Run the gates, buckets and shedding over authenticated facts."""
     running = F.col("verdict").isNull()
     gated = facts.withColumn("verdict", gate_verdict())
+    # Only these columns cross the three shuffles of the buckets and the
+    # shedding; the folds are opaque to column pruning, so narrow them here.
+    decided = gated.select(*STAGE_COLUMNS)
 
-    tenant = buckets.tenant_bucket(gated, active=running).withColumnsRenamed(
+    tenant = buckets.tenant_bucket(decided, active=running).withColumnsRenamed(
         {"allowed": "t_allowed", "tokens_after": "t_tokens"}
     )
     tenant = tenant.withColumn("verdict", F.when(running & ~F.col("t_allowed"), "rate_limit").otherwise(F.col("verdict")))
