@@ -193,3 +193,31 @@ def metrics_snapshot(ledger: DataFrame, deliveries: DataFrame, as_of: Column) ->
         )
     )
     return rec.unionByName(rej).unionByName(prod).unionByName(depth)
+
+
+def daily_billing(ledger: DataFrame) -> DataFrame:
+    """Per tenant name, signal and UTC day: accepted and evicted requests and
+    the received events they carry (the received-events counter, by day)."""
+    rows = received_rows(ledger)
+    return rows.groupBy("tenant", "signal", F.to_date("recv_ts").alias("day")).agg(
+        F.count(F.when(F.col("verdict") == "accepted", 1)).alias("accepted_requests"),
+        F.count(F.when(F.col("verdict") == "dropped_oldest", 1)).alias("evicted_requests"),
+        F.sum("n_events").cast("long").alias("received_events"),
+    )
+
+
+def shard_load(ledger: DataFrame) -> DataFrame:
+    """Per replica and arrival minute: requests, events, accepted and rejected
+    requests, and the replica's share of that minute's requests.
+
+    The share divides by the minute's total over all replicas, a window over
+    one row per replica, so it stays small however many requests there are.
+    """
+    per = ledger.groupBy("shard", minute().alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.sum(F.coalesce("n_events", F.lit(0))).cast("long").alias("events"),
+        F.count(F.when(F.col("verdict") == "accepted", 1)).alias("accepted"),
+        F.count(F.when(F.col("verdict").isin(*REJECT_REASONS), 1)).alias("rejected"),
+    )
+    total = F.sum("requests").over(Window.partitionBy("minute"))
+    return per.withColumn("share", F.round(F.col("requests") / total, 6))

@@ -31,6 +31,16 @@ def rejections_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounting.rejections_per_minute(common.ledger(spark, tables_dir))
 
 
+def tenant_daily_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and evicted requests and received events per tenant, signal and day."""
+    return accounting.daily_billing(common.ledger(spark, tables_dir))
+
+
+def shard_load_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load and verdict mix per replica and minute, with each replica's share."""
+    return accounting.shard_load(common.ledger(spark, tables_dir))
+
+
 def dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounting.dedup_deliveries(_deliveries(spark, tables_dir))
 
