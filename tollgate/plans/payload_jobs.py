@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import payloads
+from tollgate.operators import gates, payloads
 from tollgate.plans import common
 from tollgate.policy import LANDING_POLICY
 from tollgate.session import job_dir
@@ -31,14 +31,29 @@ def decoded_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.decode_logs(_signal_rows(spark, tables_dir, "logs"))
 
 
+def _counted(spark: SparkSession, tables_dir: str, signal: str) -> DataFrame:
+    """Event counts of every decodable request of ``signal``, replays collapsed.
+
+    The count-only decoder runs where the rows land, so only narrow count
+    rows cross the replay-collapsing shuffle; replays are exact copies and
+    so have equal counts.
+    """
+    common.prepare(spark)
+    req = tables.read_requests(spark, tables_dir).where(F.col("signal") == signal)
+    counted = payloads.with_event_counts(req.select("request_id", "signal", "payload"), F.lit(True))
+    return gates.collapse_replays(counted.where(F.col("decode_error").isNull()))
+
+
 def count_datapoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datapoints per metrics request, in total and per kind."""
-    return payloads.count_datapoints(decoded_metrics(spark, tables_dir))
+    return _counted(spark, tables_dir, "metrics").select(
+        "request_id", "n_events", "n_gauge", "n_sum", "n_histogram", "n_exp_histogram", "n_summary"
+    )
 
 
 def count_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log records, resources and scopes per logs request."""
-    return payloads.count_log_records(decoded_logs(spark, tables_dir))
+    return _counted(spark, tables_dir, "logs").select("request_id", "n_events", "n_resources", "n_scopes")
 
 
 FLAT_POINT_COLUMNS = [
