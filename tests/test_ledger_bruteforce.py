@@ -58,3 +58,19 @@ def test_ledger_with_global_limit_off(spark):
     got = spark_ledger(common.ledger(spark, d, policy))
     want = expected(reference_ledger(d, g_rate=0.0))
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["odd"])
+def test_written_ledger_and_quarantine(spark, scale, tmp_path):
+    d = data_dir(scale)
+    out = str(tmp_path / "ledger-run")
+    led = admission.ingest_batch_ledger(spark, d, output_dir=out)
+    want = expected(reference_ledger(d))
+    assert spark_ledger(led) == want
+    assert led.count() == len(want)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert {r["request_id"] for r in quarantine.collect()} == {k for k, v in want.items() if v[0] == "malformed"}
+    assert all(r["error"] for r in quarantine.collect())
+    for name in ("ledger", "quarantine", "decisions"):
+        cols = set(spark.read.parquet(f"{out}/{name}").columns)
+        assert not cols & {"headers", "api_key", "api_key_digest", "payload"}, name

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import accounting, limits, validation
 from tollgate.plans import common
+from tollgate.plans.ledger import finish_ledger
 from tollgate.policy import LANDING_POLICY, Policy
 from tollgate.schemas import LEDGER
 from tollgate.session import job_dir
@@ -21,11 +22,13 @@ def ingest_batch_ledger(spark: SparkSession, tables_dir: str, policy: Policy = L
     quarantine of malformed requests, and return the ledger as written."""
     st = common.stages(spark, tables_dir, policy)
     out = output_dir or job_dir(spark, "ingest_batch_ledger")
-    # The last stage carries every column the quarantine needs, so one pass
-    # over the chain feeds both outputs.
-    ledger_rows = st.ledger
-    ledger_rows.write.mode("overwrite").parquet(f"{out}/ledger")
-    quarantine = st.facts.where(F.col("verdict") == "malformed").select(
+    # The decoding and the folds run once: every request's narrow decision
+    # row is written first (it also serves as the audit trail of the bucket
+    # and shedding decisions), and both outputs are read from that table.
+    st.shed.write.mode("overwrite").parquet(f"{out}/decisions")
+    decided = spark.read.parquet(f"{out}/decisions")
+    finish_ledger(decided).write.mode("overwrite").parquet(f"{out}/ledger")
+    quarantine = decided.where(F.col("verdict") == "malformed").select(
         "request_id", "recv_ts", "shard", "signal", "payload_bytes", F.col("decode_error").alias("error")
     )
     quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -55,6 +55,7 @@ FACT_COLUMNS = [
 STAGE_COLUMNS = [
     "request_id", "recv_ts", "shard", "signal", "tenant_id", "tenant", "events_per_sec", "burst",
     "n_events", "n_gauge", "n_sum", "n_histogram", "n_exp_histogram", "n_summary", "verdict",
+    "payload_bytes", "decode_error",
 ]
 
 
