@@ -120,3 +120,23 @@ def test_stream_dedup_keeps_one_delivery_per_request(spark):
     ids = [r[0] for r in got.select("request_id").collect()]
     want = {r[0] for r in tables.read_deliveries(spark, d).select("request_id").distinct().collect()}
     assert len(ids) == len(set(ids)) and set(ids) == want
+
+
+def test_stream_drop_oldest_keeps_latest_per_window(spark):
+    d = data_dir("sf0.001")
+    ref = reference_ledger(d, order="landing", overload="drop_oldest")
+    window_us = LANDING_POLICY.window_us
+    windows = {}
+    for rid, r in ref.items():
+        if r["verdict"] in ("accepted", "dropped_oldest"):
+            us = int(r["recv_ts"].timestamp() * 1_000_000)
+            windows.setdefault((r["shard"], us - us % window_us), []).append((us, rid))
+    want = {}
+    for rows in windows.values():
+        rows.sort()
+        for i, (_, rid) in enumerate(rows):
+            want[rid] = i >= len(rows) - LANDING_POLICY.capacity
+    got_df = jobs.stream_shed_drop_oldest(spark, d)
+    got = {r["request_id"]: r["kept"] for r in got_df.collect()}
+    assert got_df.count() == len(got)
+    assert got == want

@@ -92,8 +92,15 @@ def _pass_key(active: Column, key: Column) -> Column:
     return F.when(active, key).otherwise(spread)
 
 
-def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy) -> DataFrame:
-    """Gate facts for each new request of the stream, replays dropped."""
+def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bounded: bool = False) -> DataFrame:
+    """Gate facts for each new request of the stream, replays dropped.
+
+    Without a watermark a replay may land any time later, so every request id
+    stays in the dedup state.  With one (``bounded``), replays are exact
+    copies with the original recv_ts: a copy within the watermark meets the
+    kept id in state, a later one falls behind the watermark, and ids leave
+    the state once the watermark passes them.
+    """
     limit = policy.size_limit
     keyed = gates.with_api_key(requests)
     narrow = keyed.select(
@@ -105,7 +112,10 @@ def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy) -> Da
     counted = payloads.with_event_counts(
         narrow, F.col("routed") & ~F.col("oversize") & (F.col("request_id") >= 0), keep_payload=True
     )
-    fresh = counted.dropDuplicates(["request_id"])
+    if bounded:
+        fresh = counted.dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        fresh = counted.dropDuplicates(["request_id"])
     reg = auth.bounded_broadcast(registry).withColumnRenamed("key_digest", "api_key_digest")
     joined = fresh.join(reg, "api_key_digest", "left")
     return joined.withColumns(
@@ -170,7 +180,7 @@ def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
     """Ledger rows (plus payload, decode_error, window) of a request stream."""
     if watermark is not None:
         requests = requests.withWatermark("recv_ts", watermark)
-    facts = stream_facts(requests, auth.build_key_registry(tenants), policy)
+    facts = stream_facts(requests, auth.build_key_registry(tenants), policy, bounded=watermark is not None)
     rows = stream_ledger_rows(facts, policy, event_time=watermark is not None)
     return rows.where(F.col("request_id") >= 0)
 
