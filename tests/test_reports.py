@@ -45,3 +45,33 @@ def test_shard_load_matches_reference(spark, scale):
         got[(r["shard"], m)] = (r["requests"], r["events"], r["accepted"], r["rejected"])
         assert r["share"] == pytest.approx(r["requests"] / per_minute[m], abs=1e-6)
     assert got == want
+
+
+def test_quota_headroom_matches_plain_buckets(spark):
+    from tests.reference_ledger import Bucket, micros
+    from tollgate.plans import admission
+
+    d = data_dir("sf0.001")
+    reached = ("rate_limit", "global_rate_limit", "queue_full", "dropped_oldest", "accepted")
+    tenants = {t["tenant_id"]: t for t in admission.tables.read_tenants(spark, d).collect()}
+    ref = reference_ledger(d)
+    rows = sorted(((micros(r["recv_ts"]), rid, r) for rid, r in ref.items() if r["verdict"] in reached),
+                  key=lambda x: (x[0], x[1]))
+    buckets, want = {}, {}
+    for us, _, r in rows:
+        t = tenants[r["tenant_id"]]
+        b = buckets.setdefault((r["shard"], r["tenant_id"]), Bucket(t["events_per_sec"], t["burst"]))
+        ok = b.allow(us, r["n_events"])
+        key = (r["shard"], r["tenant_id"], r["recv_ts"].replace(second=0, microsecond=0))
+        n, rej, low = want.get(key, (0, 0, None))
+        left = float(b.tokens)
+        want[key] = (n + 1, rej + (not ok), left if low is None else min(low, left))
+    got = {}
+    for r in admission.tenant_quota_headroom(spark, d).collect():
+        key = (r["shard"], r["tenant_id"], r["minute"].replace(tzinfo=dt.timezone.utc))
+        got[key] = (r["requests"], r["rejected"], r["min_tokens"])
+        assert r["peak_used_share"] == pytest.approx(1 - r["min_tokens"] / r["burst"], abs=1e-6)
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:2] == want[k][:2], k
+        assert got[k][2] == pytest.approx(want[k][2], abs=1e-6), k

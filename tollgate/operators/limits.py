@@ -197,3 +197,23 @@ def min_rate(rows: DataFrame) -> DataFrame:
 
     return clustered.mapInArrow(per_bucket, out_schema)
 
+
+
+def quota_headroom(rows: DataFrame) -> DataFrame:
+    """Per tenant bucket and arrival minute: how close the bucket ran to empty.
+
+    ``min_tokens`` is the fewest tokens left after any decision in the
+    minute and ``peak_used_share`` the matching share of the burst in use,
+    so a bucket nearing 1.0 is about to start rejecting.  A partial-then-final
+    hash aggregate per (bucket, minute).
+    """
+    per = rows.groupBy(*BUCKET, F.date_trunc("minute", "recv_ts").alias("minute")).agg(
+        F.first("tenant").alias("tenant"),
+        F.first("burst").alias("burst"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(~F.col("t_allowed"), 1)).alias("rejected"),
+        F.min("t_tokens").alias("min_tokens"),
+    )
+    return per.withColumn(
+        "peak_used_share", F.round(1 - F.col("min_tokens") / F.col("burst").cast("double"), 6)
+    )

@@ -117,6 +117,12 @@ def tenant_throttle_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return limits.throttle_episodes(rows)
 
 
+def tenant_quota_headroom(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per tenant bucket and minute, the fewest tokens left and the share of burst in use."""
+    rows = common.reaching_tenant_bucket(common.stages(spark, tables_dir))
+    return limits.quota_headroom(rows)
+
+
 def min_burst_no_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = common.reaching_tenant_bucket(common.stages(spark, tables_dir))
     return limits.min_burst(rows)
