@@ -33,3 +33,10 @@ CASES = [
 def test_job_matches_sql(spark, scale, name, job, sql):
     d = data_dir(scale)
     assert_same(rows_of(job(spark, d)), duck(d, sql))
+
+
+@pytest.mark.parametrize("block_ids", [1, 7, 1000])
+def test_late_requests_across_blocks(spark, block_ids):
+    d = data_dir("odd")
+    got = rows_of(requests.late_requests(spark, d, block_ids=block_ids))
+    assert_same(got, duck(d, requests.LATE_REQUESTS_SQL))

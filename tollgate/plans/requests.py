@@ -224,12 +224,30 @@ FROM export_requests GROUP BY request_id HAVING count(*) > 1
 """
 
 
-def late_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests that landed after a later-arriving request of the same replica."""
+LANDING_BLOCK_IDS = 1_000_000  # request ids per block of the two-level running maximum
+
+
+def late_requests(spark: SparkSession, tables_dir: str, block_ids: int = LANDING_BLOCK_IDS) -> DataFrame:
+    """Requests that landed after a later-arriving request of the same replica.
+
+    The latest arrival among earlier-landed requests is a running maximum in
+    landing order, taken in two levels so no task holds a replica's whole
+    history: within (shard, block of request ids), and over the small table
+    of per-block maxima of the shard's earlier blocks.
+    """
     common.prepare(spark)
-    req = _collapsed(spark, tables_dir, "request_id", "shard", "recv_ts")
-    w = Window.partitionBy("shard").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = req.withColumn("_max_before", F.max("recv_ts").over(w))
+    req = _collapsed(spark, tables_dir, "request_id", "shard", "recv_ts").withColumn(
+        "_blk", F.floor(F.col("request_id") / F.lit(block_ids)).cast("long")
+    )
+    within = Window.partitionBy("shard", "_blk").orderBy("request_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = req.withColumn("_local", F.max("recv_ts").over(within))
+    earlier = Window.partitionBy("shard").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        req.groupBy("shard", "_blk").agg(F.max("recv_ts").alias("_blk_max"))
+        .withColumn("_earlier", F.max("_blk_max").over(earlier))
+        .drop("_blk_max")
+    )
+    seen = local.join(blocks, ["shard", "_blk"]).withColumn("_max_before", F.greatest("_local", "_earlier"))
     late = seen.where(F.col("recv_ts") < F.col("_max_before"))
     return late.select(
         "request_id", "shard", "recv_ts",
