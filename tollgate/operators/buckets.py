@@ -113,8 +113,11 @@ def token_bucket(
         }
     )
     key_cols = [f"_k{i}" for i in range(len(keys))]
-    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = prepared.repartition(n_parts, *key_cols, "_spread").sortWithinPartitions(
+    # Without a fixed count, adaptive execution may merge small partitions;
+    # it never splits one, so each bucket stays whole in one task.
+    by_bucket = [*key_cols, "_spread"]
+    shuffled = prepared.repartition(partitions, *by_bucket) if partitions else prepared.repartition(*by_bucket)
+    clustered = shuffled.sortWithinPartitions(
         "_active", *key_cols, "_ts_us", "request_id"
     )
     keep = list(df.columns)

@@ -162,8 +162,7 @@ def min_rate(rows: DataFrame) -> DataFrame:
     narrow = rows.select(
         *BUCKET, "request_id", F.unix_micros("recv_ts").alias("_ts"), "n_events", "burst", "events_per_sec"
     )
-    n_parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = narrow.repartition(n_parts, *BUCKET).sortWithinPartitions(*BUCKET, "_ts", "request_id")
+    clustered = narrow.repartition(*BUCKET).sortWithinPartitions(*BUCKET, "_ts", "request_id")
     out_schema = T.StructType(
         [
             T.StructField("shard", T.IntegerType(), False),
