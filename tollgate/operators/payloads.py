@@ -9,6 +9,8 @@ shuffle on the admission path.
 
 from __future__ import annotations
 
+import gc
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -115,14 +117,20 @@ def _decode_nested(df: DataFrame, signal: str) -> DataFrame:
     def decode_batches(batches):
         for b in batches:
             values, errors = [], []
-            for p in b.column("payload").to_pylist():
-                try:
-                    msg = otlp_codec.parse(signal, p)
-                    values.append([otlp_codec.to_value(x, part_msg) for x in getattr(msg, top)])
-                    errors.append(None)
-                except Exception as exc:
-                    values.append(None)
-                    errors.append(_error_text(exc))
+            # The nested values hold no reference cycles; pausing the cycle
+            # collector while a batch is built saves its repeated full scans.
+            gc.disable()
+            try:
+                for p in b.column("payload").to_pylist():
+                    try:
+                        msg = otlp_codec.parse(signal, p)
+                        values.append([otlp_codec.to_value(x, part_msg) for x in getattr(msg, top)])
+                        errors.append(None)
+                    except Exception as exc:
+                        values.append(None)
+                        errors.append(_error_text(exc))
+            finally:
+                gc.enable()
             arrays = [b.column(name) for name in keep]
             arrays.append(pa.array(values, type=arrow_out.field(len(keep)).type))
             arrays.append(pa.array(errors, type=pa.string()))
