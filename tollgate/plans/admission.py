@@ -12,26 +12,30 @@ from tollgate.plans import common
 from tollgate.plans.ledger import finish_ledger
 from tollgate.policy import LANDING_POLICY, Policy
 from tollgate.schemas import LEDGER
-from tollgate.session import job_dir
+from tollgate.session import run_dir
 from tollgate.sources import tables
 
 
 def ingest_batch_ledger(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY,
                         output_dir: str | None = None) -> DataFrame:
     """Whole batch admission: validate the config, write the ledger and the
-    quarantine of malformed requests, and return the ledger as written."""
+    quarantine of malformed requests, and return the ledger as written.
+
+    Output goes to ``output_dir``, which must not exist yet, or to a new run
+    folder under the shared work folder; nothing earlier is replaced.
+    """
     st = common.stages(spark, tables_dir, policy)
-    out = output_dir or job_dir(spark, "ingest_batch_ledger")
+    out = output_dir or run_dir(spark, "ingest_batch_ledger")
     # The decoding and the folds run once: every request's narrow decision
     # row is written first (it also serves as the audit trail of the bucket
     # and shedding decisions), and both outputs are read from that table.
-    st.shed.write.mode("overwrite").parquet(f"{out}/decisions")
+    st.shed.write.parquet(f"{out}/decisions")
     decided = spark.read.parquet(f"{out}/decisions")
-    finish_ledger(decided).write.mode("overwrite").parquet(f"{out}/ledger")
+    finish_ledger(decided).write.parquet(f"{out}/ledger")
     quarantine = decided.where(F.col("verdict") == "malformed").select(
         "request_id", "recv_ts", "shard", "signal", "payload_bytes", F.col("decode_error").alias("error")
     )
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine.write.parquet(f"{out}/quarantine")
     return spark.read.schema(LEDGER).parquet(f"{out}/ledger")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import accounting, records
 from tollgate.plans import common
 from tollgate.policy import DEFAULT_TOPIC
-from tollgate.session import job_dir
+from tollgate.session import run_dir
 from tollgate.sources import tables
 
 RECORD_COLUMNS = ["request_id", "key", "value", "headers", "topic"]
@@ -35,19 +35,14 @@ def to_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
 def write_records(recs: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Write records keyed by tenant.
 
-    Parquet targets are partitioned by tenant and signal and replaced on a
-    rerun; ``fmt="kafka"`` sends key, value, headers and topic with the
+    Parquet targets are partitioned by tenant and signal; the target must
+    not exist yet, so no earlier output is ever replaced.  ``fmt="kafka"`` sends key, value, headers and topic with the
     given producer options (brokers, acks, compression, TLS and SASL).
     """
     if fmt == "kafka":
         recs.select("key", "value", "headers", "topic").write.format("kafka").options(**(options or {})).save()
         return
-    (
-        recs.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("tenant", "signal")
-        .parquet(target)
-    )
+    recs.write.partitionBy("tenant", "signal").parquet(target)
 
 
 KAFKA_PRODUCER_OPTIONS = {
@@ -83,7 +78,7 @@ def publish_tenant_records(spark: SparkSession, tables_dir: str, target: str | N
                            topic: str = DEFAULT_TOPIC) -> DataFrame:
     """Write records for accepted requests partitioned by tenant and signal; read back."""
     recs = records.to_records(accepted_with_payload(spark, tables_dir), topic)
-    out = target or job_dir(spark, "publish_tenant_records")
+    out = target or run_dir(spark, "publish_tenant_records")
     write_records(recs, out)
     back = spark.read.parquet(out)
     return back.select("request_id", "key", "value", "headers", "topic", "tenant", "signal")

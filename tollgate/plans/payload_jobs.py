@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import gates, payloads
 from tollgate.plans import common
 from tollgate.policy import LANDING_POLICY
-from tollgate.session import job_dir
+from tollgate.session import run_dir
 from tollgate.sources import tables
 
 
@@ -78,8 +78,8 @@ def flatten_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(df: DataFrame, spark: SparkSession, job: str, output_dir: str | None) -> DataFrame:
-    out = output_dir or job_dir(spark, job)
-    df.write.mode("overwrite").parquet(out)
+    out = output_dir or run_dir(spark, job)
+    df.write.parquet(out)
     return spark.read.schema(df.schema).parquet(out)
 
 
