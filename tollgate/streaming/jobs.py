@@ -236,19 +236,28 @@ def stream_usage_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _totals_writer(path: str):
-    """Complete-mode sink: each micro-batch replaces the totals table."""
+    """Complete-mode sink: each micro-batch writes the complete totals to a
+    ``batch_id=N`` folder of its own (replaced only when Spark replays that
+    batch); readers take the latest one."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        sa._write_batch(batch, path, batch_id)
 
     return write
 
 
+def _latest_totals(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The complete totals of the newest micro-batch under ``path``."""
+    every = spark.read.schema(f"{schema}, batch_id LONG").parquet(path)
+    newest = every.agg(F.max("batch_id")).first()[0]
+    return every.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
+
+
 def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received, rejected and produced counters as running totals over two streams.
 
     The totals live in the queries' state, so they survive a restart; each
-    micro-batch replaces the totals table with the complete current values.
+    micro-batch writes the complete current values, and the newest are read.
     """
     ledger_dir = f"{_ingest(spark, tables_dir)}/ledger"
     out = _dir(spark, "stream_counters", tables_dir)
@@ -275,5 +284,5 @@ def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
              .option("checkpointLocation", f"{out}/checkpoint_{name_}").trigger(availableNow=True).start())
         _await(q)
     schema = "metric STRING, tenant STRING, label STRING, value BIGINT"
-    parts = [spark.read.schema(schema).parquet(f"{out}/{n}") for n in ("received", "rejected", "produced")]
+    parts = [_latest_totals(spark, f"{out}/{n}", schema) for n in ("received", "rejected", "produced")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("value") != 0)
