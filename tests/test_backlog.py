@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from tests.compare import rows_of
 from tests.conftest import data_dir
-from tests.reference_ledger import ledger as reference_ledger
+from tests.plain_ledger import ledger as plain_ledger
 from tollgate.operators import accounting
 from tollgate.plans import accounting_jobs
 from tollgate.sources import tables
@@ -46,7 +46,7 @@ def test_depth_is_running_sum_across_blocks(spark, block_us):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_backlog_matches_ledger_and_first_deliveries(spark, scale):
     d = data_dir(scale)
-    ref = reference_ledger(d)
+    ref = plain_ledger(d)
     accepted = {rid: r for rid, r in ref.items() if r["verdict"] == "accepted"}
     first = {}
     for r in tables.read_deliveries(spark, d).collect():

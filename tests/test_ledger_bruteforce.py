@@ -5,7 +5,7 @@ import dataclasses
 import pytest
 
 from tests.conftest import data_dir
-from tests.reference_ledger import ledger as reference_ledger
+from tests.plain_ledger import ledger as plain_ledger
 from tollgate.plans import admission, common
 from tollgate.policy import LANDING_POLICY
 
@@ -23,20 +23,20 @@ def expected(ref):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_batch_ledger_matches_reference(spark, scale):
+def test_batch_ledger_matches_plain_ledger(spark, scale):
     d = data_dir(scale)
     got = spark_ledger(common.ledger(spark, d))
-    want = expected(reference_ledger(d))
+    want = expected(plain_ledger(d))
     assert got.keys() == want.keys()
     diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diff, list(diff.items())[:10]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-def test_drop_oldest_ledger_matches_reference(spark, scale):
+def test_drop_oldest_ledger_matches_plain_ledger(spark, scale):
     d = data_dir(scale)
     got = spark_ledger(admission.ledger_drop_oldest(spark, d))
-    want = expected(reference_ledger(d, overload="drop_oldest"))
+    want = expected(plain_ledger(d, overload="drop_oldest"))
     diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diff, list(diff.items())[:10]
 
@@ -56,7 +56,7 @@ def test_ledger_with_global_limit_off(spark):
     d = data_dir("sf0.01")
     policy = dataclasses.replace(LANDING_POLICY, global_rate=0.0, global_burst=0)
     got = spark_ledger(common.ledger(spark, d, policy))
-    want = expected(reference_ledger(d, g_rate=0.0))
+    want = expected(plain_ledger(d, g_rate=0.0))
     assert got == want
 
 
@@ -65,7 +65,7 @@ def test_written_ledger_and_quarantine(spark, scale, tmp_path):
     d = data_dir(scale)
     out = str(tmp_path / "ledger-run")
     led = admission.ingest_batch_ledger(spark, d, output_dir=out)
-    want = expected(reference_ledger(d))
+    want = expected(plain_ledger(d))
     assert spark_ledger(led) == want
     assert led.count() == len(want)
     quarantine = spark.read.parquet(f"{out}/quarantine")

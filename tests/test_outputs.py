@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import data_dir
-from tests.reference_ledger import ledger as reference_ledger
+from tests.plain_ledger import ledger as plain_ledger
 from tollgate.plans import delivery_jobs
 
 
@@ -12,7 +12,7 @@ def test_published_records_read_back_once_per_accepted_request(spark, tmp_path):
     target = str(tmp_path / "records")
     back = delivery_jobs.publish_tenant_records(spark, d, target=target)
     rows = back.collect()
-    ref = reference_ledger(d)
+    ref = plain_ledger(d)
     accepted = {k for k, v in ref.items() if v["verdict"] == "accepted"}
     assert sorted(r["request_id"] for r in rows) == sorted(accepted)
     for r in rows:

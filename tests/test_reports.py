@@ -5,17 +5,17 @@ import datetime as dt
 import pytest
 
 from tests.conftest import data_dir
-from tests.reference_ledger import ledger as reference_ledger
+from tests.plain_ledger import ledger as plain_ledger
 from tollgate.plans import accounting_jobs
 
 REJECTED = ("unauthenticated", "rate_limit", "global_rate_limit", "queue_full", "dropped_oldest")
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_daily_billing_matches_reference(spark, scale):
+def test_daily_billing_matches_plain_ledger(spark, scale):
     d = data_dir(scale)
     want = {}
-    for r in reference_ledger(d).values():
+    for r in plain_ledger(d).values():
         if r["verdict"] not in ("accepted", "dropped_oldest"):
             continue
         key = (r["tenant"], r["signal"], r["recv_ts"].date())
@@ -29,10 +29,10 @@ def test_daily_billing_matches_reference(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_shard_load_matches_reference(spark, scale):
+def test_shard_load_matches_plain_ledger(spark, scale):
     d = data_dir(scale)
     want, per_minute = {}, {}
-    for r in reference_ledger(d).values():
+    for r in plain_ledger(d).values():
         m = r["recv_ts"].replace(second=0, microsecond=0)
         req, ev, acc, rej = want.get((r["shard"], m), (0, 0, 0, 0))
         want[(r["shard"], m)] = (req + 1, ev + (r["n_events"] or 0), acc + (r["verdict"] == "accepted"),
@@ -48,13 +48,13 @@ def test_shard_load_matches_reference(spark, scale):
 
 
 def test_quota_headroom_matches_plain_buckets(spark):
-    from tests.reference_ledger import Bucket, micros
+    from tests.plain_ledger import Bucket, micros
     from tollgate.plans import admission
 
     d = data_dir("sf0.001")
     reached = ("rate_limit", "global_rate_limit", "queue_full", "dropped_oldest", "accepted")
     tenants = {t["tenant_id"]: t for t in admission.tables.read_tenants(spark, d).collect()}
-    ref = reference_ledger(d)
+    ref = plain_ledger(d)
     rows = sorted(((micros(r["recv_ts"]), rid, r) for rid, r in ref.items() if r["verdict"] in reached),
                   key=lambda x: (x[0], x[1]))
     buckets, want = {}, {}

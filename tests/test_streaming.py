@@ -1,7 +1,7 @@
 """Streaming jobs: checked against the plain-Python ledger and the batch reports.
 
 The continuous ledger takes rows in landing order, so its expected verdicts
-come from the reference ledger run in that order.  The restart test cuts the
+come from the plain-Python ledger run in that order.  The restart test cuts the
 landed table into files, runs the stream over the first few, stops, lands the
 rest and resumes; the ledger must not change.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of
 from tests.conftest import data_dir
-from tests.reference_ledger import ledger as reference_ledger
+from tests.plain_ledger import ledger as plain_ledger
 from tollgate import schemas
 from tollgate.operators import accounting
 from tollgate.policy import LANDING_POLICY
@@ -36,12 +36,12 @@ def expected(ref):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_stream_ledger_matches_reference(spark, scale):
+def test_stream_ledger_matches_plain_ledger(spark, scale):
     d = data_dir(scale)
     led = jobs.ingest_stream_ledger(spark, d)
     got = ledger_map(led)
     assert led.count() == len(got), "one row per request_id"
-    want = expected(reference_ledger(d, order="landing"))
+    want = expected(plain_ledger(d, order="landing"))
     assert got.keys() == want.keys()
     diff = {k: (got[k], want[k]) for k in want if got[k] != want[k]}
     assert not diff, list(diff.items())[:10]
@@ -72,7 +72,7 @@ def test_stream_ledger_survives_stop_and_resume(spark, tmp_path):
     led = sa.read_output(spark, out, "ledger", schemas.LEDGER)
     got = ledger_map(led)
     assert led.count() == len(got)
-    want = expected(reference_ledger(d, order="landing"))
+    want = expected(plain_ledger(d, order="landing"))
     assert got == want
     recs = spark.read.parquet(f"{out}/records")
     accepted = {k for k, v in want.items() if v[0] == "accepted"}
@@ -124,7 +124,7 @@ def test_stream_dedup_keeps_one_delivery_per_request(spark):
 
 def test_stream_drop_oldest_keeps_latest_per_window(spark):
     d = data_dir("sf0.001")
-    ref = reference_ledger(d, order="landing", overload="drop_oldest")
+    ref = plain_ledger(d, order="landing", overload="drop_oldest")
     window_us = LANDING_POLICY.window_us
     windows = {}
     for rid, r in ref.items():

@@ -65,7 +65,7 @@ class BucketState:
 
 
 def fold_sorted(rows, state: BucketState | None = None):
-    """Reference fold over (key, ts_us, n, rate_m, burst) rows sorted by key, ts.
+    """Plain fold over (key, ts_us, n, rate_m, burst) rows sorted by key, ts.
 
     Yields (allowed, tokens_after) per row; used by the Spark stage and tests.
     """
