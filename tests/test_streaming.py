@@ -140,3 +140,11 @@ def test_stream_drop_oldest_keeps_latest_per_window(spark):
     got = {r["request_id"]: r["kept"] for r in got_df.collect()}
     assert got_df.count() == len(got)
     assert got == want
+
+
+def test_stream_rejections_per_minute_matches_batch_report(spark):
+    d = data_dir("sf0.001")
+    got = rows_of(jobs.stream_rejections_per_minute(spark, d))
+    want = rows_of(accounting.rejections_per_minute(jobs.ingest_stream_ledger(spark, d)).select(
+        "tenant", "reason", "minute", "requests", "events"))
+    assert got and got == want

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate import schemas
-from tollgate.operators import payloads, shedding, validation
+from tollgate.operators import accounting, payloads, shedding, validation
 from tollgate.plans import common
 from tollgate.policy import LANDING_POLICY
 from tollgate.session import job_dir
@@ -235,6 +235,46 @@ def stream_usage_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).parquet(f"{out}/usage")
 
 
+def stream_rejections_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected requests and their events per tenant, reason and minute, on the ledger stream.
+
+    The streaming twin of the batch report: tumbling one-minute event-time
+    windows with a 10 minute watermark, each appended once when the
+    watermark passes its end.
+    """
+    ledger_dir = f"{_ingest(spark, tables_dir)}/ledger"
+    out = _dir(spark, "stream_rejections_per_minute", tables_dir)
+    control = f"{out}/control"
+    spark.createDataFrame([], schemas.LEDGER).write.mode("append").parquet(control)
+
+    def run() -> None:
+        led = _ledger_stream(spark, ledger_dir, control).withWatermark("recv_ts", WATERMARK)
+        # As in stream_usage_per_minute, the verdict test stays inside the
+        # aggregate so the end-of-input marker still moves event time.
+        rejected = F.col("verdict").isin(*accounting.REJECT_REASONS)
+        agg = led.groupBy(F.window("recv_ts", "1 minute"), "tenant", "verdict").agg(
+            F.count(F.when(rejected, F.lit(1))).alias("requests"),
+            F.sum(F.when(rejected, F.coalesce("n_events", F.lit(0)))).cast("long").alias("events"),
+        ).where(F.col("requests") > 0).select(
+            "tenant", F.col("verdict").alias("reason"), F.col("window.start").alias("minute"), "requests", "events"
+        )
+        q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/rejections")
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+        _await(q)
+
+    run()
+    closing = _close_time(spark, tables_dir, 600, 60)
+    marker = spark.createDataFrame(
+        [(-1, closing, 0, None, None, "unknown", None, "end_of_input", "OK")], schemas.LEDGER
+    )
+    marker.write.mode("append").parquet(control)
+    run()
+    run()
+    return spark.read.schema(
+        "tenant STRING, reason STRING, minute TIMESTAMP, requests BIGINT, events BIGINT"
+    ).parquet(f"{out}/rejections")
+
+
 def _totals_writer(path: str):
     """Complete-mode sink: each micro-batch writes the complete totals to a
     ``batch_id=N`` folder of its own (replaced only when Spark replays that
