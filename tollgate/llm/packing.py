@@ -12,9 +12,11 @@ each length, and the n-th piece of a length takes the n-th slot.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,58 +35,83 @@ END = 2
 CACHED_WORDS = 400_000
 
 _IN_WORD = tx.word_bytes(tx.SPACES)
+#: Letters with their composed lower-case forms, then ASCII punctuation without the apostrophe.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
+def _byte_letters() -> dict[int, str]:
+    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {**{b: chr(b) for b in shown}, **{b: chr(256 + n) for n, b in enumerate(hidden)}}
+
+
+_BYTES = _byte_letters()
 
 
 class WordTokenizer:
     """Token ids of whole texts, for a tokenizer that never joins text across white space.
 
-    Distinct words are tokenized once and their ids looked up afterwards.  New
-    words go through the tokenizer in one string, apart by a special token; a
-    word that holds a special token itself goes alone.
+    Distinct words are tokenized once and their ids looked up afterwards.  Plain
+    words, of letters and closing punctuation, go straight to the tokenizer's
+    model where that gives the same ids.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        self.closing: dict[str, list[int]] = {"": []}
+        self.plain = True
+        trial = ["The", "Über,", "garçon!!", "naïve###", "straße.\")", "LICENSE:", "ÀÿÖøé|", "a_b"]
+        self.plain = self.encode(trial) == [self._whole(w) for w in trial]
         self._forget()
 
+    def _whole(self, word: str) -> list[int]:
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def _model(self, part: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_BYTES))]
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word."""
+        if not self.plain:
+            return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        out = []
+        for word in words:
+            found = _PLAIN.fullmatch(word.lower())
+            if found is None:
+                out.append(self._whole(word))
+                continue
+            letters, closing = found.groups()
+            if closing not in self.closing:
+                if len(self.closing) > 10_000:
+                    self.closing = {"": []}
+                self.closing[closing] = self._model(closing)
+            out.append(self._model(letters) + self.closing[closing])
+        return out
+
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
-    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words end to end, and the number of ids of each word."""
-        alone = [i for i, w in enumerate(words) if any(s in w for s in self.special)] if self.special else range(len(words))
-        single = {i: np.array(self.tokenizer.encode(words[i], add_special_tokens=False).ids, np.uint32) for i in alone}
-        if len(single) == len(words):
-            parts = [single[i] for i in range(len(words))]
-        else:
-            mark, mark_id = next(iter(self.special.items()))
-            joined = f" {mark} ".join("" if i in single else w for i, w in enumerate(words))
-            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == mark_id)
-            if not single:
-                return np.delete(ids, cuts), np.diff(np.concatenate([[-1], cuts, [len(ids)]])) - 1
-            parts = [single.get(i, p[p != mark_id]) for i, p in enumerate(np.split(ids, cuts))]
-        return np.concatenate(parts), np.array([len(p) for p in parts], np.int64)
-
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and where each text's ids begin."""
         words = tx.split_words(texts, _IN_WORD)
         distinct, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.slots) > CACHED_WORDS:
             self._forget()
-        slot = np.array([self.slots.get(h, -1) for h in distinct.tolist()], np.int64)
+        slot = np.fromiter(map(self.slots.get, distinct.tolist(), repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(slot < 0)
         if len(new):
             raw = words.data.tobytes()
-            ids, lengths = self._encode([raw[a:b].decode() for a, b in zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())])
+            found = [raw[a:b].decode() for a, b in zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())]
+            found = self.encode(found)
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
             slot[new] = np.arange(len(self.slots), len(self.slots) + len(new))
             self.slots.update(zip(distinct[new].tolist(), slot[new].tolist()))
             self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
             self.lengths = np.append(self.lengths, lengths)
-            self.ids = np.append(self.ids, ids)
+            self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())))
         slot = slot[which]
         n = self.lengths[slot] if len(slot) else np.zeros(0, np.int64)
         ends = np.concatenate([[0], np.cumsum(n)])
@@ -122,10 +149,11 @@ def patterns(demand: dict[int, int], capacity: int) -> list[tuple[int, dict[int,
     if not len(sizes):
         return []
     need = np.array([demand[s] for s in sizes.tolist()], np.float64)
+    unit = int(np.gcd.reduce(np.append(sizes, capacity)))
     basis = np.diag(capacity // sizes).astype(np.float64)
     for _ in range(40 * len(sizes)):
         prices = np.linalg.solve(basis.T, np.ones(len(sizes)))
-        column = _knapsack(sizes, np.maximum(prices, 0), capacity).astype(np.float64)
+        column = _knapsack(sizes // unit, np.maximum(prices, 0), capacity // unit).astype(np.float64)
         if column @ prices <= 1 + 1e-7:
             break
         amount, change = np.linalg.solve(basis, np.stack([need, column], 1)).T
@@ -181,7 +209,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, seen, task = WordTokenizer(tokenizer), Counter(), TaskContext.get().partitionId()
-        for part in tx.slices(batches, "text"):
+        for part in tx.slices(batches, "text", 2 * tx.SLICE_BYTES):
             ids, at = encode(part.column("text"))
             rows = []
             for d, (a, b) in enumerate(zip(at.tolist(), at[1:].tolist())):
