@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontaminate, exact_dedup, lang_id, near_dup, packing
+from tollgate.llm import decontaminate, exact_dedup, lang_id, near_dup, packing, toxicity
 from tollgate.session import ship_package
 from tollgate.sources.tables import table_path
 
@@ -56,3 +56,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as pieces of token sequences with little padding."""
     return packing.pack(read(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = F.coalesce(crc_of("doc_id") % 4 == 2, F.lit(False))
+    scorer = toxicity.train(docs, labels.where(~held_out))
+    found = toxicity.score(docs, scorer, {"doc_id": F.col("doc_id"), "held_out": held_out})
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
