@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontaminate, exact_dedup, lang_id, near_dup, packing, toxicity
+from tollgate.llm import decontaminate, exact_dedup, lang_id, licenses, near_dup, packing, pii, quality, toxicity
 from tollgate.session import ship_package
 from tollgate.sources.tables import table_path
 
@@ -65,3 +65,21 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scorer = toxicity.train(docs, labels.where(~held_out))
     found = toxicity.score(docs, scorer, {"doc_id": F.col("doc_id"), "held_out": held_out})
     return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def pseudonymized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms."""
+    key = spark.conf.get("spark.tollgate.pseudonym.key", "tollgate")
+    return pii.pseudonymize(read(spark, tables_dir, "documents"), key).select("doc_id", "text", "n_pseudonyms")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; its source is the site, and the site's part in one language the path."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    return quality.quality(docs, quality.train(docs, labels), F.col("doc_id"), F.col("source"), F.col("lang"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence of every document, filed as source/language/id."""
+    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), F.col("doc_id").cast("string"))
+    return licenses.licenses(read(spark, tables_dir, "documents"), F.col("doc_id"), path)
