@@ -122,6 +122,12 @@ class Words:
         out[: n - k + 1] = mix((sums[k:] - sums[: n - k + 1]) * down[: n - k + 1])
         return out
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of the words from each of ``starts`` up to before each of ``ends``."""
+        up, down = _GRAM_POWERS[1].get(len(self.hashes) + 1)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.hashes * up[: len(self.hashes)], dtype=np.uint64)])
+        return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
     def inside(self, k: int) -> np.ndarray:
         """True for each word that starts k words of one text."""
         return np.arange(len(self.hashes)) + k <= np.repeat(self.first[1:], self.counts)
