@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontaminate, exact_dedup, lang_id, licenses, near_dup, packing, pii, quality, substring_dedup, toxicity
+from tollgate.llm import decontaminate, exact_dedup, lang_id, near_dup, packing, pii, quality, substring_dedup, toxicity
 from tollgate.session import ship_package
 from tollgate.sources.tables import table_path
 
@@ -79,12 +79,6 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.quality(docs, quality.train(docs, labels), F.col("doc_id"), F.col("source"), F.col("lang"))
 
 
-def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Licence of every document, filed as source/language/id."""
-    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), F.col("doc_id").cast("string"))
-    return licenses.licenses(read(spark, tables_dir, "documents"), F.col("doc_id"), path)
-
-
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in passages that occur elsewhere, and what stays without them."""
     return substring_dedup.remove_repeats(read(spark, tables_dir, "documents"))
