@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,7 @@ INDEX_BYTES = 2_000_000
 
 _IN_WORD = tx.word_bytes(tx.SPACES)
 _RUN = "anchor:bigint,span:bigint,start:int,windows:int"
+_PACKED_SLICE = tx.SLICE_BYTES // 3
 
 
 def lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,31 +78,53 @@ def _digest(words: list[bytes]) -> str:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document as it is, without removals, and its runs."""
+    """Each document as it is, without removals, and the anchors of its runs."""
     for part in tx.slices(batches, "text"):
         words = tx.split_words(part.column("text"), _IN_WORD)
         raw, off = tx.bytes_of(part.column("text"))
         raw = raw.tobytes()
         whole = [_digest(raw[a:b].split()) for a, b in zip(off.tolist(), off[1:].tolist())]
+        doc, _, _, anchor, _ = window_runs(words)
+        at = pa.array(np.searchsorted(doc, np.arange(part.num_rows + 1)).astype(np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [part.column("doc_id"), part.column("row"), pa.array(words.counts), pa.array(whole), pa.ListArray.from_arrays(at, pa.array(anchor.view(np.int64)))],
+            names=["doc_id", "row", "n_words", "sha256", "anchors"],
+        )
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in compressed form, as they are about to cross several shuffles."""
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    for part in tx.slices(batches, "text"):
+        packed = [squeeze((t or "").encode()) for t in part.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array(packed, pa.binary())], names=["doc_id", "row", "packed"])
+
+
+def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of each document whose anchors are among those it shares."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    for part in tx.slices(batches, "packed", _PACKED_SLICE):
+        words = tx.split_words(pa.array([unpack(x) for x in part.column("packed").to_pylist()], pa.binary()), _IN_WORD)
         doc, begin, windows, anchor, span = window_runs(words)
+        shared = np.unique(part.column("anchors").flatten().to_numpy())
+        use = np.isin(anchor.view(np.int64), shared)
+        doc, begin, windows, anchor, span = (x[use] for x in (doc, begin, windows, anchor, span))
         rows = pa.StructArray.from_arrays(
             [pa.array(anchor.view(np.int64)), pa.array(span.view(np.int64)), pa.array((begin - words.first[doc]).astype(np.int32)), pa.array(windows.astype(np.int32))],
             names=["anchor", "span", "start", "windows"],
         )
         at = pa.array(np.searchsorted(doc, np.arange(part.num_rows + 1)).astype(np.int32))
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), part.column("row"), pa.array(words.counts), pa.array(whole), pa.ListArray.from_arrays(at, rows)],
-            names=["doc_id", "row", "n_words", "sha256", "runs"],
-        )
+        yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.ListArray.from_arrays(at, rows)], names=["doc_id", "row", "packed", "runs"])
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words of the runs that a document stands for, and where in the run they begin."""
     names = ["shard", "anchor", "span", "at", "twice", "words"]
-    for part in tx.slices(batches, "text"):
+    unpack = zstandard.ZstdDecompressor().decompress
+    for part in tx.slices(batches, "packed", _PACKED_SLICE):
         rows: list[tuple] = []
-        for text, runs in zip(part.column("text").to_pylist(), part.column("runs").to_pylist()):
-            words = text.encode().split()
+        for packed, runs in zip(part.column("packed").to_pylist(), part.column("runs").to_pylist()):
+            words = unpack(packed).split()
             for r in runs:
                 if not r["common"]:
                     rows.append((r["anchor"], r["anchor"], r["span"], 0, r["twice"], b" ".join(words[r["start"] : r["start"] + r["windows"] + WINDOW - 1])))
@@ -186,10 +210,11 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in tx.slices(batches, "text"):
+    unpack = zstandard.ZstdDecompressor().decompress
+    for part in tx.slices(batches, "packed", _PACKED_SLICE):
         total, removed, digests = [], [], []
-        for text, spans in zip(part.column("text").to_pylist(), part.column("spans").to_pylist()):
-            words = text.encode().split()
+        for packed, spans in zip(part.column("packed").to_pylist(), part.column("spans").to_pylist()):
+            words = unpack(packed).split()
             keep = np.ones(len(words), bool)
             for s in spans:
                 keep[s["low"] : s["high"]] = False
@@ -215,25 +240,25 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     k, h = row_key(doc_id, text)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(k, h).alias("row"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    rows.mapInArrow(_describe, f"doc_id {id_type}, row bigint, n_words bigint, sha256 string, runs array<struct<{_RUN}>>").write.parquet(f"{folder}/documents")
+    rows.mapInArrow(_describe, f"doc_id {id_type}, row bigint, n_words bigint, sha256 string, anchors array<bigint>").write.parquet(f"{folder}/documents")
     described = spark.read.parquet(f"{folder}/documents")
-    runs = described.select("row", F.explode("runs").alias("r")).select("row", "r.*")
-
-    distinct = runs.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("row", "start")).alias("from"))
-    anchors = distinct.groupBy("anchor").agg(F.sum("n").alias("uses"), F.count("*").alias("kinds")).where("uses > 1")
-    shared = distinct.join(anchors, "anchor").select("anchor", "span", "from", (F.col("n") > 1).alias("twice"), (F.col("kinds") > COMMON).alias("common"))
-    shared = runs.join(shared, ["anchor", "span"]).withColumn("first", (F.col("from.row") == F.col("row")) & (F.col("from.start") == F.col("start")))
-    entry = F.struct("anchor", "span", "start", "windows", "twice", "common", "first")
-    by_row = shared.groupBy("row").agg(F.collect_list(entry).alias("runs"))
-    rows.join(by_row, "row").write.parquet(f"{folder}/shared")
+    anchors = described.select("row", F.explode("anchors").alias("anchor"))
+    shared = anchors.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
+    by_row = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    texts = rows.mapInArrow(_pack, f"doc_id {id_type}, row bigint, packed binary").join(by_row, "row").select("doc_id", "row", "packed", "anchors")
+    texts.mapInArrow(_find_runs, f"doc_id {id_type}, row bigint, packed binary, runs array<struct<{_RUN}>>").write.parquet(f"{folder}/shared")
     texts = spark.read.parquet(f"{folder}/shared")
 
-    passages = texts.select("text", F.filter("runs", lambda r: r["first"]).alias("runs")).where(F.size("runs") > 0)
+    places = texts.select("row", F.explode("runs").alias("r")).select("row", "r.*")
+    distinct = places.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "windows")).alias("first"))
+    common = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > COMMON)
+    distinct = distinct.join(common, "anchor", "left")
+    entry = F.struct("anchor", "span", "first.start", "first.windows", (F.col("n") > 1).alias("twice"), F.col("kinds").isNotNull().alias("common"))
+    passages = distinct.groupBy("first.row").agg(F.collect_list(entry).alias("runs")).join(texts.select("row", "packed"), "row").select("packed", "runs")
     passages = passages.mapInArrow(_passages, "shard bigint, anchor bigint, span bigint, at int, twice boolean, words binary")
     passages = passages.repartition("shard").sortWithinPartitions("shard")
     found = passages.mapInArrow(_search, "anchor bigint, span bigint, low int, high int")
 
-    places = texts.select("row", F.explode("runs").alias("r")).select("row", "r.anchor", "r.span", "r.start").distinct()
     spans = places.join(found, ["anchor", "span"]).groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
     spans.write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans")
