@@ -22,8 +22,11 @@ from pyspark.sql import functions as F
 from tollgate.llm.rows import only, row_key
 from tollgate.session import run_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; many small stores would otherwise reserve more disk than they fill.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalized(text: str) -> Column:
@@ -45,8 +48,9 @@ def remember(spark: SparkSession, feed: str, folder: str) -> DataFrame:
     ``folder`` holds the state; calling again with the same one goes on from
     there and reads only the files that the feed has gained.
     """
-    known = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    known = {k: spark.conf.get(k, None) for k in STATE_STORE}
+    for k, v in STATE_STORE.items():
+        spark.conf.set(k, v)
     try:
         arrivals = spark.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
         state = arrivals.groupBy("digest").agg(F.min(_rank("doc_id", "locator")).alias("keep"), F.count("*").alias("group_size"))
@@ -57,7 +61,8 @@ def remember(spark: SparkSession, feed: str, folder: str) -> DataFrame:
         query = state.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/progress")
         query.trigger(availableNow=True).foreachBatch(save).start().awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, known) if known else spark.conf.unset(STATE_STORE)
+        for k, v in known.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     # A digest is saved again whenever it grows: its size only rises and its first document only falls.
     saved = spark.read.parquet(f"{folder}/state")
     return saved.groupBy("digest").agg(F.min("keep").alias("keep"), F.max("group_size").alias("group_size"))
