@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.llm.rows import only, row_key
-from tollgate.session import run_dir
+from tollgate.session import cut_lineage, run_dir
 
 #: State on disk; many small stores would otherwise reserve more disk than they fill.
 STATE_STORE = {
@@ -75,7 +75,8 @@ def decide(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest:
     digests = docs.select(F.col(doc_id).alias("doc_id"), digest(normalized(text)).alias("digest"), *row_key(doc_id, text))
     digests.withColumn("locator", F.monotonically_increasing_id()).write.parquet(f"{folder}/feed")
     feed = spark.read.parquet(f"{folder}/feed")
-    state = remember(spark, f"{folder}/feed", folder)
+    # As a table of its own, so that a join on a digest with many copies can be split.
+    state = cut_lineage(remember(spark, f"{folder}/feed", folder))
     rows = feed.join(state, "digest").select(
         "doc_id",
         F.col("keep.doc_id").alias("keep_id"),

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tollgate.llm import text as tx
 from tollgate.llm.rows import components, only, row_key, runs
-from tollgate.session import run_dir
+from tollgate.session import cut_lineage, run_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -255,6 +255,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = rows.withColumn("class", F.coalesce("class", "row")).withColumn("n_links", F.coalesce("n_links", F.lit(0)).cast("bigint"))
     first = F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("doc_id"), F.col("row").alias("row"))
     classes = rows.groupBy("class").agg(F.min(first).alias("first"), F.count("*").alias("class_size"))
+    classes = cut_lineage(classes)  # so that the join on a large class can be split
     return rows.join(classes, "class").select(
         "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", "n_links", (F.col("first.row") == F.col("row")).alias("kept"), "_k", "_h"
     )

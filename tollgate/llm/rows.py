@@ -33,6 +33,7 @@ def components(edges: DataFrame) -> DataFrame:
     edges never outnumber those given, and no node's neighbours are gathered.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = cut_lineage(edges)
     seen = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tollgate.llm import text as tx
 from tollgate.llm.fm_index import FMIndex
 from tollgate.llm.rows import row_key
-from tollgate.session import run_dir
+from tollgate.session import cut_lineage, run_dir
 
 WINDOW = 35
 ANCHOR = 8
@@ -244,7 +244,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     described = spark.read.parquet(f"{folder}/documents")
     anchors = described.select("row", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
-    by_row = anchors.join(shared, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
+    # Cutting the lineage of what is joined lets Spark split the join where one anchor has very many rows.
+    by_row = anchors.join(cut_lineage(shared), "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors"))
     texts = rows.mapInArrow(_pack, f"doc_id {id_type}, row bigint, packed binary").join(by_row, "row").select("doc_id", "row", "packed", "anchors")
     texts.mapInArrow(_find_runs, f"doc_id {id_type}, row bigint, packed binary, runs array<struct<{_RUN}>>").write.parquet(f"{folder}/shared")
     texts = spark.read.parquet(f"{folder}/shared")
@@ -252,7 +253,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places = texts.select("row", F.explode("runs").alias("r")).select("row", "r.*")
     distinct = places.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "windows")).alias("first"))
     common = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > COMMON)
-    distinct = distinct.join(common, "anchor", "left")
+    distinct = cut_lineage(distinct).join(cut_lineage(common), "anchor", "left")
     entry = F.struct("anchor", "span", "first.start", "first.windows", (F.col("n") > 1).alias("twice"), F.col("kinds").isNotNull().alias("common"))
     passages = distinct.groupBy("first.row").agg(F.collect_list(entry).alias("runs")).join(texts.select("row", "packed"), "row").select("packed", "runs")
     passages = passages.mapInArrow(_passages, "shard bigint, anchor bigint, span bigint, at int, twice boolean, words binary")
