@@ -52,8 +52,12 @@ def remember(spark: SparkSession, feed: str, folder: str) -> DataFrame:
     for k, v in STATE_STORE.items():
         spark.conf.set(k, v)
     try:
-        arrivals = spark.readStream.schema(spark.read.parquet(feed).schema).parquet(feed)
-        state = arrivals.groupBy("digest").agg(F.min(_rank("doc_id", "locator")).alias("keep"), F.count("*").alias("group_size"))
+        def states(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("digest").agg(F.min(_rank("doc_id", "locator")).alias("keep"), F.count("*").alias("group_size"))
+
+        landed = spark.read.parquet(feed)
+        states(landed.limit(0)).write.mode("ignore").parquet(f"{folder}/state/batch=-1")  # a feed without rows starts no batch
+        state = states(spark.readStream.schema(landed.schema).parquet(feed))
 
         def save(changed: DataFrame, batch: int) -> None:
             changed.write.mode("overwrite").parquet(f"{folder}/state/batch={batch}")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollgate.session import run_dir
+from tollgate.session import cut_lineage, run_dir
 
 #: Short notices by SPDX identifier, as projects write them into headers and licence files.
 TEMPLATES = {
@@ -113,7 +113,7 @@ def licenses(files: DataFrame, doc_id: Column, path: Column, text: str = "text")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     nearest = rows.select("directory").distinct().select("directory", F.explode(F.array_distinct(above)).alias("licensed_at"))
     nearest = nearest.join(speaks, "licensed_at").groupBy("directory").agg(F.max_by(F.struct("given", "licensed_at"), F.length("licensed_at")).alias("n"))
-    found = rows.join(nearest, "directory", "left")
+    found = rows.join(cut_lineage(nearest), "directory", "left")
     how = F.when(F.col("stated").isNotNull(), "stated").when(F.col("n").isNotNull(), "inherited").otherwise("none")
     return found.select(
         "doc_id",

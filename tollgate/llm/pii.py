@@ -141,16 +141,15 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     Everything between the values stays as it is.  A null text stays null, with 0.
     """
-    found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    plain = ~F.coalesce(F.col(text).rlike(r"\d|@"), F.lit(False))
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("_text"))
+    plain = ~F.coalesce(F.col("_text").rlike(r"\d|@"), F.lit(False))
     none = F.lit(None).cast("array<struct<old:string,new:string>>")
+    found = F.regexp_extract_all("_text", F.lit(ANY), F.lit(0))
     pairs = F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(v, F.lit(key)).alias("new")))
-    rows = docs.withColumn("_found", F.when(plain, none).otherwise(pairs))
-    between = F.split(F.col(text), ANY, -1)
+    rows = rows.withColumn("_found", F.when(plain, none).otherwise(pairs))
     new = F.concat(F.transform("_found", lambda p: p["new"]), F.array(F.lit("")))
-    joined = F.array_join(F.zip_with(between, new, lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter("_found", lambda p: p["old"] != p["new"]))
-    rows = rows.withColumn("_text", F.when(F.coalesce(F.size("_found"), F.lit(0)) > 0, joined).otherwise(F.col(text)))
-    rows = rows.withColumn("_n", F.greatest(F.coalesce(changed, F.lit(0)), F.lit(0)).cast("bigint"))
-    kept = [F.col("_text").alias(c) if c == text else F.col(c) for c in docs.columns if c != "n_pseudonyms"]
-    return rows.select(*kept, F.col("_n").alias("n_pseudonyms"))
+    joined = F.array_join(F.zip_with(F.split("_text", ANY, -1), new, lambda a, b: F.concat(a, b)), "")
+    changed = F.coalesce(F.size(F.filter("_found", lambda p: p["old"] != p["new"])), F.lit(0))
+    text_now = F.when(F.coalesce(F.size("_found"), F.lit(0)) > 0, joined).otherwise(F.col("_text"))
+    kept = [text_now.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns if c != "n_pseudonyms"]
+    return rows.select(*kept, F.greatest(changed, F.lit(0)).cast("bigint").alias("n_pseudonyms"))

@@ -20,9 +20,9 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> tuple[Column, Column]
 def only(docs: DataFrame, stay: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` whose key is in ``stay``, one of each set of repeated rows, with their columns."""
     k, h = row_key(doc_id, text)
-    found = docs.select("*", k, h).join(stay.select("_k", "_h").distinct(), ["_k", "_h"], "left_semi")
+    found = docs.select(F.struct("*").alias("_doc"), k, h).join(stay.select("_k", "_h").distinct(), ["_k", "_h"], "left_semi")
     copy = F.row_number().over(Window.partitionBy("_k", "_h").orderBy("_h"))
-    return found.withColumn("_copy", copy).where("_copy = 1").select(*docs.columns)
+    return found.withColumn("_copy", copy).where("_copy = 1").select("_doc.*")
 
 
 def components(edges: DataFrame) -> DataFrame:
