@@ -87,6 +87,10 @@ def ledger(tables_dir, max_bytes=65536, g_rate=40.0, g_burst=600, capacity=3, wi
             continue
         if size > max_bytes:
             row["verdict"] = "oversize"
+            try:
+                row["n_events"] = count_events(sig, pay)
+            except Exception:
+                pass
             continue
         try:
             row["n_events"] = count_events(sig, pay)

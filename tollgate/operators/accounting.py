@@ -199,7 +199,8 @@ def daily_billing(ledger: DataFrame) -> DataFrame:
     """Per tenant name, signal and UTC day: accepted and evicted requests and
     the received events they carry (the received-events counter, by day)."""
     rows = received_rows(ledger)
-    return rows.groupBy("tenant", "signal", F.to_date("recv_ts").alias("day")).agg(
+    days = F.floor(F.unix_micros("recv_ts") / F.lit(86_400_000_000)).cast("int")
+    return rows.groupBy("tenant", "signal", F.date_add(F.lit("1970-01-01").cast("date"), days).alias("day")).agg(
         F.count(F.when(F.col("verdict") == "accepted", 1)).alias("accepted_requests"),
         F.count(F.when(F.col("verdict") == "dropped_oldest", 1)).alias("evicted_requests"),
         F.sum("n_events").cast("long").alias("received_events"),

@@ -64,20 +64,6 @@ class BucketState:
         return False
 
 
-def fold_sorted(rows, state: BucketState | None = None):
-    """Plain fold over (key, ts_us, n, rate_m, burst) rows sorted by key, ts.
-
-    Yields (allowed, tokens_after) per row; used by the Spark stage and tests.
-    """
-    cur = object()
-    st = state
-    for key, ts_us, n, rate_m, burst in rows:
-        if key != cur:
-            cur, st = key, BucketState()
-        ok = st.charge(ts_us, n, rate_m, burst)
-        yield ok, st.tokens / SCALE
-
-
 def token_bucket(
     df: DataFrame,
     keys: list[str],

@@ -69,12 +69,9 @@ def size_limit(max_bytes: int) -> int:
 
 
 def flag_oversize(requests: DataFrame, max_bytes: int) -> DataFrame:
-    """Flag payloads strictly larger than the limit (<= 0 means 4 MiB)."""
-    return requests.select(
-        "request_id",
-        payload_bytes().alias("payload_bytes"),
-        (payload_bytes() > F.lit(size_limit(max_bytes))).alias("oversize"),
-    )
+    """Flag payloads strictly larger than the limit (<= 0 means 4 MiB), by payload or payload_bytes."""
+    size = F.col("payload_bytes") if "payload_bytes" in requests.columns else payload_bytes()
+    return requests.select("request_id", size.alias("payload_bytes"), (size > F.lit(size_limit(max_bytes))).alias("oversize"))
 
 
 def _ascii_lower(col: Column) -> Column:

@@ -80,6 +80,8 @@ def with_event_counts(df: DataFrame, decode: Column, keep_payload: bool = False)
     """
     keep = [c for c in df.columns if keep_payload or c != "payload"]
     src = df.withColumn("_decode", F.coalesce(decode, F.lit(False)))
+    if not keep_payload:
+        src = src.withColumn("payload", F.when(F.col("_decode"), F.col("payload")))
     out_schema = T.StructType([src.schema[c] for c in keep] + COUNT_FIELDS.fields)
     arrow_out = to_arrow_schema(out_schema)
     n_keep = len(keep)

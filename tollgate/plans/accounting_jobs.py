@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tollgate.operators import accounting
 from tollgate.plans import common
+from tollgate.session import cut_lineage
 from tollgate.sources import tables
 
 
@@ -174,21 +175,31 @@ def _minute_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _every_minute(usage: DataFrame) -> DataFrame:
+    """``usage`` with a zero for each silent minute from a tenant's first one to the last of all tenants."""
+    end = usage.agg(F.max("minute").alias("m1"))
+    spans = usage.groupBy("tenant").agg(F.min("minute").alias("m0")).crossJoin(F.broadcast(end))  # one row
+    every = spans.select("tenant", "m0", F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    return every.join(usage, ["tenant", "minute"], "left").fillna(0, ["requests", "events"])
+
+
 FORECAST_HORIZON_MIN = 60
 
 
 def tenant_traffic_forecast(spark: SparkSession, tables_dir: str, horizon_min: int = FORECAST_HORIZON_MIN) -> DataFrame:
     """Received events per tenant and minute for the next ``horizon_min`` minutes.
 
-    A least-squares trend per tenant over its observed minutes (minutes with
-    no traffic count as zero between its first and last minute), clamped at
-    zero, with a band of two residual standard deviations.
+    The hour is the same for all tenants: it follows the last minute with any
+    traffic.  A least-squares trend per tenant from its first minute on, silent
+    minutes as zero, clamped at zero, with a band of two residual standard
+    deviations.
     """
-    usage = _minute_usage(spark, tables_dir)
-    bounds = usage.groupBy("tenant").agg(F.min("minute").alias("m0"), F.max("minute").alias("m1"))
-    full = bounds.select(
-        "tenant", "m0", F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MINUTE"))).alias("minute")
-    ).join(usage.select("tenant", "minute", "events"), ["tenant", "minute"], "left")
+    return forecast(cut_lineage(_minute_usage(spark, tables_dir)), horizon_min)
+
+
+def forecast(usage: DataFrame, horizon_min: int = FORECAST_HORIZON_MIN) -> DataFrame:
+    """The forecast from events per tenant and minute."""
+    full = _every_minute(usage)
     full = full.withColumns({
         "x": ((F.unix_seconds("minute") - F.unix_seconds("m0")) / 60).cast("double"),
         "y": F.coalesce("events", F.lit(0)).cast("double"),
@@ -227,9 +238,15 @@ def traffic_anomaly_flags(spark: SparkSession, tables_dir: str, z: float = ANOMA
     The norm is the tenant's median minute and the spread its median absolute
     deviation (robust to the spikes being looked for), both from exact
     percentiles over the tenant's minutes; a minute is flagged when either
-    volume lies more than ``z`` scaled deviations away.
+    volume lies more than ``z`` scaled deviations away.  Minutes without traffic
+    count, so a tenant that falls silent is flagged too.
     """
-    usage = _minute_usage(spark, tables_dir)
+    return anomalies(cut_lineage(_minute_usage(spark, tables_dir)), z)
+
+
+def anomalies(usage: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
+    """The flags from requests and events per tenant and minute."""
+    usage = _every_minute(usage)
     med = usage.groupBy("tenant").agg(
         F.percentile("requests", 0.5).alias("req_med"), F.percentile("events", 0.5).alias("ev_med")
     )

@@ -157,6 +157,8 @@ def draft_quota_impact(spark: SparkSession, tables_dir: str, draft_id: int | Non
     if draft_id is None:
         draft_id = first_valid_draft(drafts)
     entries = drafts.where(F.col("draft_id") == F.lit(draft_id))
+    if entries.isEmpty():
+        raise common.ConfigError(f"there is no draft {draft_id}")
     common.require_valid(validation.validate_drafts(entries), f"draft {draft_id}")
     as_tenants = entries.select(
         F.col("entry_no").alias("tenant_id"), "tenant", "api_key", "api_key2", "events_per_sec", "burst"

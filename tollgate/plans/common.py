@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import auth, validation
@@ -23,9 +23,9 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def require_valid(violations: DataFrame, what: str) -> None:
     """Fail when the (small) violations table has any row."""
-    bad = violations.limit(20).collect()
+    bad = violations.limit(21).collect()
     if bad:
-        listed = ", ".join(f"{r['rule']}@{r[1]}" for r in bad)
+        listed = ", ".join(f"{r['rule']}@{r[1]}" for r in bad[:20]) + (" and more" if len(bad) > 20 else "")
         raise ConfigError(f"{what} breaks the config rules: {listed}")
 
 
@@ -56,11 +56,14 @@ def ledger(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY
     return stages(spark, tables_dir, policy).ledger
 
 
-def payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(request_id, signal, payload) of each landed request, replays collapsed."""
+def payload_rows(spark: SparkSession, tables_dir: str, wanted: Column | None = None) -> DataFrame:
+    """(request_id, signal, payload) of each landed request, replays collapsed.
+
+    Replays are exact copies, so ``wanted`` filters the scan, before any shuffle.
+    """
     prepare(spark)
     req = tables.read_requests(spark, tables_dir).select("request_id", "signal", "payload")
-    return req.dropDuplicates(["request_id"])
+    return (req if wanted is None else req.where(wanted)).dropDuplicates(["request_id"])
 
 
 def reaching_tenant_bucket(st: ledger_plan.Stages) -> DataFrame:

@@ -42,7 +42,7 @@ def write_records(recs: DataFrame, target: str, fmt: str = "parquet", options: d
     if fmt == "kafka":
         recs.select("key", "value", "headers", "topic").write.format("kafka").options(**(options or {})).save()
         return
-    recs.write.partitionBy("tenant", "signal").parquet(target)
+    recs.hint("rebalance", "tenant", "signal").write.partitionBy("tenant", "signal").parquet(target)
 
 
 KAFKA_PRODUCER_OPTIONS = {
@@ -80,7 +80,7 @@ def publish_tenant_records(spark: SparkSession, tables_dir: str, target: str | N
     recs = records.to_records(accepted_with_payload(spark, tables_dir), topic)
     out = target or run_dir(spark, "publish_tenant_records")
     write_records(recs, out)
-    back = spark.read.parquet(out)
+    back = spark.read.schema(recs.schema).parquet(out)  # else a tenant named 007 reads as 7
     return back.select("request_id", "key", "value", "headers", "topic", "tenant", "signal")
 
 

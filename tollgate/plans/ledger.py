@@ -63,8 +63,8 @@ def request_facts(requests: DataFrame, max_bytes: int) -> DataFrame:
     """Narrow per-request facts, replays collapsed; headers and raw keys are gone.
 
     Columns: FACT_COLUMNS plus the event counts and ``decode_error`` of
-    ``payloads.with_event_counts``.  Only routable payloads within the size
-    limit are decoded.
+    ``payloads.with_event_counts``.  Every routable payload is
+    counted, those above the size limit too.
     """
     limit = gates.size_limit(max_bytes)
     keyed = gates.with_api_key(requests.select("request_id", "recv_ts", "shard", "signal", "headers", "payload"))
@@ -76,7 +76,7 @@ def request_facts(requests: DataFrame, max_bytes: int) -> DataFrame:
         (payload_bytes() > F.lit(limit)).alias("oversize"),
         "payload",
     )
-    counted = payloads.with_event_counts(narrow, F.col("routed") & ~F.col("oversize"))
+    counted = payloads.with_event_counts(narrow, F.col("routed"))
     return gates.collapse_replays(counted)
 
 

@@ -19,8 +19,7 @@ from tollgate.sources import tables
 
 
 def _signal_rows(spark: SparkSession, tables_dir: str, signal: str) -> DataFrame:
-    rows = common.payload_rows(spark, tables_dir)
-    return rows.where(F.col("signal") == signal).drop("signal")
+    return common.payload_rows(spark, tables_dir, F.col("signal") == signal).drop("signal")
 
 
 def decoded_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +103,7 @@ def quarantine_malformed_requests(
     a bad payload.  No header value reaches the output.
     """
     f = common.facts(spark, tables_dir, replace(LANDING_POLICY, max_bytes=max_bytes))
-    bad = f.where(F.col("decode_error").isNotNull()).select(
+    bad = f.where(F.col("decode_error").isNotNull() & ~F.col("oversize")).select(
         "request_id", "recv_ts", "shard", "signal", "payload_bytes", F.col("decode_error").alias("error")
     )
     return _store(bad, spark, "quarantine_malformed_requests", output_dir)

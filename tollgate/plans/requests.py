@@ -53,7 +53,9 @@ FROM (SELECT DISTINCT request_id, signal FROM export_requests)
 
 def flag_oversize(spark: SparkSession, tables_dir: str, max_bytes: int = LANDING_POLICY.max_bytes) -> DataFrame:
     """Requests whose payload is strictly larger than ``max_bytes``."""
-    return gates.flag_oversize(_collapsed(spark, tables_dir, "request_id", "payload"), max_bytes)
+    common.prepare(spark)
+    sizes = tables.read_requests(spark, tables_dir).select("request_id", tables.payload_bytes().alias("payload_bytes"))
+    return gates.flag_oversize(sizes.distinct(), max_bytes)
 
 
 FLAG_OVERSIZE_SQL = """

@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tollgate import schemas
 from tollgate.operators import auth, gates, payloads, records
@@ -46,7 +48,7 @@ from tollgate.streaming.processors import (
 cloudpickle.register_pickle_by_value(_processors)
 cloudpickle.register_pickle_by_value(_bucket_state)
 
-PASS_SPREAD = 64  # spread keys for rows that skip a stage
+PASS_SPREAD = 4  # spread keys per shuffle partition for rows that skip a stage
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -88,7 +90,8 @@ def read_request_stream(spark: SparkSession, path: str, max_files: int | None =
 
 
 def _pass_key(active: Column, key: Column) -> Column:
-    spread = F.concat(F.lit(PASS_PREFIX), F.pmod(F.xxhash64("request_id"), F.lit(PASS_SPREAD)).cast("string"))
+    groups = PASS_SPREAD * int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+    spread = F.concat(F.lit(PASS_PREFIX), F.pmod(F.xxhash64("request_id"), F.lit(groups)).cast("string"))
     return F.when(active, key).otherwise(spread)
 
 
@@ -110,7 +113,7 @@ def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bound
         "payload",
     )
     counted = payloads.with_event_counts(
-        narrow, F.col("routed") & ~F.col("oversize") & (F.col("request_id") >= 0), keep_payload=True
+        narrow, F.col("routed") & (F.col("request_id") >= 0), keep_payload=True
     )
     if bounded:
         fresh = counted.dropDuplicatesWithinWatermark(["request_id"])
@@ -171,8 +174,7 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
             DropOldestProcessor(policy.capacity, policy.window_us), "EventTime", out_schema,
         )
         return shed.withColumn("recv_ts", F.timestamp_micros("ts_us"))
-    return _stateful(with_window, _pass_key(running, F.col("shard").cast("string")),
-                     RejectNewProcessor(policy.capacity))
+    return _stateful(with_window, _pass_key(running, window_key), RejectNewProcessor(policy.capacity))
 
 
 def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
@@ -219,20 +221,37 @@ def ingest_writer(out_dir: str, topic: str):
     return write
 
 
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
+    """Wait for a query to process its input; a result is never returned half done."""
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream had more than {timeout_s} s of work; run it again to go on")
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def run_ingest(spark: SparkSession, source: str, tenants: DataFrame, policy: Policy, out_dir: str,
-               max_files: int | None = None, timeout_s: int | None = None) -> None:
-    """Process everything available in ``source`` (resuming from the checkpoint) and stop."""
+               max_files: int | None = None, timeout_s: int | None = None,
+               target: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Process everything available in ``source`` (resuming from the checkpoint) and stop.
+
+    Without ``timeout_s`` this waits as long as it takes.  When a given timeout
+    passes, the query is stopped and TimeoutError raised; the next call resumes.
+    ``target(batch, batch_id)`` takes the decided rows of each micro-batch, with
+    their payloads, instead of the Parquet output; it may see a batch again
+    after a failure.
+    """
     use_rocksdb_state(spark)
     stream = stream_admission(read_request_stream(spark, source, max_files), tenants, policy)
     query = (
-        stream.writeStream.foreachBatch(ingest_writer(out_dir, policy.topic))
+        stream.writeStream.foreachBatch(target or ingest_writer(out_dir, policy.topic))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    finish(query, timeout_s)
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:

@@ -25,7 +25,6 @@ from tollgate.session import job_dir
 from tollgate.sources import tables
 from tollgate.streaming import admission as sa
 
-STREAM_TIMEOUT_S = 3600
 WATERMARK = "10 minutes"
 DELIVERY_WATERMARK = "5 minutes"
 
@@ -34,20 +33,13 @@ def _dir(spark: SparkSession, job: str, tables_dir: str) -> str:
     return job_dir(spark, f"{job}/{sa.source_key(tables_dir)}")
 
 
-def _await(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_S)
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def _ingest(spark: SparkSession, tables_dir: str) -> str:
     """Run (or resume) the continuous admission job over the landed requests."""
     common.prepare(spark)
     out = _dir(spark, "stream_ingest", tables_dir)
     tenants = tables.read_tenants(spark, tables_dir)
     common.require_valid(validation.validate_tenants(tenants), "tenant config")
-    sa.run_ingest(spark, tables.table_path(tables_dir, "export_requests"), tenants, LANDING_POLICY, out,
-                  timeout_s=STREAM_TIMEOUT_S)
+    sa.run_ingest(spark, tables.table_path(tables_dir, "export_requests"), tenants, LANDING_POLICY, out)
     return out
 
 
@@ -115,7 +107,7 @@ def stream_shed_drop_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         q = (decided.writeStream.format("parquet").option("path", f"{out}/decisions")
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        _await(q)
+        sa.finish(q)
         dropped = sum(p.get("numRowsDroppedByWatermark", 0) for prog in q.recentProgress
                       for p in prog.get("stateOperators", []))
         if dropped:
@@ -142,7 +134,7 @@ def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = (deduped.select("request_id", "attempt", "done_ts", "result").writeStream.format("parquet")
          .option("path", f"{out}/deliveries").option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
-    _await(q)
+    sa.finish(q)
     return spark.read.schema("request_id LONG, attempt INT, done_ts TIMESTAMP, result STRING").parquet(
         f"{out}/deliveries"
     )
@@ -176,7 +168,7 @@ def stream_flatten_datapoints(spark: SparkSession, tables_dir: str) -> DataFrame
     decoded = payloads.decode_metrics(metrics)
     q = (decoded.writeStream.foreachBatch(_flatten_writer(out)).option("checkpointLocation", f"{out}/checkpoint")
          .trigger(availableNow=True).start())
-    _await(q)
+    sa.finish(q)
     schema = T.StructType([
         T.StructField("request_id", T.LongType()), T.StructField("resource_idx", T.IntegerType()),
         T.StructField("scope_idx", T.IntegerType()), T.StructField("metric_idx", T.IntegerType()),
@@ -220,7 +212,7 @@ def stream_usage_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/usage")
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        _await(q)
+        sa.finish(q)
 
     run()
     closing = _close_time(spark, tables_dir, 600, 60)
@@ -260,7 +252,7 @@ def stream_rejections_per_minute(spark: SparkSession, tables_dir: str) -> DataFr
         )
         q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/rejections")
              .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        _await(q)
+        sa.finish(q)
 
     run()
     closing = _close_time(spark, tables_dir, 600, 60)
@@ -322,7 +314,7 @@ def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name_, df in (("received", received), ("rejected", rejected), ("produced", produced)):
         q = (df.writeStream.outputMode("complete").foreachBatch(_totals_writer(f"{out}/{name_}"))
              .option("checkpointLocation", f"{out}/checkpoint_{name_}").trigger(availableNow=True).start())
-        _await(q)
+        sa.finish(q)
     schema = "metric STRING, tenant STRING, label STRING, value BIGINT"
     parts = [_latest_totals(spark, f"{out}/{n}", schema) for n in ("received", "rejected", "produced")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2]).where(F.col("value") != 0)
