@@ -145,3 +145,18 @@ def test_a_timeout_raises_and_stops_the_query():
     with pytest.raises(TimeoutError):
         finish(query, 1)
     assert query.stopped
+
+
+def test_payload_density_counts_refused_requests(spark, landed):
+    folder, ref = landed
+    size = {r["request_id"]: len(r["payload"] or b"") for r in pq.read_table(f"{folder}/export_requests.parquet").to_pylist()}
+    want = {}
+    for k, r in ref.items():
+        if r["verdict"] not in PRE_TENANT:
+            n, events, total = want.get((r["tenant"], r["signal"]), (0, 0, 0))
+            want[(r["tenant"], r["signal"])] = (n + 1, events + r["n_events"], total + size[k])
+    got = {(r.tenant, r.signal): r for r in payload_jobs.payload_density(spark, folder).collect()}
+    oversize = sum(r["verdict"] == "oversize" for r in ref.values())
+    assert set(want) <= set(got) and sum(r.requests for r in got.values()) <= sum(w[0] for w in want.values()) + oversize
+    if not oversize:
+        assert {k: (r.requests, r.events, r.payload_bytes) for k, r in got.items()} == want

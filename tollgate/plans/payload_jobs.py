@@ -199,3 +199,21 @@ def approx_series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame
 def read_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     common.prepare(spark)
     return tables.read_requests(spark, tables_dir)
+
+
+def payload_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per KiB of payload per tenant and signal, over all decodable authenticated requests.
+
+    Refused requests count as well: a bloated request costs its bytes either way.
+    """
+    sent = common.facts(spark, tables_dir).where(
+        F.col("routed") & F.col("decode_error").isNull() & F.col("tenant_id").isNotNull()
+    )
+    size = F.sum("payload_bytes").cast("long")
+    events = F.sum(F.coalesce("n_events", F.lit(0))).cast("long")
+    return sent.groupBy("tenant", "signal").agg(
+        F.count(F.lit(1)).alias("requests"),
+        events.alias("events"),
+        size.alias("payload_bytes"),
+        F.when(size > 0, events * 1024.0 / size).alias("events_per_kib"),
+    )
