@@ -147,7 +147,7 @@ def overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
     Words are runs of letters, digits and non-ASCII characters, without the case
     of A-Z; a null text has none.  Test items are far smaller than the corpus;
     where they exceed ``part_chars`` the index keeps all terms and the items are
-    searched part by part.
+    searched part by part, and repeated rows come once.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item_id).alias("i"), F.col(item_text).alias("t")).where("t is not null")
