@@ -225,15 +225,20 @@ def _positions(df: DataFrame, array_col: str, idx: str, item: str, *keep: str) -
     return df.select(*keep, F.posexplode(F.coalesce(F.col(array_col), F.array())).alias(idx, item))
 
 
+DELTA_TEMPORALITY = 1  # OTLP's AGGREGATION_TEMPORALITY_DELTA
+
+
 def flatten_datapoints(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per datapoint with its resource, scope and metric, over all kinds."""
     base = ("request_id",) + tuple(extra)
     ok = decoded.where(F.col("decode_error").isNull())
     r = ok.select(*base, F.posexplode(F.coalesce("resource_metrics", F.array())).alias("resource_idx", "rm"))
     r = r.select(*base, "resource_idx", service_name(F.col("rm")["resource"]).alias("service_name"),
+                 F.col("rm")["resource"]["attributes"].alias("resource_attributes"),
                  F.posexplode(F.coalesce(F.col("rm")["scope_metrics"], F.array())).alias("scope_idx", "sm"))
-    keep = (*base, "resource_idx", "service_name", "scope_idx")
+    keep = (*base, "resource_idx", "service_name", "resource_attributes", "scope_idx")
     m = r.select(*keep, F.col("sm")["scope"]["name"].alias("scope_name"),
+                 F.col("sm")["scope"]["version"].alias("scope_version"),
                  F.posexplode(F.coalesce(F.col("sm")["metrics"], F.array())).alias("metric_idx", "m"))
 
     def pts(kind: str, value, count) -> Column:
@@ -265,8 +270,12 @@ def flatten_datapoints(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataF
         pts("exponential_histogram", sum_value, point_count),
         pts("summary", sum_value, point_count),
     )
+    delta = F.coalesce(*[
+        F.col("m")[kind]["aggregation_temporality"] for kind in ("sum", "histogram", "exponential_histogram")
+    ]) == F.lit(DELTA_TEMPORALITY)
     p = m.select(
-        *keep, "scope_name", "metric_idx",
+        *keep, "scope_name", "scope_version", "metric_idx",
+        F.coalesce(delta, F.lit(False)).alias("is_delta"),
         F.coalesce(F.col("m")["name"], F.lit("")).alias("metric_name"),
         F.coalesce(F.col("m")["unit"], F.lit("")).alias("unit"),
         F.posexplode(all_points).alias("point_idx", "p"),
@@ -282,6 +291,7 @@ def flatten_datapoints(decoded: DataFrame, extra: tuple[str, ...] = ()) -> DataF
         F.col("p")["value"].alias("value"),
         F.col("p")["count"].alias("count"),
         F.col("p")["attributes"].alias("attributes"),
+        "resource_attributes", "scope_version", "is_delta",
     )
 
 

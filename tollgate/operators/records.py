@@ -14,13 +14,14 @@ def _header(key: str, value: Column) -> Column:
     return F.struct(F.lit(key).alias("key"), value.cast("binary").alias("value"))
 
 
-def to_records(accepted: DataFrame, topic: str = DEFAULT_TOPIC, add_request_id: bool = False) -> DataFrame:
+def to_records(accepted: DataFrame, topic: str = DEFAULT_TOPIC, add_request_id: bool = False,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """One Kafka-shaped record per accepted request (needs tenant, signal, payload).
 
     key: the tenant name's UTF-8 bytes; value: the original payload bytes;
     headers: ``signal`` then ``encoding=otlp_proto_v1``, and with
     ``add_request_id`` a third ``request_id`` header so consumers can
-    deduplicate the at-least-once sink.
+    deduplicate the at-least-once sink.  Columns named in ``keep`` follow.
     """
     headers = [_header("signal", F.col("signal")), _header("encoding", F.lit(ENCODING))]
     if add_request_id:
@@ -33,6 +34,7 @@ def to_records(accepted: DataFrame, topic: str = DEFAULT_TOPIC, add_request_id:
         F.lit(topic).alias("topic"),
         "tenant",
         "signal",
+        *keep,
     )
 
 

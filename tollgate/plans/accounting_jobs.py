@@ -65,7 +65,8 @@ SELECT result, count(*) AS records FROM ({DEDUP_DELIVERIES_SQL}) GROUP BY result
 
 def backlog_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduped = accounting.dedup_deliveries(_deliveries(spark, tables_dir))
-    changes = accounting.backlog_changes(common.ledger(spark, tables_dir), deduped)
+    led = common.written(common.ledger(spark, tables_dir), "backlog_depth")
+    changes = common.written(accounting.backlog_changes(led, deduped), "backlog_changes")
     return accounting.backlog_depth(changes)
 
 
@@ -75,7 +76,7 @@ def peak_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scrape_metrics_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Self-metrics at ``as_of`` (default: the latest arrival) as a long table."""
-    led = common.ledger(spark, tables_dir)
+    led = common.written(common.ledger(spark, tables_dir), "scrape_metrics_snapshot")
     dels = _deliveries(spark, tables_dir)
     if as_of is None:
         latest = tables.read_requests(spark, tables_dir).agg(F.max("recv_ts").alias("as_of")).first()
@@ -96,7 +97,7 @@ def counter_timeseries(spark: SparkSession, tables_dir: str, step_s: int = SCRAP
     a running sum per label set; queue depth likewise per shard.
     """
     step_us = step_s * 1_000_000
-    led = common.ledger(spark, tables_dir)
+    led = common.written(common.ledger(spark, tables_dir), "counter_timeseries")
     deduped_all = _deliveries(spark, tables_dir)
     span = tables.read_requests(spark, tables_dir).agg(
         F.unix_micros(F.min("recv_ts")).alias("lo"), F.unix_micros(F.max("recv_ts")).alias("hi")
@@ -141,7 +142,9 @@ def counter_timeseries(spark: SparkSession, tables_dir: str, step_s: int = SCRAP
     incr = rec.unionByName(rej).unionByName(prod).unionByName(changes).unionByName(seen_shards)
     # Labels as a sorted entry array: a groupable key that maps back 1:1.
     incr = incr.withColumn("lkey", F.array_sort(F.map_entries("labels"))).drop("labels")
-    per_inst = incr.groupBy("metric", "lkey", "inst").agg(F.sum("v").alias("v"))
+    per_inst = common.written(
+        incr.groupBy("metric", "lkey", "inst").agg(F.sum("v").alias("v")), "counter_increments"
+    )
     firsts = per_inst.groupBy("metric", "lkey").agg(F.min("inst").alias("start"))
     grid = firsts.where(F.col("start") <= F.lit(last_us)).select(
         "metric", "lkey",

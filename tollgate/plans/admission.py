@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import accounting, limits, validation
+from tollgate.operators import accounting, buckets, limits, validation
 from tollgate.plans import common
 from tollgate.plans.ledger import finish_ledger
 from tollgate.policy import LANDING_POLICY, Policy
@@ -89,15 +89,15 @@ def shed_drop_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bucket_state_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens after the last request of every tenant and global bucket."""
-    st = common.stages(spark, tables_dir)
+    decided = common.written(common.stages(spark, tables_dir).global_, "bucket_state_snapshot")
     order = F.struct("recv_ts", "request_id")
-    tenant = common.reaching_tenant_bucket(st).groupBy("shard", "tenant_id").agg(
+    tenant = decided.where(F.col("t_allowed").isNotNull()).groupBy("shard", "tenant_id").agg(
         F.max_by("recv_ts", order).alias("last_ts"),
         F.max_by("t_tokens", order).alias("tokens"),
         F.count(F.lit(1)).alias("n_seen"),
         F.count(F.when(F.col("t_allowed"), 1)).alias("n_allowed"),
     ).select(F.lit("tenant").alias("scope"), "*")
-    glob = st.global_.where(F.col("g_allowed").isNotNull() & F.col("g_tokens").isNotNull()).groupBy("shard").agg(
+    glob = decided.where(F.col("g_allowed").isNotNull() & F.col("g_tokens").isNotNull()).groupBy("shard").agg(
         F.max_by("recv_ts", order).alias("last_ts"),
         F.max_by("g_tokens", order).alias("tokens"),
         F.count(F.lit(1)).alias("n_seen"),
@@ -115,6 +115,29 @@ def requests_over_burst(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def replica_quota_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events each tenant entry gets through only because every replica keeps its own bucket.
+
+    The requests that reached the replicas' buckets are judged again by one
+    bucket per entry.  ``excess`` can be negative: refusing one large request
+    leaves tokens for others.
+    """
+    rows = common.reaching_tenant_bucket(common.stages(spark, tables_dir)).select(
+        "request_id", "recv_ts", "shard", "tenant_id", "tenant", "events_per_sec", "burst", "n_events", "t_allowed"
+    )
+    shared = buckets.token_bucket(rows, ["tenant_id"], "events_per_sec", "burst")
+
+    def events(admitted: Column) -> Column:
+        return F.coalesce(F.sum(F.when(admitted, F.col("n_events"))), F.lit(0)).cast("long")
+
+    return shared.groupBy("tenant_id", "tenant").agg(
+        F.count_distinct("shard").cast("int").alias("replicas"),
+        events(F.lit(True)).alias("events"),
+        events(F.col("t_allowed")).alias("events_now"),
+        events(F.col("allowed")).alias("events_shared"),
+    ).withColumn("excess", F.col("events_now") - F.col("events_shared"))
+
+
 def tenant_throttle_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive rate-limited requests per tenant bucket."""
     rows = common.reaching_tenant_bucket(common.stages(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tollgate.operators import auth, validation
 from tollgate.plans import ledger as ledger_plan
 from tollgate.policy import LANDING_POLICY, Policy
-from tollgate.session import ship_package
+from tollgate.session import run_dir, ship_package
 from tollgate.sources import tables
 
 
@@ -56,6 +56,17 @@ def ledger(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY
     return stages(spark, tables_dir, policy).ledger
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in a new run folder, for plans that read it more than once.
+
+    The decoding and the bucket folds run in Python, where Spark cannot see
+    that two branches share them, so without this each branch repeats them.
+    """
+    out = run_dir(df.sparkSession, job)
+    df.write.parquet(out)
+    return df.sparkSession.read.schema(df.schema).parquet(out)
+
+
 def payload_rows(spark: SparkSession, tables_dir: str, wanted: Column | None = None) -> DataFrame:
     """(request_id, signal, payload) of each landed request, replays collapsed.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import accounting, records
@@ -57,7 +57,13 @@ KAFKA_PRODUCER_OPTIONS = {
 def kafka_options(brokers: str, tls: bool = False, sasl_user: str | None = None,
                   sasl_password: str | None = None) -> dict:
     """Producer options for a Kafka or Event Hubs target; credentials pass literally."""
-    opts = {"kafka.bootstrap.servers": brokers, **KAFKA_PRODUCER_OPTIONS}
+    return {**kafka_connection(brokers, tls, sasl_user, sasl_password), **KAFKA_PRODUCER_OPTIONS}
+
+
+def kafka_connection(brokers: str, tls: bool = False, sasl_user: str | None = None,
+                     sasl_password: str | None = None) -> dict:
+    """Broker, TLS and SASL options, for producers and consumers alike."""
+    opts = {"kafka.bootstrap.servers": brokers}
     sasl = sasl_user is not None
     opts["kafka.security.protocol"] = {(False, False): "PLAINTEXT", (True, False): "SSL",
                                        (False, True): "SASL_PLAINTEXT", (True, True): "SASL_SSL"}[(tls, sasl)]
@@ -115,7 +121,7 @@ def undelivered_accepted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery rows whose request the ledger did not accept, or that never landed."""
-    led = common.ledger(spark, tables_dir).select("request_id", "verdict")
+    led = common.written(common.ledger(spark, tables_dir).select("request_id", "verdict"), "orphan_deliveries")
     accepted = led.where(F.col("verdict") == "accepted").select("request_id")
     orphans = _deduped(spark, tables_dir).join(accepted, "request_id", "left_anti")
     return orphans.join(led, "request_id", "left").select("request_id", "result", "verdict")
@@ -158,6 +164,62 @@ def topic_delivery_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.where((F.col("delivery") != "ok") | ~F.coalesce(F.col("payload_match"), F.lit(False)))
 
 
+def _content_sha(payload: str) -> Column:
+    """Digest that stands for a payload's bytes in shuffles; NULL counts as empty."""
+    return F.sha2(F.coalesce(payload, F.unhex(F.lit(""))), 256).alias("sha")
+
+
+def republish_lost_records(spark: SparkSession, tables_dir: str, target: str | None = None,
+                           topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Write again the acknowledged requests that the topic does not hold.
+
+    Candidates are accepted requests without a successful delivery.  Many
+    topic records carry no request id, so a candidate counts as present when a
+    record has its tenant, signal and payload.  Once the written records are on
+    the topic, a second run finds nothing.
+    """
+    lost = undelivered_accepted(spark, tables_dir).select("request_id", "tenant", "state")
+    landed = tables.read_requests(spark, tables_dir).select("request_id", "signal", "payload")
+    # Only the lost requests' payloads move on from this join.
+    again = landed.join(lost, "request_id").dropDuplicates(["request_id"]).withColumn("sha", _content_sha("payload"))
+    present = read_topic_records(spark, tables_dir).select("tenant", "signal", _content_sha("payload"))
+    missing = again.join(present, ["tenant", "signal", "sha"], "left_anti")
+    recs = records.to_records(missing, topic, keep=("state",))
+    out = target or run_dir(spark, "republish_lost_records")
+    write_records(recs, out)
+    return spark.read.schema(recs.schema).parquet(out).select("request_id", "state", *RECORD_COLUMNS[1:])
+
+
+def topic_completeness_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted requests against the topic by content, per tenant and signal.
+
+    Both sides are counted per (tenant, signal, payload digest) in one
+    aggregate, so no join pairs up equal payloads, however many there are.
+    """
+    acc = common.ledger(spark, tables_dir).where(F.col("verdict") == "accepted").select("request_id", "tenant")
+    landed = tables.read_requests(spark, tables_dir).select("request_id", "signal", _content_sha("payload"))
+    sent = acc.join(landed.dropDuplicates(["request_id"]), "request_id").select(
+        "tenant", "signal", "sha", F.lit(1).alias("a"), F.lit(0).alias("r")
+    )
+    held = read_topic_records(spark, tables_dir).select(
+        "tenant", "signal", _content_sha("payload"), F.lit(0).alias("a"), F.lit(1).alias("r")
+    )
+    per = sent.unionByName(held).groupBy("tenant", "signal", "sha").agg(F.sum("a").alias("a"), F.sum("r").alias("r"))
+
+    def total(n: Column, when: Column) -> Column:
+        return F.sum(F.when(when, n).otherwise(0)).cast("long")
+
+    a, r = F.col("a"), F.col("r")
+    return per.groupBy("tenant", "signal").agg(
+        F.sum(a).cast("long").alias("accepted"),
+        total(a, r > 0).alias("on_topic"),
+        total(a, r == 0).alias("missing"),
+        F.sum(r).cast("long").alias("records"),
+        total(r - 1, r > 0).alias("repeated"),
+        total(r, a == 0).alias("unexpected"),
+    )
+
+
 LATENCY_ACCURACY = 10_000  # percentile_approx rank error at most n / 10,000
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import gates, payloads
@@ -177,6 +177,51 @@ def log_severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.groupBy("tenant", "severity_number").agg(F.count(F.lit(1)).alias("n_records"))
 
 
+POINT_KEY = ["request_id", "resource_idx", "scope_idx", "metric_idx", "point_idx"]
+
+
+def _attribute_set(col: str) -> Column:
+    """Attributes without order and repeats."""
+    return F.array_sort(F.array_distinct(F.coalesce(F.col(col), F.array())))
+
+
+def downsample_series_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest point per series and minute of accepted metrics, for long-term storage."""
+    dec = payloads.decode_metrics(_accepted_payloads(spark, tables_dir, "metrics"))
+    return downsample(payloads.flatten_datapoints(dec, extra=("tenant",)))
+
+
+def downsample(points: DataFrame) -> DataFrame:
+    """Thin flattened points (with ``tenant``) to one per series and minute.
+
+    A series is one tenant, resource, scope, metric, kind and set of datapoint
+    attributes.  Delta points add up over time, so each of them stays.
+    ``n_points`` tells how many points a row stands for, so no total is lost.
+    """
+    # The digest stands for the wide series identity in the shuffle; JSON keeps
+    # the name of each value's type, so the text "1" and the number 1 differ.
+    series = F.sha2(F.to_json(F.struct(
+        "tenant", _attribute_set("resource_attributes").alias("resource"),
+        F.coalesce("scope_name", F.lit("")).alias("scope"), F.coalesce("scope_version", F.lit("")).alias("version"),
+        "metric_name", "unit", "kind", _attribute_set("attributes").alias("attributes"),
+    )), 256)
+    nanos = F.col("time_unix_nano")
+    minute = F.timestamp_seconds(((nanos - F.pmod(nanos, F.lit(60_000_000_000))) / 1_000_000_000).cast("long"))
+    values = ["tenant", "service_name", "metric_name", "unit", "kind", "value", "count"]
+    keyed = points.select(
+        series.alias("series"), minute.alias("minute"),
+        F.when(F.col("is_delta"), F.struct(*POINT_KEY)).alias("alone"),
+        F.struct("time_unix_nano", *POINT_KEY, *values).alias("point"),
+    )
+    latest = keyed.groupBy("series", "minute", "alone").agg(
+        F.max("point").alias("point"), F.count(F.lit(1)).alias("n_points")
+    )
+    return latest.select(
+        *[F.col("point")[c].alias(c) for c in [*POINT_KEY, *values[:5]]],
+        "minute", F.col("point")["value"].alias("value"), F.col("point")["count"].alias("count"), "n_points",
+    )
+
+
 SERIES_RSD = 0.01  # HyperLogLog++ relative standard deviation of the series estimate
 
 

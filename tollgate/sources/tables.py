@@ -42,11 +42,26 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
-    """A Parquet folder or file read as a stream, in file order."""
+    """A Parquet folder or file read as a stream, in file order.
+
+    A stream takes a single file only through a glob, so the name goes in braces,
+    which match it whether it is a file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.parquet(f"{folder}/{{{name}}}")
+
+
+def kafka_source_options(topic: str, connection: dict[str, str]) -> dict[str, str]:
+    """Options to read ``topic`` from its earliest offset, with record headers."""
+    return {**connection, "subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true"}
+
+
+def stream_kafka_topic(spark: SparkSession, topic: str, connection: dict[str, str]) -> DataFrame:
+    """The live output topic as a stream, with the columns of ``schemas.TOPIC_RECORDS``."""
+    return spark.readStream.format("kafka").options(**kafka_source_options(topic, connection)).load()
 
 
 def payload_bytes(col: str = "payload"):

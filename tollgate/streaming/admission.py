@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 from collections.abc import Callable
 
 from pyspark import cloudpickle
@@ -32,7 +33,7 @@ from tollgate.operators import auth, gates, payloads, records
 from tollgate.operators.buckets import rate_milli
 from tollgate.plans.ledger import finish_ledger, gate_verdict
 from tollgate.policy import Policy
-from tollgate.sources.tables import payload_bytes
+from tollgate.sources.tables import payload_bytes, stream_table
 from tollgate.operators import buckets as _bucket_state
 from tollgate.streaming import processors as _processors
 from tollgate.streaming.processors import (
@@ -68,25 +69,9 @@ def source_key(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
-def read_request_stream(spark: SparkSession, path: str, max_files: int | None = None,
-                        control_path: str | None = None) -> DataFrame:
-    """Landed requests as a stream, with the fixed schema.
-
-    ``path`` is a folder of Parquet files or one file.  ``control_path`` is
-    an optional folder of end-of-input marker rows written by the job itself
-    (request_id < 0); they only advance event time and never reach output.
-    """
-    reader = spark.readStream.schema(schemas.REQUESTS)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
-        folder, name = path.rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(path)
-    if control_path is not None:
-        stream = stream.unionByName(spark.readStream.schema(schemas.REQUESTS).parquet(control_path))
-    return stream
+def read_request_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """Landed requests as a stream: ``path`` is a folder of Parquet files or one file."""
+    return stream_table(spark, path, schemas.REQUESTS, max_files)
 
 
 def _pass_key(active: Column, key: Column) -> Column:
@@ -112,9 +97,7 @@ def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bound
         gates.is_routed().alias("routed"), (payload_bytes() > F.lit(limit)).alias("oversize"),
         "payload",
     )
-    counted = payloads.with_event_counts(
-        narrow, F.col("routed") & (F.col("request_id") >= 0), keep_payload=True
-    )
+    counted = payloads.with_event_counts(narrow, F.col("routed"), keep_payload=True)
     if bounded:
         fresh = counted.dropDuplicatesWithinWatermark(["request_id"])
     else:
@@ -183,8 +166,7 @@ def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
     if watermark is not None:
         requests = requests.withWatermark("recv_ts", watermark)
     facts = stream_facts(requests, auth.build_key_registry(tenants), policy, bounded=watermark is not None)
-    rows = stream_ledger_rows(facts, policy, event_time=watermark is not None)
-    return rows.where(F.col("request_id") >= 0)
+    return stream_ledger_rows(facts, policy, event_time=watermark is not None)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -221,15 +203,99 @@ def ingest_writer(out_dir: str, topic: str):
     return write
 
 
-def finish(query: StreamingQuery, timeout_s: int | None = None) -> None:
-    """Wait for a query to process its input; a result is never returned half done."""
-    if timeout_s is None:
-        query.awaitTermination()
-    elif not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"the stream had more than {timeout_s} s of work; run it again to go on")
+Target = Callable[[DataFrame, int], DataFrame]
+
+
+def forward_writer(target: Target, out_dir: str, topic: str):
+    """foreachBatch sink: hand accepted requests' records to ``target``, keep its answers.
+
+    ``target(records, batch_id)`` stores what it can and returns (request_id,
+    error_text), with NULL for a stored record.  A refusal is final.  The
+    answers of a batch replace those of its earlier attempt, so each request
+    keeps one row though the target may see a record again after a restart.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("verdict") == "accepted").persist()
+        try:
+            recs = records.to_records(batch, topic)
+            answers = target(recs, batch_id).select("request_id", "error_text", F.lit(True).alias("answered"))
+            sent = recs.select("request_id", "tenant", "signal", F.octet_length("value").alias("value_bytes"))
+            error = F.when(F.col("answered"), F.col("error_text")).otherwise("the target gave no answer")
+            outcome = sent.join(answers, "request_id", "left").select(
+                "request_id", "tenant", "signal", "value_bytes",
+                F.when(error.isNull(), "ok").otherwise("error").alias("result"), error.alias("error_text"),
+            )
+            _write_batch(outcome, f"{out_dir}/outcomes", batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def _size_answers(recs: DataFrame, max_bytes: int | None) -> DataFrame:
+    too_large = F.lit(False) if max_bytes is None else F.octet_length("value") > F.lit(max_bytes)
+    return recs.withColumn("error_text", F.when(too_large, "MESSAGE_TOO_LARGE"))
+
+
+def file_target(path: str, max_bytes: int | None = None) -> Target:
+    """Records as Parquet under ``path``; values longer than ``max_bytes`` are refused."""
+
+    def store(recs: DataFrame, batch_id: int) -> DataFrame:
+        answered = _size_answers(recs, max_bytes)
+        _write_batch(answered.where(F.col("error_text").isNull()).drop("error_text"), path, batch_id)
+        return answered.select("request_id", "error_text")
+
+    return store
+
+
+def kafka_target(options: dict[str, str], max_bytes: int | None = None) -> Target:
+    """Records sent to Kafka with producer ``options``; values longer than ``max_bytes`` are refused.
+
+    A failing broker fails the batch, and the next run sends it again.
+    """
+
+    def send(recs: DataFrame, batch_id: int) -> DataFrame:
+        answered = _size_answers(recs, max_bytes)
+        stored = answered.where(F.col("error_text").isNull())
+        stored.select("key", "value", "headers", "topic").write.format("kafka").options(**options).save()
+        return answered.select("request_id", "error_text")
+
+    return send
+
+
+PROGRESS_POLL_S = 10  # a query keeps the progress of its latest batches only
+
+
+def finish(query: StreamingQuery, timeout_s: int | None = None) -> int:
+    """Wait for a query to process its input; a result is never returned half done.
+
+    Returns the number of rows dropped behind the watermark.
+    """
+    late: dict[int, int] = {}
+    end = None if timeout_s is None else time.monotonic() + timeout_s
+    done = False
+    while not done:
+        left = PROGRESS_POLL_S if end is None else min(PROGRESS_POLL_S, end - time.monotonic())
+        if left <= 0:
+            query.stop()
+            raise TimeoutError(f"the stream had more than {timeout_s} s of work; run it again to go on")
+        done = query.awaitTermination(left)
+        for p in query.recentProgress:
+            late[p.batchId] = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
     if query.exception() is not None:
         raise query.exception()
+    return sum(late.values())
+
+
+def held_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Rows that the open windows of a stopped drop_oldest query hold in its state."""
+    ops = spark.read.format("state-metadata").load(checkpoint)
+    # The shedding stage is the last of the query's processors.
+    last = ops.where(F.lower("operatorName").contains("transformwithstate")).agg(F.min("operatorId")).first()[0]
+    state = (spark.read.format("statestore").option("operatorId", last).option("stateVarName", "held")
+             .load(checkpoint))
+    return state.select("list_element.*")
 
 
 def run_ingest(spark: SparkSession, source: str, tenants: DataFrame, policy: Policy, out_dir: str,

@@ -3,22 +3,21 @@
 Each job runs its query with ``trigger(availableNow=True)`` against a
 checkpoint folder of its own (one per source folder), so calling it again
 resumes where the last run stopped, and returns what the query has written.
-Queries whose output waits for event time to pass (window closes) are run
-once more after the input is drained, with an end-of-input marker that moves
-the watermark past every open window.
+Nothing but data moves a query's watermark: windows still open when the input
+ends are reported as they stand, and later runs go on with them.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import warnings
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tollgate import schemas
-from tollgate.operators import accounting, payloads, shedding, validation
+from tollgate.operators import accounting, payloads, records, shedding, validation
 from tollgate.plans import common
 from tollgate.policy import LANDING_POLICY
 from tollgate.session import job_dir
@@ -78,58 +77,42 @@ def stream_shed_reject_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _marker_rows(spark: SparkSession, ts: dt.datetime) -> DataFrame:
-    """One end-of-input row per run: request_id < 0, never in any output."""
-    return spark.createDataFrame([(-1, ts, 0, None, [], None)], schemas.REQUESTS)
-
-
-def _close_time(spark: SparkSession, tables_dir: str, delay_s: int, window_s: float) -> dt.datetime:
-    latest = tables.read_requests(spark, tables_dir).agg(F.max("recv_ts")).first()[0]
-    return latest + dt.timedelta(seconds=delay_s + window_s + 1)
-
-
 def stream_shed_drop_oldest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """drop_oldest shedding on the stream, decided when the watermark closes a window."""
+    """drop_oldest shedding on the stream, decided when the watermark closes a window.
+
+    Windows still open at the end of the input are read from the query's state:
+    the rows they hold are the ones kept so far.  The checkpoint stays as the
+    data left it, so a later run still takes rows within the watermark.
+    """
     common.prepare(spark)
     sa.use_rocksdb_state(spark)
     out = _dir(spark, "stream_shed_drop_oldest", tables_dir)
-    control = f"{out}/control"
-    spark.createDataFrame([], schemas.REQUESTS).write.mode("append").parquet(control)
     policy = replace(LANDING_POLICY, overload="drop_oldest")
-    tenants = tables.read_tenants(spark, tables_dir)
-
-    def run() -> None:
-        src = sa.read_request_stream(spark, tables.table_path(tables_dir, "export_requests"), control_path=control)
-        rows = sa.stream_admission(src, tenants, policy, watermark=WATERMARK)
-        decided = rows.where(F.col("verdict").isin("accepted", "dropped_oldest")).select(
-            "request_id", "shard", F.timestamp_micros("window_us").alias("window_start"),
-            (F.col("verdict") == "accepted").alias("kept"),
-        )
-        q = (decided.writeStream.format("parquet").option("path", f"{out}/decisions")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        sa.finish(q)
-        dropped = sum(p.get("numRowsDroppedByWatermark", 0) for prog in q.recentProgress
-                      for p in prog.get("stateOperators", []))
-        if dropped:
-            print(f"stream_shed_drop_oldest: {dropped} rows arrived behind the watermark")
-
-    run()
-    closing = _close_time(spark, tables_dir, 600, policy.window_s)
-    _marker_rows(spark, closing).write.mode("append").parquet(control)
-    run()
-    run()
-    return spark.read.schema(
+    src = sa.read_request_stream(spark, tables.table_path(tables_dir, "export_requests"))
+    rows = sa.stream_admission(src, tables.read_tenants(spark, tables_dir), policy, watermark=WATERMARK)
+    decided = rows.where(F.col("verdict").isin("accepted", "dropped_oldest")).select(
+        "request_id", "shard", F.timestamp_micros("window_us").alias("window_start"),
+        (F.col("verdict") == "accepted").alias("kept"),
+    )
+    q = (decided.writeStream.format("parquet").option("path", f"{out}/decisions")
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    late = sa.finish(q)
+    if late:
+        warnings.warn(f"{late} rows arrived behind the watermark and were dropped", stacklevel=2)
+    closed = spark.read.schema(
         "request_id LONG, shard INT, window_start TIMESTAMP, kept BOOLEAN"
     ).parquet(f"{out}/decisions")
+    held = sa.held_rows(spark, f"{out}/checkpoint").select(
+        "request_id", "shard", F.timestamp_micros("window_us").alias("window_start"), F.lit(True).alias("kept")
+    )
+    return closed.unionByName(held)
 
 
 def stream_dedup_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivery log as a stream, replays dropped within a 5 minute watermark."""
     common.prepare(spark)
     out = _dir(spark, "stream_dedup_deliveries", tables_dir)
-    path = tables.table_path(tables_dir, "delivery_log")
-    folder, name = path.rsplit("/", 1)
-    src = spark.readStream.schema(schemas.DELIVERIES).option("pathGlobFilter", name).parquet(folder)
+    src = tables.stream_table(spark, tables.table_path(tables_dir, "delivery_log"), schemas.DELIVERIES)
     deduped = src.withWatermark("done_ts", DELIVERY_WATERMARK).dropDuplicatesWithinWatermark(["request_id"])
     q = (deduped.select("request_id", "attempt", "done_ts", "result").writeStream.format("parquet")
          .option("path", f"{out}/deliveries").option("checkpointLocation", f"{out}/checkpoint")
@@ -179,98 +162,146 @@ def stream_flatten_datapoints(spark: SparkSession, tables_dir: str) -> DataFrame
     return sa.read_output(spark, out, "points", schema)
 
 
-def _ledger_stream(spark: SparkSession, ledger_dir: str, control: str | None = None) -> DataFrame:
+def _ledger_stream(spark: SparkSession, ledger_dir: str) -> DataFrame:
     schema = T.StructType(schemas.LEDGER.fields + [T.StructField("batch_id", T.LongType())])
-    src = spark.readStream.schema(schema).parquet(ledger_dir).drop("batch_id")
-    if control is not None:
-        src = src.unionByName(spark.readStream.schema(schemas.LEDGER).parquet(control))
-    return src
+    return spark.readStream.schema(schema).parquet(ledger_dir).drop("batch_id")
 
 
-def stream_usage_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Received requests and events per tenant, signal and minute, on the ledger stream.
+def _per_minute(spark: SparkSession, tables_dir: str, job: str, verdicts: tuple[str, ...], label: str) -> DataFrame:
+    """Requests and events per tenant, ``label`` and minute of ledger rows with ``verdicts``.
 
-    Tumbling one-minute event-time windows with a 10 minute watermark; each
-    window is appended once, when the watermark passes its end.
+    Tumbling one-minute event-time windows with a 10 minute watermark.  Each
+    micro-batch writes the windows it changed, and the newest row of a window
+    counts, so open windows show what has arrived and later rows still add up.
     """
     ledger_dir = f"{_ingest(spark, tables_dir)}/ledger"
-    out = _dir(spark, "stream_usage_per_minute", tables_dir)
-    control = f"{out}/control"
-    spark.createDataFrame([], schemas.LEDGER).write.mode("append").parquet(control)
-
-    def run() -> None:
-        led = _ledger_stream(spark, ledger_dir, control).withWatermark("recv_ts", WATERMARK)
-        # Count received rows inside the aggregate rather than filtering first:
-        # a filter on verdict would be pushed below the watermark into the
-        # scan and hide the end-of-input marker from event time.
-        received = F.col("verdict").isin("accepted", "dropped_oldest")
-        agg = led.groupBy(F.window("recv_ts", "1 minute"), "tenant", "signal").agg(
-            F.count(F.when(received, F.lit(1))).alias("requests"),
-            F.sum(F.when(received, F.col("n_events"))).cast("long").alias("events"),
-        ).where(F.col("requests") > 0).select(
-            "tenant", "signal", F.col("window.start").alias("minute"), "requests", "events"
-        )
-        q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/usage")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        sa.finish(q)
+    out = _dir(spark, job, tables_dir)
+    led = _ledger_stream(spark, ledger_dir).where(F.col("verdict").isin(*verdicts))
+    agg = led.withWatermark("recv_ts", WATERMARK).groupBy(F.window("recv_ts", "1 minute"), "tenant", label).agg(
+        F.count(F.lit(1)).alias("requests"), F.sum(F.coalesce("n_events", F.lit(0))).cast("long").alias("events")
+    ).select("tenant", label, F.col("window.start").alias("minute"), "requests", "events")
+    q = (agg.writeStream.outputMode("update").foreachBatch(_batch_writer(f"{out}/minutes"))
+         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    sa.finish(q)
+    every = spark.read.schema(
+        f"tenant STRING, {label} STRING, minute TIMESTAMP, requests BIGINT, events BIGINT, batch_id LONG"
+    ).parquet(f"{out}/minutes")
+    newest = every.groupBy("tenant", label, "minute").agg(F.max(F.struct("batch_id", "requests", "events")).alias("n"))
+    return newest.select("tenant", label, "minute", "n.requests", "n.events")
 
-    run()
-    closing = _close_time(spark, tables_dir, 600, 60)
-    marker = spark.createDataFrame(
-        [(-1, closing, 0, None, None, "unknown", None, "end_of_input", "OK")], schemas.LEDGER
-    )
-    marker.write.mode("append").parquet(control)
-    run()
-    run()
-    return spark.read.schema(
-        "tenant STRING, signal STRING, minute TIMESTAMP, requests BIGINT, events BIGINT"
-    ).parquet(f"{out}/usage")
+
+def stream_usage_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received requests and events per tenant, signal and minute, on the ledger stream."""
+    return _per_minute(spark, tables_dir, "stream_usage_per_minute", ("accepted", "dropped_oldest"), "signal")
 
 
 def stream_rejections_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected requests and their events per tenant, reason and minute, on the ledger stream.
+    """Rejected requests and their events per tenant, reason and minute, on the ledger stream."""
+    per = _per_minute(spark, tables_dir, "stream_rejections_per_minute", accounting.REJECT_REASONS, "verdict")
+    return per.withColumnRenamed("verdict", "reason")
+
 
-    The streaming twin of the batch report: tumbling one-minute event-time
-    windows with a 10 minute watermark, each appended once when the
-    watermark passes its end.
+MAX_RECORD_BYTES = 8_192  # longest record value the default target of forwarding takes
+
+
+def stream_forward_to_target(spark: SparkSession, tables_dir: str, target: sa.Target | None = None) -> DataFrame:
+    """Admission as a stream into ``target``, with the outcome of every write.
+
+    See ``forward_writer`` for what a target is; ``file_target`` and
+    ``kafka_target`` are ready-made.  By default records go to Parquet files.
     """
-    ledger_dir = f"{_ingest(spark, tables_dir)}/ledger"
-    out = _dir(spark, "stream_rejections_per_minute", tables_dir)
-    control = f"{out}/control"
-    spark.createDataFrame([], schemas.LEDGER).write.mode("append").parquet(control)
-
-    def run() -> None:
-        led = _ledger_stream(spark, ledger_dir, control).withWatermark("recv_ts", WATERMARK)
-        # As in stream_usage_per_minute, the verdict test stays inside the
-        # aggregate so the end-of-input marker still moves event time.
-        rejected = F.col("verdict").isin(*accounting.REJECT_REASONS)
-        agg = led.groupBy(F.window("recv_ts", "1 minute"), "tenant", "verdict").agg(
-            F.count(F.when(rejected, F.lit(1))).alias("requests"),
-            F.sum(F.when(rejected, F.coalesce("n_events", F.lit(0)))).cast("long").alias("events"),
-        ).where(F.col("requests") > 0).select(
-            "tenant", F.col("verdict").alias("reason"), F.col("window.start").alias("minute"), "requests", "events"
-        )
-        q = (agg.writeStream.format("parquet").outputMode("append").option("path", f"{out}/rejections")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-        sa.finish(q)
+    common.prepare(spark)
+    out = _dir(spark, "stream_forward_to_target", tables_dir)
+    tenants = tables.read_tenants(spark, tables_dir)
+    common.require_valid(validation.validate_tenants(tenants), "tenant config")
+    target = target or sa.file_target(f"{out}/records", MAX_RECORD_BYTES)
+    sa.run_ingest(spark, tables.table_path(tables_dir, "export_requests"), tenants, LANDING_POLICY, out,
+                  target=sa.forward_writer(target, out, LANDING_POLICY.topic))
+    schema = T._parse_datatype_string(
+        "request_id LONG, tenant STRING, signal STRING, value_bytes INT, result STRING, error_text STRING"
+    )
+    return sa.read_output(spark, out, "outcomes", schema)
+
 
-    run()
-    closing = _close_time(spark, tables_dir, 600, 60)
-    marker = spark.createDataFrame(
-        [(-1, closing, 0, None, None, "unknown", None, "end_of_input", "OK")], schemas.LEDGER
+TOPIC_EVENTS = (
+    "tenant STRING, signal STRING, value_sha256 STRING, event_no INT, service_name STRING, time_unix_nano LONG, "
+    "metric_name STRING, value DOUBLE, severity_number INT, body STRING"
+)
+
+
+def stream_topic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every datapoint and log record on the output topic, once, in one table."""
+    common.prepare(spark)
+    out = _dir(spark, "stream_topic_events", tables_dir)
+    topic = tables.stream_table(spark, tables.table_path(tables_dir, "topic_records"), schemas.TOPIC_RECORDS)
+    return consume_topic(topic, out)
+
+
+def consume_topic(topic: DataFrame, out: str) -> DataFrame:
+    """Land the events of a topic stream under ``out``, resuming from its checkpoint.
+
+    ``topic`` comes from ``stream_kafka_topic`` or landed files.  Records equal
+    in tenant, signal and value are one record.  Those of another signal or
+    encoding, or that do not decode, go to ``out/quarantine``.
+    """
+    spark = topic.sparkSession
+    sa.use_rocksdb_state(spark)
+    known = F.coalesce(F.col("signal").isin("metrics", "logs"), F.lit(False)) & F.coalesce(
+        F.col("encoding") == records.ENCODING, F.lit(True)
+    )
+    recs = records.read_records(topic).select(
+        "tenant", "signal", F.sha2("payload", 256).alias("value_sha256"), known.alias("known"), "payload"
     )
-    marker.write.mode("append").parquet(control)
-    run()
-    run()
-    return spark.read.schema(
-        "tenant STRING, reason STRING, minute TIMESTAMP, requests BIGINT, events BIGINT"
-    ).parquet(f"{out}/rejections")
+    # A copy with a wrong encoding header must not hide a good one.
+    fresh = recs.dropDuplicates(["tenant", "signal", "value_sha256", "known"])
+    q = (fresh.writeStream.foreachBatch(_topic_writer(out)).option("checkpointLocation", f"{out}/checkpoint")
+         .trigger(availableNow=True).start())
+    sa.finish(q)
+    return sa.read_output(spark, out, "events", T._parse_datatype_string(TOPIC_EVENTS))
+
+
+def _topic_writer(out: str):
+    record = ["tenant", "signal", "value_sha256"]
+    columns = [f.split()[0] for f in TOPIC_EVENTS.split(", ")]
+
+    def numbered(events: DataFrame, *position: str) -> DataFrame:
+        """Events with their place in the record; a window holds one record."""
+        place = F.row_number().over(Window.partitionBy(*record).orderBy(*position)) - 1
+        return events.withColumn("event_no", place.cast("int"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("request_id", F.lit(None).cast("long")).persist()
+        of = {s: batch.where(F.col("known") & (F.col("signal") == s)) for s in ("metrics", "logs")}
+        metrics = payloads.decode_metrics(of["metrics"]).persist()
+        logs = payloads.decode_logs(of["logs"]).persist()
+        try:
+            points = numbered(payloads.flatten_datapoints(metrics, tuple(record)),
+                              "resource_idx", "scope_idx", "metric_idx", "point_idx")
+            lines = numbered(payloads.flatten_log_records(logs, tuple(record)),
+                             "resource_idx", "scope_idx", "record_idx")
+            events = points.select(*columns[:8], F.lit(None).cast("int").alias("severity_number"),
+                                   F.lit(None).cast("string").alias("body"))
+            events = events.unionByName(lines.select(
+                *columns[:6], F.lit(None).cast("string").alias("metric_name"),
+                F.lit(None).cast("double").alias("value"), "severity_number", "body",
+            ))
+            sa._write_batch(events, f"{out}/events", batch_id)
+            bad = batch.where(~F.col("known")).select(*record, F.lit("unknown signal or encoding").alias("error"))
+            for decoded in (metrics, logs):
+                bad = bad.unionByName(decoded.where(F.col("decode_error").isNotNull()).select(
+                    *record, F.col("decode_error").alias("error")))
+            sa._write_batch(bad, f"{out}/quarantine", batch_id)
+        finally:
+            for df in (logs, metrics, batch):
+                df.unpersist()
+
+    return write
 
 
-def _totals_writer(path: str):
-    """Complete-mode sink: each micro-batch writes the complete totals to a
-    ``batch_id=N`` folder of its own (replaced only when Spark replays that
-    batch); readers take the latest one."""
+def _batch_writer(path: str):
+    """foreachBatch sink: each micro-batch writes its rows to a ``batch_id=N``
+    folder of its own (replaced only when Spark replays that batch); readers
+    take the newest values."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sa._write_batch(batch, path, batch_id)
@@ -302,9 +333,7 @@ def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )).groupBy("tenant", "verdict").agg(F.count(F.lit(1)).alias("value")).select(
         F.lit("rejected").alias("metric"), "tenant", F.col("verdict").alias("label"), "value"
     )
-    path = tables.table_path(tables_dir, "delivery_log")
-    folder, name = path.rsplit("/", 1)
-    dels = spark.readStream.schema(schemas.DELIVERIES).option("pathGlobFilter", name).parquet(folder)
+    dels = tables.stream_table(spark, tables.table_path(tables_dir, "delivery_log"), schemas.DELIVERIES)
     produced = (
         dels.withWatermark("done_ts", DELIVERY_WATERMARK).dropDuplicatesWithinWatermark(["request_id"])
         .groupBy("result").agg(F.count(F.lit(1)).alias("value"))
@@ -312,7 +341,7 @@ def stream_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
                 F.col("result").alias("label"), "value")
     )
     for name_, df in (("received", received), ("rejected", rejected), ("produced", produced)):
-        q = (df.writeStream.outputMode("complete").foreachBatch(_totals_writer(f"{out}/{name_}"))
+        q = (df.writeStream.outputMode("complete").foreachBatch(_batch_writer(f"{out}/{name_}"))
              .option("checkpointLocation", f"{out}/checkpoint_{name_}").trigger(availableNow=True).start())
         sa.finish(q)
     schema = "metric STRING, tenant STRING, label STRING, value BIGINT"
