@@ -134,6 +134,7 @@ def test_window_counters_do_not_depend_on_batches():
 def test_a_timeout_raises_and_stops_the_query():
     class Slow:
         stopped = False
+        recentProgress = ()
 
         def awaitTermination(self, _):
             return False
