@@ -156,6 +156,17 @@ def test_near_duplicates_are_linked(docs, none, plain):
     assert near_dup.near_duplicates(none).count() == 0
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    texts = [" ".join([*BASE.split()[: 300 - i], *prose(i, i).split()]) for i in range(0, 45, 5)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    columns = ("doc_id", "class_id", "class_size", "n_links")
+    whole = rows_of(near_dup.near_duplicates(rows), *columns)
+    assert max(r[3] for r in whole) > 4
+    monkeypatch.setattr(near_dup, "BLOCK", 2)
+    monkeypatch.setattr(near_dup, "BUCKET_BLOCK", 2)
+    assert rows_of(near_dup.near_duplicates(rows), *columns) == whole
+
+
 def test_pruning_keeps_what_may_be_similar():
     assert near_dup.fewest_matches() == sorted(near_dup.fewest_matches())
     assert 0.45 < near_dup.fewest_matches()[-1] / near_dup.HASHES < 0.8

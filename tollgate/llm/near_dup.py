@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollgate.llm import text as tx
@@ -36,6 +36,8 @@ STEP = 16
 TOLERANCE = 1e-4
 #: Sets of one group that a task verifies against as many others; larger groups take several tasks.
 BLOCK = 512
+#: The same for signatures of one band bucket, which are far smaller.
+BUCKET_BLOCK = 8192
 
 _FOLD = tx.lower_ascii()
 _IN_WORD = tx.word_bytes(bytes([*range(48), *range(58, 97), *range(123, 128)]))
@@ -146,10 +148,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def in_blocks(rows: DataFrame, size: Column, block: int) -> DataFrame:
+    """Rows of groups of ``size`` members, repeated so that any two of a group meet.
+
+    Each row falls on a ``side`` of its group and comes once for every side that
+    it has to meet; the rows of one pair of sides (i, j) are about two blocks at most.
+    """
+    sides = F.ceil(size / block).cast("int")
+    rows = rows.withColumn("side", F.pmod(F.xxhash64("node"), sides).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), sides - 1)))
+    return rows.withColumn("i", F.least("side", "other")).withColumn("j", F.greatest("side", "other")).drop("other")
+
+
+def band_buckets(sets: DataFrame, folder: str, block: int) -> DataFrame:
+    """Signatures by band value; values that very many different texts share are divided.
+
+    Only the few large buckets are written down, so the join with them is
+    usually a broadcast that Spark chooses by the size of the files.
+    """
+    spark = sets.sparkSession
+    rows = sets.select(F.explode("bands").alias("band"), "node", "signature")
+    rows.groupBy("band").agg(F.count("*").alias("in_band")).where(F.col("in_band") > block).write.parquet(f"{folder}/large_buckets")
+    rows = rows.join(spark.read.parquet(f"{folder}/large_buckets"), "band", "left")
+    return in_blocks(rows, F.coalesce("in_band", F.lit(1)), block).select("band", "i", "j", "node", "signature")
+
+
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Candidate links of each band bucket, as one link per set to the first of its group."""
     a, b = [], []
-    for bucket in runs(batches, ["band"]):
+    for bucket in runs(batches, ["band", "i", "j"]):
         if bucket.num_rows < 2:
             continue
         ids = bucket.column("node").to_numpy()
@@ -233,17 +259,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sets.select("digest", "node", "copies", "s.*").write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    buckets = sets.select(F.explode("bands").alias("band"), "node", "signature").repartition("band").sortWithinPartitions("band", "node")
+    buckets = band_buckets(sets, folder, BUCKET_BLOCK).repartition("band", "i", "j").sortWithinPartitions("band", "i", "j", "node")
     clusters = components(buckets.mapInArrow(_match, "a bigint, b bigint")).withColumnRenamed("root", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("size"))
     members = sets.select("node", "copies", "_k", "_h").join(clusters, "node").join(sizes, "cluster")
 
     wanted = docs.select("text", "_k", "_h").join(members.withColumnRenamed("cluster", "grams_of"), ["_k", "_h"])
     grams = wanted.mapInArrow(_sets, "node bigint, cluster bigint, size bigint, copies bigint, grams binary")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    mine = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    grams = grams.withColumn("side", mine).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    grams = grams.withColumn("i", F.least("side", "other")).withColumn("j", F.greatest("side", "other")).drop("other")
+    grams = in_blocks(grams, F.col("size"), BLOCK)
     grams = grams.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j", "node")
     grams.mapInArrow(_verify, "a bigint, b bigint, links bigint").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
