@@ -80,6 +80,31 @@ def test_stream_ledger_survives_stop_and_resume(spark, tmp_path):
     assert len(ids) == len(set(ids)) and set(ids) == accepted
 
 
+def test_stream_state_carries_no_payload(spark):
+    d = data_dir("sf0.001")
+    rows = sa.read_request_stream(spark, tables.table_path(d, "export_requests"))
+    decided = sa.stream_admission(rows, tables.read_tenants(spark, d), LANDING_POLICY)
+    assert "payload" in rows.columns and "payload" not in decided.columns
+
+
+def test_stream_records_hold_the_landed_payloads(spark, tmp_path):
+    d = data_dir("sf0.001")
+    landing = tmp_path / "landing [1]*"  # characters that a path pattern would read otherwise
+    landing.mkdir()
+    table = pq.read_table(tables.table_path(d, "export_requests"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), str(landing / "a b.parquet"))
+    pq.write_table(table.slice(half), str(landing / "c%20d.parquet"))
+    below = spark.read.schema(schemas.REQUESTS).option("recursiveFileLookup", True).parquet(str(tmp_path))
+    places = below.select(F.col("_metadata.file_path").alias("landed_file"), F.col("_metadata.row_index").alias("landed_row"))
+    got = sorted(bytes(r.payload or b"") for r in sa.with_payloads(places.where("landed_row = 3")).collect())
+    assert got == sorted((table["payload"][i].as_py() or b"") for i in (3, half + 3))
+
+    landed = {r["request_id"]: r["payload"] or b"" for r in table.to_pylist()}
+    recs = jobs.stream_publish_records(spark, d).collect()
+    assert recs and all(bytes(r["value"]) == landed[r["request_id"]] for r in recs)
+
+
 def test_stream_usage_per_minute_matches_batch_report(spark):
     d = data_dir("sf0.001")
     got = rows_of(jobs.stream_usage_per_minute(spark, d))

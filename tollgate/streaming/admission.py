@@ -11,6 +11,10 @@ taken in landing order (request_id ascending) within each micro-batch; with
 input files in landing order the ledger does not depend on how the stream
 is cut into micro-batches or where it was restarted.
 
+Payloads are read to count their events and then left behind: the stateful
+stages carry narrow rows with the place where each request landed, and the
+payloads of accepted requests are fetched from there as they are written.
+
 Writes are idempotent per micro-batch: each batch replaces its own
 ``batch_id=N`` folder, so a replayed batch adds no rows.
 """
@@ -19,8 +23,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import re
 import time
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,8 +76,30 @@ def source_key(path: str) -> str:
 
 
 def read_request_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """Landed requests as a stream: ``path`` is a folder of Parquet files or one file."""
-    return stream_table(spark, path, schemas.REQUESTS, max_files)
+    """Landed requests as a stream, with the file and row where each one lies.
+
+    ``path`` is a folder of Parquet files or one file.
+    """
+    return stream_table(spark, path, schemas.REQUESTS, max_files).select("*", *_place())
+
+
+def _place() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("landed_file"), F.col("_metadata.row_index").alias("landed_row")]
+
+
+def with_payloads(rows: DataFrame) -> DataFrame:
+    """Decided rows of one micro-batch with their payloads, read from where they landed.
+
+    ``rows`` should be persisted, as they are read twice.  Their files are ones that the
+    source has listed for this micro-batch.
+    """
+    spark = rows.sparkSession
+    # Paths come URL-encoded, and the reader takes patterns, so characters with a meaning there are escaped.
+    files = [re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(r[0])) for r in rows.select("landed_file").distinct().collect()]
+    if not files:
+        return rows.withColumn("payload", F.lit(None).cast("binary"))
+    landed = spark.read.schema(schemas.REQUESTS).parquet(*files).select("payload", *_place())
+    return rows.join(landed, ["landed_file", "landed_row"], "left")
 
 
 def _pass_key(active: Column, key: Column) -> Column:
@@ -95,9 +123,9 @@ def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bound
         "request_id", "recv_ts", "shard", "signal",
         payload_bytes().alias("payload_bytes"), "n_key_headers", "api_key_digest",
         gates.is_routed().alias("routed"), (payload_bytes() > F.lit(limit)).alias("oversize"),
-        "payload",
+        "landed_file", "landed_row", "payload",
     )
-    counted = payloads.with_event_counts(narrow, F.col("routed"), keep_payload=True)
+    counted = payloads.with_event_counts(narrow, F.col("routed"))
     if bounded:
         fresh = counted.dropDuplicatesWithinWatermark(["request_id"])
     else:
@@ -127,7 +155,7 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
 
     With ``drop_oldest`` shedding the decision is taken when the watermark
     closes a window (``event_time`` must be set, and the stream must carry a
-    watermark on recv_ts); the output is then narrow (no payload).
+    watermark on recv_ts); the output then has only the columns of a held row.
     """
     running = F.col("verdict").isNull()
     bucket_key = F.concat_ws(":", F.col("shard").cast("string"), F.col("tenant_id").cast("string"))
@@ -162,7 +190,7 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
 
 def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
                      watermark: str | None = None) -> DataFrame:
-    """Ledger rows (plus payload, decode_error, window) of a request stream."""
+    """Ledger rows (plus landing place, decode_error, window) of a stream from ``read_request_stream``."""
     if watermark is not None:
         requests = requests.withWatermark("recv_ts", watermark)
     facts = stream_facts(requests, auth.build_key_registry(tenants), policy, bounded=watermark is not None)
@@ -184,10 +212,10 @@ def ingest_writer(out_dir: str, topic: str):
         try:
             _write_batch(finish_ledger(batch), f"{out_dir}/ledger", batch_id)
             accepted = batch.where(F.col("verdict") == "accepted")
-            recs = records.to_records(accepted, topic)
+            recs = records.to_records(with_payloads(accepted), topic)
             _write_batch(recs, f"{out_dir}/records", batch_id, ("tenant", "signal"))
             # The records of this batch are committed: log their delivery.
-            done = recs.select(
+            done = accepted.select(
                 "request_id", F.lit(1).alias("attempt"),
                 F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("done_ts"),
                 F.lit("ok").alias("result"), F.lit(None).cast("string").alias("error_text"),
@@ -218,7 +246,7 @@ def forward_writer(target: Target, out_dir: str, topic: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("verdict") == "accepted").persist()
         try:
-            recs = records.to_records(batch, topic)
+            recs = records.to_records(with_payloads(batch), topic)
             answers = target(recs, batch_id).select("request_id", "error_text", F.lit(True).alias("answered"))
             sent = recs.select("request_id", "tenant", "signal", F.octet_length("value").alias("value_bytes"))
             error = F.when(F.col("answered"), F.col("error_text")).otherwise("the target gave no answer")
@@ -305,9 +333,9 @@ def run_ingest(spark: SparkSession, source: str, tenants: DataFrame, policy: Pol
 
     Without ``timeout_s`` this waits as long as it takes.  When a given timeout
     passes, the query is stopped and TimeoutError raised; the next call resumes.
-    ``target(batch, batch_id)`` takes the decided rows of each micro-batch, with
-    their payloads, instead of the Parquet output; it may see a batch again
-    after a failure.
+    ``target(batch, batch_id)`` takes the decided rows of each micro-batch
+    instead of the Parquet output, and gets payloads by ``with_payloads``; it may
+    see a batch again after a failure.
     """
     use_rocksdb_state(spark)
     stream = stream_admission(read_request_stream(spark, source, max_files), tenants, policy)
