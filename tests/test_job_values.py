@@ -8,11 +8,13 @@ from collections import Counter
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.plain_ledger import ledger as plain_ledger
-from tollgate.plans import accounting_jobs, admission, delivery_jobs, payload_jobs
+from tollgate.plans import accounting_jobs, admission, common, delivery_jobs, payload_jobs
 from tollgate.plans.common import ConfigError
+from tollgate.sources import tables
 from tollgate.streaming.admission import finish
 from tollgate.streaming.processors import RejectNewProcessor
 
@@ -161,3 +163,16 @@ def test_payload_density_counts_refused_requests(spark, landed):
     assert set(want) <= set(got) and sum(r.requests for r in got.values()) <= sum(w[0] for w in want.values()) + oversize
     if not oversize:
         assert {k: (r.requests, r.events, r.payload_bytes) for k, r in got.items()} == want
+
+
+def test_draft_impact_counts_both_configs(spark):
+    folder = data_dir("sf0.01")
+    drafts = tables.read_drafts(spark, folder)
+    draft = drafts.where(F.col("draft_id") == admission.first_valid_draft(drafts)).withColumnRenamed("entry_no", "tenant_id")
+    want = Counter()
+    for which, st in enumerate([common.stages(spark, folder), common.stages(spark, folder, tenants=draft, validate=False)]):
+        for r in st.ledger.select("tenant", "verdict").collect():
+            want[(r.tenant, r.verdict, which)] += 1
+    got = admission.draft_quota_impact(spark, folder).collect()
+    assert {(r.tenant, r.verdict) for r in got} == {k[:2] for k in want}
+    assert all((r.requests_now, r.requests_draft) == (want[(r.tenant, r.verdict, 0)], want[(r.tenant, r.verdict, 1)]) for r in got)

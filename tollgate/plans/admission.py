@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import accounting, buckets, limits, validation
+from tollgate.operators import accounting, auth, buckets, limits, validation
 from tollgate.plans import common
-from tollgate.plans.ledger import finish_ledger
+from tollgate.plans.ledger import admission_stages, authenticated_facts, finish_ledger, request_facts
 from tollgate.policy import LANDING_POLICY, Policy
 from tollgate.schemas import LEDGER
 from tollgate.session import run_dir
@@ -186,13 +186,21 @@ def draft_quota_impact(spark: SparkSession, tables_dir: str, draft_id: int | Non
     as_tenants = entries.select(
         F.col("entry_no").alias("tenant_id"), "tenant", "api_key", "api_key2", "events_per_sec", "burst"
     )
-    now = common.ledger(spark, tables_dir)
-    draft = common.stages(spark, tables_dir, tenants=as_tenants, validate=False).ledger
+    current = tables.read_tenants(spark, tables_dir)
+    common.require_valid(validation.validate_tenants(current), "tenant config")
+    # What a request holds does not depend on the config, so payloads are decoded once for both.
+    facts = common.written(
+        request_facts(tables.read_requests(spark, tables_dir), LANDING_POLICY.size_limit), "draft_quota_impact"
+    )
+
+    def judged(tenants: DataFrame) -> DataFrame:
+        known = authenticated_facts(facts, auth.build_key_registry(tenants))
+        return admission_stages(known, LANDING_POLICY).ledger
 
     def per(led: DataFrame, name: str) -> DataFrame:
         return led.groupBy("tenant", "verdict").agg(F.count(F.lit(1)).alias(name))
 
-    out = per(now, "requests_now").join(per(draft, "requests_draft"), ["tenant", "verdict"], "full")
+    out = per(judged(current), "requests_now").join(per(judged(as_tenants), "requests_draft"), ["tenant", "verdict"], "full")
     return out.select(
         "tenant", "verdict",
         F.coalesce("requests_now", F.lit(0)).cast("long").alias("requests_now"),
