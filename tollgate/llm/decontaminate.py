@@ -25,7 +25,8 @@ from tollgate.session import run_dir
 
 WINDOW = 10
 #: Characters of test items that are searched at once; more are searched in parts over one stored index.
-PART_CHARS = 50_000_000
+#: Each window takes about 600 bytes on the driver, so a part stays below 400 MB.
+PART_CHARS = 3_000_000
 
 _FOLD = tx.lower_ascii()
 _IN_WORD = tx.word_bytes(bytes([*range(48), *range(58, 97), *range(123, 128)]))
