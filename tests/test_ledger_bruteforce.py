@@ -6,6 +6,7 @@ import pytest
 
 from tests.conftest import data_dir
 from tests.plain_ledger import ledger as plain_ledger
+from tollgate.operators import buckets
 from tollgate.plans import admission, common
 from tollgate.policy import LANDING_POLICY
 
@@ -60,8 +61,9 @@ def test_ledger_with_global_limit_off(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("scale", ["odd"])
-def test_written_ledger_and_quarantine(spark, scale, tmp_path):
+@pytest.mark.parametrize("scale,large", [("odd", buckets.LARGE_BUCKET), ("sf0.01", 0)])
+def test_written_ledger_and_quarantine(spark, monkeypatch, scale, large, tmp_path):
+    monkeypatch.setattr(buckets, "LARGE_BUCKET", large)
     d = data_dir(scale)
     out = str(tmp_path / "ledger-run")
     led = admission.ingest_batch_ledger(spark, d, output_dir=out)

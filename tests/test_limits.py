@@ -1,12 +1,15 @@
 """Limiter reports against brute force: least burst, least rate, throttle runs."""
 
+import datetime as dt
 import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tollgate.operators import buckets
 from tollgate.operators.buckets import BucketState
 from tollgate.operators.limits import _MinRate
 from tollgate.plans import admission
@@ -136,3 +139,27 @@ def test_random_fold_order_free():
 @pytest.mark.parametrize("n_events,burst", [(5, 4), (4, 4)])
 def test_over_burst_needs_no_rate(n_events, burst):
     assert (least_rate([(0, n_events)], burst) is None) == (n_events > burst)
+
+
+@pytest.mark.parametrize("rate", [0.0, 3.5, 40.0])
+def test_divided_buckets_decide_as_whole_ones(spark, monkeypatch, tmp_path, rate):
+    r = random.Random(int(rate))
+    start, at, rows = dt.datetime(2024, 5, 1), 0.0, []
+    for i in range(4000):
+        at += r.choice([0, 0.01, 0.2, 0.5, 30 if i % 50 == 0 else 0.1])
+        rows.append((i, start + dt.timedelta(seconds=at), r.choice([0, 0, 0, 1]), rate, 20, r.choice([1, 2, 5, 19, 20, 21]), r.random() < 0.9))
+    df = spark.createDataFrame(rows, "request_id long, recv_ts timestamp, shard int, rate double, burst int, n_events long, on boolean")
+    monkeypatch.setattr(buckets, "LARGE_BUCKET", 100)
+
+    def store(x):
+        x.write.parquet(str(tmp_path / "rows"))
+        return spark.read.parquet(str(tmp_path / "rows"))
+
+    whole = buckets.token_bucket(df, ["shard"], "rate", "burst", F.col("on"))
+    parts = buckets.token_bucket(df, ["shard"], "rate", "burst", F.col("on"), store=store)
+    assert parts.columns == whole.columns
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+    segments = buckets.in_segments(df, ["shard"], "rate", "burst", F.col("on"), block_us=60_000_000)
+    n = segments.where("on and shard = 0").select("_segment").distinct().count()
+    # The traffic is about 19 events a second: a bucket that is overloaded all the time is hardly ever full.
+    assert (n > 5) == (rate > 19)

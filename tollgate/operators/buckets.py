@@ -18,8 +18,10 @@ refill and does not move the clock back.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -35,6 +37,51 @@ def rate_milli(rate: str) -> Column:
     return F.round(F.col(rate) * RATE_SCALE).cast("long")
 
 
+#: Requests of one bucket from which on its history is divided; a task folds about this many in seconds.
+LARGE_BUCKET = 2_000_000
+#: Span of the blocks in which a large bucket's running sums are computed.
+SEGMENT_BLOCK_US = 600_000_000
+
+
+def in_segments(df: DataFrame, keys: list[str], rate: str, burst: str, active: Column, n_col: str = "n_events",
+                block_us: int = SEGMENT_BLOCK_US) -> DataFrame:
+    """Adds ``_segment``, which divides each bucket's history where the bucket is certainly full.
+
+    Suppose that every request that fits into the burst were admitted.  The
+    tokens missing then are never fewer than those truly missing, so where none
+    are missing the bucket is full and its past no longer matters.  With x as
+    the cost of all earlier requests minus the refill up to a request, that is
+    where x is no higher than at any request before.  Running sums and lows are
+    taken within time blocks and then over the small table of blocks.  A bucket
+    that is overloaded all the time has no such moment and stays whole.
+
+    ``df`` is read several times, so it should be a written table.
+    """
+    block = F.floor(F.unix_micros("recv_ts") / F.lit(block_us)).cast("long")
+    order = F.struct("recv_ts", "request_id")
+    by_block = [*keys, "_block"]
+    rows = df.where(active).withColumn("_block", block)
+    exact = "decimal(38,0)"
+    cost = F.when(F.col(n_col) <= F.col(burst), F.col(n_col)).otherwise(0).cast("long")
+    earlier = Window.partitionBy(*by_block).orderBy("recv_ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
+    spent = F.coalesce(F.sum(cost).over(earlier), F.lit(0)).cast(exact) * F.lit(SCALE)
+    refill = rate_milli(rate).cast("decimal(18,0)") * F.unix_micros("recv_ts").cast("decimal(19,0)")
+    placed = rows.select(*by_block, order.alias("_at"), cost.alias("_cost"), (spent - refill).cast(exact).alias("_x"))
+
+    past = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy(*by_block).agg((F.sum("_cost").cast(exact) * F.lit(SCALE)).cast(exact).alias("_total"), F.min("_x").alias("_low"))
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_total").over(past), F.lit(0)).cast(exact))
+    blocks = blocks.withColumn("_limit", F.min(F.col("_before") + F.col("_low")).over(past) - F.col("_before"))
+    full = F.col("_limit").isNull() | (F.col("_x") <= F.col("_limit"))
+    starts = placed.join(blocks.select(*by_block, "_limit"), by_block).groupBy(*by_block).agg(F.min(F.when(full, F.col("_at"))).alias("_start"))
+    begun = F.when(F.col("_start").isNotNull(), F.col("_block"))
+    starts = starts.withColumn("_open", F.last(begun, ignorenulls=True).over(past))
+
+    segment = F.when(order >= F.col("_start"), F.col("_block")).otherwise(F.col("_open"))
+    divided = rows.join(starts, by_block).select(*df.columns, segment.alias("_segment"))
+    return divided.unionByName(df.where(~active).withColumn("_segment", F.lit(None).cast("long")))
+
+
 class BucketState:
     """Tokens and clock of one bucket; ``None`` tokens means never used (full)."""
 
@@ -74,6 +121,7 @@ def token_bucket(
     allowed_col: str = "allowed",
     tokens_col: str = "tokens_after",
     partitions: int | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Adds ``allowed`` and ``tokens_after`` by folding each bucket in arrival order.
 
@@ -86,8 +134,19 @@ def token_bucket(
     within each task, then folded in an Arrow batch stage that carries the
     current bucket's state across batches, so memory stays constant however
     large a bucket is.
+
+    One task folds a whole bucket, unless ``store`` is given: it writes a table
+    and reads it back, and buckets are then divided where ``in_segments`` allows
+    it if any has more than ``LARGE_BUCKET`` requests.
     """
     act = F.coalesce(active, F.lit(True)) if active is not None else F.lit(True)
+    keep = list(df.columns)
+    if store is not None:
+        df = store(df)
+        largest = df.where(act).groupBy(*keys).count().agg(F.max("count")).first()[0]
+        if largest is not None and largest > LARGE_BUCKET:
+            df = in_segments(df, keys, rate, burst, act, n_col)
+            keys = [*keys, "_segment"]
     prepared = df.withColumn("_active", act)
     prepared = prepared.withColumns(
         {
@@ -106,7 +165,6 @@ def token_bucket(
     clustered = shuffled.sortWithinPartitions(
         "_active", *key_cols, "_ts_us", "request_id"
     )
-    keep = list(df.columns)
     out_schema = T.StructType(
         [df.schema[c] for c in keep]
         + [T.StructField(allowed_col, T.BooleanType(), True), T.StructField(tokens_col, T.DoubleType(), True)]
@@ -142,13 +200,15 @@ def token_bucket(
     return clustered.mapInArrow(fold_batches, out_schema)
 
 
-def tenant_bucket(df: DataFrame, active: Column | None = None, partitions: int | None = None) -> DataFrame:
+def tenant_bucket(df: DataFrame, active: Column | None = None, partitions: int | None = None,
+                  store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Per (shard, tenant_id) bucket with the entry's events_per_sec and burst."""
-    return token_bucket(df, ["shard", "tenant_id"], "events_per_sec", "burst", active, partitions=partitions)
+    return token_bucket(df, ["shard", "tenant_id"], "events_per_sec", "burst", active, partitions=partitions, store=store)
 
 
 def global_bucket(
-    df: DataFrame, rate: float, burst: int, active: Column | None = None, partitions: int | None = None
+    df: DataFrame, rate: float, burst: int, active: Column | None = None, partitions: int | None = None,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One shared bucket per shard.  ``rate`` <= 0 turns it off (all pass)."""
     if rate <= 0:
@@ -160,5 +220,5 @@ def global_bucket(
             }
         )
     with_q = df.withColumns({"_g_rate": F.lit(float(rate)), "_g_burst": F.lit(int(burst)).cast("long")})
-    out = token_bucket(with_q, ["shard"], "_g_rate", "_g_burst", active, partitions=partitions)
+    out = token_bucket(with_q, ["shard"], "_g_rate", "_g_burst", active, partitions=partitions, store=store)
     return out.drop("_g_rate", "_g_burst")

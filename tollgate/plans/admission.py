@@ -24,7 +24,8 @@ def ingest_batch_ledger(spark: SparkSession, tables_dir: str, policy: Policy = L
     Output goes to ``output_dir``, which must not exist yet, or to a new run
     folder under the shared work folder; nothing earlier is replaced.
     """
-    st = common.stages(spark, tables_dir, policy)
+    # Requests are written down before each bucket, so that large buckets can be divided.
+    st = common.stages(spark, tables_dir, policy, store=lambda df: common.written(df, "ingest_batch_ledger/steps"))
     out = output_dir or run_dir(spark, "ingest_batch_ledger")
     # The decoding and the folds run once: every request's narrow decision
     # row is written first (it also serves as the audit trail of the bucket

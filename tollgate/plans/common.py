@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +45,14 @@ def stages(
     policy: Policy = LANDING_POLICY,
     tenants: DataFrame | None = None,
     validate: bool = True,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> ledger_plan.Stages:
     """Admission over the landed requests with the given (or landed) tenants."""
     prepare(spark)
     tenants = tenants if tenants is not None else tables.read_tenants(spark, tables_dir)
     if validate:
         require_valid(validation.validate_tenants(tenants), "tenant config")
-    return ledger_plan.admission_ledger(tables.read_requests(spark, tables_dir), tenants, policy)
+    return ledger_plan.admission_ledger(tables.read_requests(spark, tables_dir), tenants, policy, store)
 
 
 def ledger(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY) -> DataFrame:

@@ -16,6 +16,7 @@ NULL tenant never becomes a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -131,20 +132,24 @@ def finish_ledger(df: DataFrame) -> DataFrame:
     )
 
 
-def admission_stages(facts: DataFrame, policy: Policy) -> Stages:
-    """Run the gates, buckets and shedding over authenticated facts."""
+def admission_stages(facts: DataFrame, policy: Policy, store: Callable[[DataFrame], DataFrame] | None = None) -> Stages:
+    """Run the gates, buckets and shedding over authenticated facts.
+
+    With ``store``, which writes a table and reads it back, large buckets are
+    spread over several tasks; see ``buckets.token_bucket``.
+    """
     running = F.col("verdict").isNull()
     gated = facts.withColumn("verdict", gate_verdict())
     # Only these columns cross the three shuffles of the buckets and the
     # shedding; the folds are opaque to column pruning, so narrow them here.
     decided = gated.select(*STAGE_COLUMNS)
 
-    tenant = buckets.tenant_bucket(decided, active=running).withColumnsRenamed(
+    tenant = buckets.tenant_bucket(decided, active=running, store=store).withColumnsRenamed(
         {"allowed": "t_allowed", "tokens_after": "t_tokens"}
     )
     tenant = tenant.withColumn("verdict", F.when(running & ~F.col("t_allowed"), "rate_limit").otherwise(F.col("verdict")))
 
-    glob = buckets.global_bucket(tenant, policy.global_rate, policy.global_burst, active=running)
+    glob = buckets.global_bucket(tenant, policy.global_rate, policy.global_burst, active=running, store=store)
     glob = glob.withColumnsRenamed({"allowed": "g_allowed", "tokens_after": "g_tokens"})
     glob = glob.withColumn(
         "verdict", F.when(running & ~F.col("g_allowed"), "global_rate_limit").otherwise(F.col("verdict"))
@@ -159,8 +164,9 @@ def admission_stages(facts: DataFrame, policy: Policy) -> Stages:
     return Stages(gated, tenant, glob, shed, finish_ledger(shed))
 
 
-def admission_ledger(requests: DataFrame, tenants: DataFrame, policy: Policy) -> Stages:
+def admission_ledger(requests: DataFrame, tenants: DataFrame, policy: Policy,
+                     store: Callable[[DataFrame], DataFrame] | None = None) -> Stages:
     """Landed requests and tenant entries -> admission stages and ledger."""
     registry = auth.build_key_registry(tenants)
     facts = authenticated_facts(request_facts(requests, policy.size_limit), registry)
-    return admission_stages(facts, policy)
+    return admission_stages(facts, policy, store)
