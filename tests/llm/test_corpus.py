@@ -101,6 +101,22 @@ def test_repeated_passages_go(docs, none, plain, monkeypatch):
     assert substring_dedup.remove_repeats(none).count() == 0
 
 
+def test_a_common_notice_fills_no_index(spark, monkeypatch):
+    notice = prose(40, 21)
+    rows = [(i, " ".join([*(f"a{i}x{n}" for n in range(40)), notice, *(f"b{i}x{n}" for n in range(40))])) for i in range(60)]
+    search = substring_dedup._search
+
+    def bounded(batches):
+        held = list(batches)
+        assert sum(b.num_rows for b in held) <= 5
+        yield from search(iter(held))
+
+    monkeypatch.setattr(substring_dedup, "COMMON", 5)
+    monkeypatch.setattr(substring_dedup, "_search", bounded)
+    got = substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert rows_of(got, "doc_id", "n_words", "n_removed") == sorted(((i, 120, 40) for i in range(60)), key=str)
+
+
 def test_index_counts_patterns():
     symbols = np.array([1, 2, 1, 2, 3, 1, 2, 0], np.int64)
     index = FMIndex(symbols, 4)

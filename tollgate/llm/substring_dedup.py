@@ -10,8 +10,8 @@ the wavelet tree gives matching statistics, from which follow the windows that
 occur at least twice.
 
 An anchor that very many distinct runs share, as in a common notice within
-ever new surroundings, would fill one shard.  Its runs are sent window by window
-instead, divided by the whole window.
+ever new surroundings, would fill one shard.  The windows of its runs are counted
+by their digests instead, so that no task holds all runs of an anchor.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ from tollgate.session import cut_lineage, run_dir
 
 WINDOW = 35
 ANCHOR = 8
-#: Distinct runs of one anchor from which on they are divided further.
+#: Distinct runs of one anchor from which on their windows are counted one by one.
 COMMON = 5_000
 #: Bytes of passages from which on an index is closed at the next anchor.
 INDEX_BYTES = 2_000_000
@@ -118,25 +118,47 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of the runs that a document stands for, and where in the run they begin."""
-    names = ["shard", "anchor", "span", "at", "twice", "words"]
+    """Words of the runs that a document stands for."""
+    names = ["anchor", "span", "twice", "words"]
+    unpack = zstandard.ZstdDecompressor().decompress
+    for part in tx.slices(batches, "packed", _PACKED_SLICE):
+        rows: list[tuple] = []
+        for packed, runs in zip(part.column("packed").to_pylist(), part.column("runs").to_pylist()):
+            words = unpack(packed).split()
+            for r in runs:
+                rows.append((r["anchor"], r["span"], r["twice"], b" ".join(words[r["start"] : r["start"] + r["windows"] + WINDOW - 1])))
+        if rows:
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Digests of all windows of the runs that a document stands for, and where in the run they begin."""
+    names = ["window", "anchor", "span", "at", "twice"]
     unpack = zstandard.ZstdDecompressor().decompress
     for part in tx.slices(batches, "packed", _PACKED_SLICE):
         rows: list[tuple] = []
         for packed, runs in zip(part.column("packed").to_pylist(), part.column("runs").to_pylist()):
             words = unpack(packed).split()
             for r in runs:
-                if not r["common"]:
-                    rows.append((r["anchor"], r["anchor"], r["span"], 0, r["twice"], b" ".join(words[r["start"] : r["start"] + r["windows"] + WINDOW - 1])))
-                    continue
                 for at in range(r["windows"]):
                     window = b" ".join(words[r["start"] + at : r["start"] + at + WINDOW])
-                    shard = int.from_bytes(hashlib.blake2b(window, digest_size=8).digest(), "little", signed=True)
-                    rows.append((shard, r["anchor"], r["span"], at, r["twice"], window))
+                    rows.append((hashlib.blake2b(window, digest_size=16).digest(), r["anchor"], r["span"], at, r["twice"]))
         if rows:
-            columns = list(zip(*rows))
-            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+            kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+
+def count_windows(windows: DataFrame) -> DataFrame:
+    """What repeated windows cover of each run, as ``_search`` returns it.
+
+    Equal windows are counted where they are before they cross a shuffle, and
+    the join with the repeated ones can be split where one window is in very many runs.
+    """
+    times = F.sum(F.when(F.col("twice"), 2).otherwise(1))
+    again = windows.groupBy("window").agg(times.alias("times")).where("times > 1").select("window")
+    covered = windows.join(cut_lineage(again), "window").groupBy("anchor", "span")
+    return covered.agg(F.min("at").alias("low"), (F.max("at") + WINDOW).cast("int").alias("high"))
 
 
 def repeated(index: FMIndex, text: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,12 +203,11 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         again = np.concatenate([text, *[text[start[i] : end[i] + 1] for i in twice]])
         low, high = repeated(FMIndex(again, WINDOW), text, start, end)
         found = np.flatnonzero(high > low)
-        at = rows.column("at").to_numpy()[found]
         return pa.RecordBatch.from_arrays(
             [
                 *[rows.column(c).take(pa.array(found)).combine_chunks() for c in ("anchor", "span")],
-                pa.array((at + low[found] - start[found]).astype(np.int32)),
-                pa.array((at + high[found] - start[found]).astype(np.int32)),
+                pa.array((low[found] - start[found]).astype(np.int32)),
+                pa.array((high[found] - start[found]).astype(np.int32)),
             ],
             names=["anchor", "span", "low", "high"],
         )
@@ -196,7 +217,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        key = batch.column("shard").to_numpy()
+        key = batch.column("anchor").to_numpy()
         before = np.concatenate([[0], np.cumsum(pc.binary_length(batch.column("words")).to_numpy())])
         borders = np.flatnonzero(np.append(key[0] != last, key[1:] != key[:-1]))
         begin, last = 0, key[-1]
@@ -252,13 +273,20 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     places = texts.select("row", F.explode("runs").alias("r")).select("row", "r.*")
     distinct = places.groupBy("anchor", "span").agg(F.count("*").alias("n"), F.min(F.struct("row", "start", "windows")).alias("first"))
-    common = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > COMMON)
-    distinct = cut_lineage(distinct).join(cut_lineage(common), "anchor", "left")
-    entry = F.struct("anchor", "span", "first.start", "first.windows", (F.col("n") > 1).alias("twice"), F.col("kinds").isNotNull().alias("common"))
-    passages = distinct.groupBy("first.row").agg(F.collect_list(entry).alias("runs")).join(texts.select("row", "packed"), "row").select("packed", "runs")
-    passages = passages.mapInArrow(_passages, "shard bigint, anchor bigint, span bigint, at int, twice boolean, words binary")
-    passages = passages.repartition("shard").sortWithinPartitions("shard")
+    common = cut_lineage(distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).where(F.col("kinds") > COMMON))
+    distinct = cut_lineage(distinct).join(common, "anchor", "left")
+
+    def with_text(runs: DataFrame) -> DataFrame:
+        entry = F.struct("anchor", "span", "first.start", "first.windows", (F.col("n") > 1).alias("twice"))
+        return runs.groupBy("first.row").agg(F.collect_list(entry).alias("runs")).join(texts.select("row", "packed"), "row").select("packed", "runs")
+
+    passages = with_text(distinct.where("kinds is null")).mapInArrow(_passages, "anchor bigint, span bigint, twice boolean, words binary")
+    passages = passages.repartition("anchor").sortWithinPartitions("anchor")
     found = passages.mapInArrow(_search, "anchor bigint, span bigint, low int, high int")
+    if not common.isEmpty():
+        windows = with_text(distinct.where("kinds is not null")).mapInArrow(_windows, "window binary, anchor bigint, span bigint, at int, twice boolean")
+        windows.write.parquet(f"{folder}/windows")
+        found = found.unionByName(count_windows(spark.read.parquet(f"{folder}/windows")))
 
     spans = places.join(found, ["anchor", "span"]).groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high")).alias("high"))).alias("spans"))
     spans.write.parquet(f"{folder}/spans")
