@@ -148,6 +148,12 @@ def test_benchmark_passages_are_found(spark, docs, none, plain, part_chars):
     assert decontaminate.clean(docs, table.limit(0)).columns == docs.columns
 
 
+def test_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, f"{prose(12, 7)} {ITEM}"), (2, prose(40, 8))], "doc_id int, text string")
+    items = spark.createDataFrame([(None, ITEM)], "item_id int, text string")
+    assert [r.doc_id for r in decontaminate.clean(docs, items).collect()] == [2]
+
+
 def test_phrases_may_be_loose():
     lists = [np.array([3, 20]), np.array([5, 21]), np.array([6, 30])]
     assert decontaminate.occurrences(lists).tolist() == []

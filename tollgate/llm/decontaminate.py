@@ -180,4 +180,4 @@ def overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
 
 def clean(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents in which no window of a test item occurs, with all columns; repeated rows come once."""
-    return only(docs, overlaps(docs, items, doc_id, text).where(F.size("items") == 0), doc_id, text)
+    return only(docs, overlaps(docs, items, doc_id, text).where(F.size("spans") == 0), doc_id, text)
