@@ -178,6 +178,13 @@ def test_near_duplicates_are_linked(docs, none, plain):
     assert near_dup.near_duplicates(none).count() == 0
 
 
+def test_repeated_rows_with_a_near_copy_count_once(spark):
+    rows = [(1, BASE), (1, BASE), (2, BASE + " " + prose(8, 9)), (None, BASE), (None, BASE)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(3)
+    got = near_dup.near_duplicates(docs)
+    assert rows_of(got, "doc_id", "class_size", "n_links") == sorted(((d, 5, 4) for d, _ in rows), key=str)
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     texts = [" ".join([*BASE.split()[: 300 - i], *prose(i, i).split()]) for i in range(0, 45, 5)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")

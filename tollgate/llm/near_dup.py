@@ -192,8 +192,14 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct n-grams of each candidate's text."""
+    """The distinct n-grams of each candidate's text, once for all repeated rows that a task reads."""
+    seen: set[int] = set()
     for part in tx.slices(batches, "text"):
+        new = []
+        for node in part.column("node").to_pylist():
+            new.append(node not in seen)
+            seen.add(node)
+        part = part.filter(pa.array(new, pa.bool_()))
         grams, at = shingles(part.column("text"))
         sets = [np.unique(grams[i:j]).tobytes() for i, j in zip(at, at[1:])]
         yield pa.RecordBatch.from_arrays([part.column("node"), part.column("grams_of"), part.column("size"), part.column("copies"), pa.array(sets, pa.binary())], names=["node", "cluster", "size", "copies", "grams"])
@@ -226,6 +232,9 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for group in runs(batches, ["cluster", "i", "j"]):
+        # Repeated rows that several tasks read come once from each, next to each other.
+        node = group.column("node").to_numpy()
+        group = group.filter(pa.array(np.append(True, node[1:] != node[:-1])))
         ids, copies, side = (group.column(c).to_numpy() for c in ("node", "copies", "side"))
         sets = [np.frombuffer(x, np.uint64) for x in group.column("grams").to_pylist()]
         size = np.array([len(s) for s in sets], np.float32)
