@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.llm import decontaminate, exact_dedup, lang_id, near_dup, packing, pii, quality, substring_dedup, toxicity
+from tollgate.llm import bit_signatures, collocations, decontaminate, exact_dedup, lang_id, near_dup, packing, periodic, pii, quality, substring_dedup, toxicity
 from tollgate.session import ship_package
 from tollgate.sources.tables import table_path
 
@@ -82,3 +82,28 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document lie in passages that occur elsewhere, and what stays without them."""
     return substring_dedup.remove_repeats(read(spark, tables_dir, "documents"))
+
+
+def phrases_of_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases that are most typical of every language."""
+    return collocations.collocations(read(spark, tables_dir, "documents"))
+
+
+def alike_by_bits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85% of their word triples."""
+    return bit_signatures.near_duplicates(read(spark, tables_dir, "documents"))
+
+
+def repetition(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words in every document: their number, the strongest one, and digests of all runs and of the text without them."""
+    ship_package(docs.sparkSession)
+    rows = periodic.periodic_runs(docs).withColumn("strongest", periodic.strongest())
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return rows.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.floor(F.col("strongest.length") * 1000 / F.col("strongest.period")).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
