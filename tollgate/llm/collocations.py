@@ -30,8 +30,8 @@ from tollgate.session import run_dir
 NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 #: Suffixes that a task merges before it sends them on, and about as many as a bucket holds.
-BUFFER = 1 << 21
-BUCKET = 1 << 20
+BUFFER = 1 << 20
+BUCKET = 1 << 18
 #: First parts of the ranking of one language, each ranked by a task of its own.
 RANKING_PARTS = 32
 
@@ -150,12 +150,12 @@ def _count(longest: int, least: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, parts, size, limit = None, [], 0, 4 * BUCKET
         for batch in batches:
-            for *now, packed, number in zip(*(c.to_pylist() for c in batch.columns)):
+            for now, packed, number in zip(zip(*(c.to_pylist() for c in batch.columns[:2])), batch.column("suffixes"), batch.column("counts")):
                 if now != key:
                     if parts:
                         yield from phrases(key[0], *one(parts))
                     key, parts, size, limit = now, [], 0, 4 * BUCKET
-                parts.append((np.frombuffer(packed, np.uint64).reshape(longest, -1), np.frombuffer(number, np.int64)))
+                parts.append((np.frombuffer(packed.as_buffer(), np.uint64).reshape(longest, -1), np.frombuffer(number.as_buffer(), np.int64)))
                 size += len(parts[-1][1])
                 if size > limit:  # a very common pair: what stays in memory are its different continuations
                     words, counts = one(parts)
