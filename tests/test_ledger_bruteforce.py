@@ -61,7 +61,7 @@ def test_ledger_with_global_limit_off(spark):
     assert got == want
 
 
-@pytest.mark.parametrize("scale,large", [("odd", buckets.LARGE_BUCKET), ("sf0.01", 0)])
+@pytest.mark.parametrize("scale,large", [("odd", buckets.LARGE_BUCKET), ("sf0.01", 40)])
 def test_written_ledger_and_quarantine(spark, monkeypatch, scale, large, tmp_path):
     monkeypatch.setattr(buckets, "LARGE_BUCKET", large)
     d = data_dir(scale)

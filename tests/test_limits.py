@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import uuid
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from tollgate.operators import buckets
 from tollgate.operators.buckets import BucketState
 from tollgate.operators.limits import _MinRate
 from tollgate.plans import admission
+from tollgate.session import cut_lineage
 
 
 def all_pass(rows, rate, burst):
@@ -152,14 +154,41 @@ def test_divided_buckets_decide_as_whole_ones(spark, monkeypatch, tmp_path, rate
     monkeypatch.setattr(buckets, "LARGE_BUCKET", 100)
 
     def store(x):
-        x.write.parquet(str(tmp_path / "rows"))
-        return spark.read.parquet(str(tmp_path / "rows"))
+        path = str(tmp_path / uuid.uuid4().hex)
+        x.write.parquet(path)
+        return spark.read.parquet(path)
 
     whole = buckets.token_bucket(df, ["shard"], "rate", "burst", F.col("on"))
     parts = buckets.token_bucket(df, ["shard"], "rate", "burst", F.col("on"), store=store)
     assert parts.columns == whole.columns
     assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
-    segments = buckets.in_segments(df, ["shard"], "rate", "burst", F.col("on"), block_us=60_000_000)
-    n = segments.where("on and shard = 0").select("_segment").distinct().count()
-    # The traffic is about 19 events a second: a bucket that is overloaded all the time is hardly ever full.
-    assert (n > 5) == (rate > 19)
+    # Each bucket has several parts, the one that is overloaded all the time (19 events a second arrive) too.
+    blocks = buckets.in_blocks(df, ["shard"], F.col("on")).where("on").groupBy("shard", "_block").count().collect()
+    assert len(blocks) > 60 and {r.shard for r in blocks} == {0, 1}
+    assert max(r["count"] for r in blocks) < 200
+
+
+def test_buckets_go_on_from_a_given_state(spark):
+    r = random.Random(5)
+    rows = [(i, dt.datetime(2024, 5, 1) + dt.timedelta(seconds=i * r.random()), i % 3, 0.7, 9, r.randint(1, 6)) for i in range(600)]
+    df = spark.createDataFrame(rows, "request_id long, recv_ts timestamp, shard int, rate double, burst int, n_events long")
+    whole = buckets.token_bucket(df, ["shard"], "rate", "burst", state_col="state")
+    cut = sorted(r[1] for r in rows)[250]
+    last = F.struct("recv_ts", "request_id")
+    start = whole.where(F.col("recv_ts") < cut).groupBy("shard").agg(F.max_by("state", last).alias("_tokens"), F.unix_micros(F.max("recv_ts")).alias("_clock"))
+    rest = buckets.token_bucket(df.where(F.col("recv_ts") >= cut), ["shard"], "rate", "burst", start=start, state_col="state")
+    assert sorted(map(tuple, rest.collect())) == sorted(map(tuple, whole.where(F.col("recv_ts") >= cut).collect()))
+
+
+def test_overloaded_buckets_settle_in_few_rounds(spark, monkeypatch):
+    """Requests of 6 and 9 events against 2 a second: never full again, and most requests are refused."""
+    r = random.Random(2)
+    rows = [(i, dt.datetime(2024, 5, 1) + dt.timedelta(milliseconds=700 * i + r.randint(0, 99)), 0, 2.003, 50, r.choice([6, 9])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "request_id long, recv_ts timestamp, shard int, rate double, burst int, n_events long")
+    monkeypatch.setattr(buckets, "LARGE_BUCKET", 300)
+    rounds = []
+    monkeypatch.setattr(buckets, "cut_lineage", lambda x: rounds.append(1) or cut_lineage(x))
+    whole = buckets.token_bucket(df, ["shard"], "rate", "burst")
+    parts = buckets.token_bucket(df, ["shard"], "rate", "burst", store=cut_lineage)
+    assert sorted(map(tuple, parts.collect())) == sorted(map(tuple, whole.collect()))
+    assert len(rounds) <= 5  # of 20 blocks

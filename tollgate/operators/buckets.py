@@ -19,6 +19,8 @@ refill and does not move the clock back.
 from __future__ import annotations
 
 from collections.abc import Callable
+from decimal import Decimal
+from math import gcd
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tollgate.session import cut_lineage
+
 SCALE = 10**9  # token units per event
 RATE_SCALE = 1000  # rates carry at most three decimals
 # events_per_sec * RATE_SCALE * microseconds == tokens in SCALE units
@@ -39,47 +43,58 @@ def rate_milli(rate: str) -> Column:
 
 #: Requests of one bucket from which on its history is divided; a task folds about this many in seconds.
 LARGE_BUCKET = 2_000_000
-#: Span of the blocks in which a large bucket's running sums are computed.
-SEGMENT_BLOCK_US = 600_000_000
 
+_STATE = "decimal(38,0)"
 
-def in_segments(df: DataFrame, keys: list[str], rate: str, burst: str, active: Column, n_col: str = "n_events",
-                block_us: int = SEGMENT_BLOCK_US) -> DataFrame:
-    """Adds ``_segment``, which divides each bucket's history where the bucket is certainly full.
 
-    Suppose that every request that fits into the burst were admitted.  The
-    tokens missing then are never fewer than those truly missing, so where none
-    are missing the bucket is full and its past no longer matters.  With x as
-    the cost of all earlier requests minus the refill up to a request, that is
-    where x is no higher than at any request before.  Running sums and lows are
-    taken within time blocks and then over the small table of blocks.  A bucket
-    that is overloaded all the time has no such moment and stays whole.
+def in_blocks(df: DataFrame, keys: list[str], active: Column) -> DataFrame:
+    """Adds ``_block``: the history of each bucket of over ``LARGE_BUCKET`` requests in spans of equal time.
 
-    ``df`` is read several times, so it should be a written table.
+    Other buckets have no block.  Requests of one time share a block.
+    """
+    us = F.unix_micros("recv_ts")
+    size = df.where(active).groupBy(*keys).agg(F.count("*").alias("_size"), F.min(us).alias("_from"), F.max(us).alias("_to"))
+    size = size.where(F.col("_size") > LARGE_BUCKET).withColumn("_parts", F.ceil(2 * F.col("_size") / LARGE_BUCKET))
+    block = F.floor((us - F.col("_from")) * F.col("_parts") / (F.col("_to") - F.col("_from") + 1))
+    return df.join(size, keys, "left").withColumn("_block", F.when(active, block)).select(*df.columns, "_block")
+
+
+def block_starts(df: DataFrame, keys: list[str], rate: str, burst: str, active: Column, n_col: str = "n_events") -> DataFrame:
+    """The state in which each block of ``in_blocks`` begins: keys, _block, _tokens, _clock; NULL for a new bucket.
+
+    All blocks are folded at once from guessed tokens.  Where a block then turns
+    out to begin with other tokens than guessed, it is folded again, until every
+    block begins as the one before it ends.  That takes few rounds: of two runs of
+    one block, the richer admits requests that the poorer refuses, until both hold
+    the same tokens.  They can only meet if they differ by a multiple of the greatest
+    common divisor of all costs.  What is left beyond such multiples depends on time
+    alone while a bucket is not full, so that is the guess.
     """
-    block = F.floor(F.unix_micros("recv_ts") / F.lit(block_us)).cast("long")
-    order = F.struct("recv_ts", "request_id")
     by_block = [*keys, "_block"]
-    rows = df.where(active).withColumn("_block", block)
-    exact = "decimal(38,0)"
-    cost = F.when(F.col(n_col) <= F.col(burst), F.col(n_col)).otherwise(0).cast("long")
-    earlier = Window.partitionBy(*by_block).orderBy("recv_ts", "request_id").rowsBetween(Window.unboundedPreceding, -1)
-    spent = F.coalesce(F.sum(cost).over(earlier), F.lit(0)).cast(exact) * F.lit(SCALE)
-    refill = rate_milli(rate).cast("decimal(18,0)") * F.unix_micros("recv_ts").cast("decimal(19,0)")
-    placed = rows.select(*by_block, order.alias("_at"), cost.alias("_cost"), (spent - refill).cast(exact).alias("_x"))
-
-    past = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = placed.groupBy(*by_block).agg((F.sum("_cost").cast(exact) * F.lit(SCALE)).cast(exact).alias("_total"), F.min("_x").alias("_low"))
-    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_total").over(past), F.lit(0)).cast(exact))
-    blocks = blocks.withColumn("_limit", F.min(F.col("_before") + F.col("_low")).over(past) - F.col("_before"))
-    full = F.col("_limit").isNull() | (F.col("_x") <= F.col("_limit"))
-    starts = placed.join(blocks.select(*by_block, "_limit"), by_block).groupBy(*by_block).agg(F.min(F.when(full, F.col("_at"))).alias("_start"))
-    begun = F.when(F.col("_start").isNotNull(), F.col("_block"))
-    starts = starts.withColumn("_open", F.last(begun, ignorenulls=True).over(past))
-
-    segment = F.when(order >= F.col("_start"), F.col("_block")).otherwise(F.col("_open"))
-    divided = rows.join(starts, by_block).select(*df.columns, segment.alias("_segment"))
-    return divided.unionByName(df.where(~active).withColumn("_segment", F.lit(None).cast("long")))
+    rows = df.where(active & F.col("_block").isNotNull())
+    at = F.unix_micros("recv_ts")
+    blocks = rows.groupBy(*by_block).agg(
+        F.min(at).alias("_from"), F.max(at).alias("_to"), F.first(rate_milli(rate)).alias("_rate_m"), F.first(F.col(burst).cast("long")).alias("_burst")
+    )
+    past = Window.partitionBy(*keys).orderBy("_block")
+    clock = F.lag("_to").over(past)
+    refill = F.col("_rate_m").cast("decimal(18,0)") * (clock - F.min("_from").over(past)).cast("decimal(19,0)")
+    ever = refill.cast(_STATE) + F.col("_burst").cast("decimal(19,0)") * F.lit(SCALE)
+    divisor = F.udf(lambda costs: gcd(*costs) or 1, "long")
+    costs = rows.where(F.col(n_col) <= F.col(burst)).groupBy(*keys).agg(F.collect_set(F.col(n_col).cast("long")).alias("_costs"))
+    blocks = blocks.join(costs.select(*keys, divisor("_costs").alias("_divisor")), keys, "left")
+    step = F.coalesce("_divisor", F.lit(1)).cast("decimal(18,0)") * F.lit(SCALE)
+    guess = F.pmod(ever.cast(_STATE), step.cast(_STATE)).cast(_STATE)
+    folded = cut_lineage(blocks.select(*by_block, guess.alias("_tokens"), clock.alias("_clock"), F.lit(None).cast(_STATE).alias("_end"), F.lit(True).alias("_again")))
+    while not folded.where("_again").isEmpty():
+        todo = folded.where("_again").select(*by_block, "_tokens", "_clock")
+        fold = _folded(rows.join(todo, by_block), by_block, rate, burst, n_col, state=True)
+        ends = fold.groupBy(*by_block).agg(F.max_by("_state", F.struct("recv_ts", "request_id")).alias("_new_end"))
+        known = folded.join(ends, by_block, "left").withColumn("_end", F.coalesce("_new_end", "_end"))
+        start = F.lag("_end").over(past)
+        known = known.withColumns({"_start": start, "_again": start.isNotNull() & (start != F.col("_tokens"))})
+        folded = cut_lineage(known.select(*by_block, F.coalesce("_start", "_tokens").alias("_tokens"), "_clock", "_end", "_again"))
+    return folded.select(*by_block, "_tokens", "_clock")
 
 
 class BucketState:
@@ -122,6 +137,8 @@ def token_bucket(
     tokens_col: str = "tokens_after",
     partitions: int | None = None,
     store: Callable[[DataFrame], DataFrame] | None = None,
+    start: DataFrame | None = None,
+    state_col: str | None = None,
 ) -> DataFrame:
     """Adds ``allowed`` and ``tokens_after`` by folding each bucket in arrival order.
 
@@ -136,18 +153,35 @@ def token_bucket(
     large a bucket is.
 
     One task folds a whole bucket, unless ``store`` is given: it writes a table
-    and reads it back, and buckets are then divided where ``in_segments`` allows
-    it if any has more than ``LARGE_BUCKET`` requests.
+    and reads it back, and buckets of more than ``LARGE_BUCKET`` requests are then
+    folded in blocks by several tasks; see ``block_starts``.
+
+    ``start`` holds the state in which buckets begin (keys, ``_tokens`` in 1e-9 of
+    an event, ``_clock`` in microseconds); others begin full.  With ``state_col`` the
+    exact tokens after each request are added under that name.
     """
     act = F.coalesce(active, F.lit(True)) if active is not None else F.lit(True)
-    keep = list(df.columns)
-    if store is not None:
+    columns = df.columns
+    if start is not None:
+        df = df.join(start, keys, "left")
+    elif store is not None:
         df = store(df)
-        largest = df.where(act).groupBy(*keys).count().agg(F.max("count")).first()[0]
-        if largest is not None and largest > LARGE_BUCKET:
-            df = in_segments(df, keys, rate, burst, act, n_col)
-            keys = [*keys, "_segment"]
-    prepared = df.withColumn("_active", act)
+        divided = in_blocks(df, keys, act)
+        if not divided.where(F.col("_block").isNotNull()).isEmpty():
+            df = store(divided)
+            keys = [*keys, "_block"]
+            df = df.join(block_starts(df, keys[:-1], rate, burst, act, n_col), keys, "left")
+    out = _folded(df.withColumn("_active", act), keys, rate, burst, n_col, partitions, state_col is not None)
+    names = {"_allowed": allowed_col, "_tokens_after": tokens_col} | ({"_state": state_col} if state_col else {})
+    return out.select(*columns, *(F.col(c).alias(name) for c, name in names.items()))
+
+
+def _folded(df: DataFrame, keys: list[str], rate: str, burst: str, n_col: str, partitions: int | None = None, state: bool = False) -> DataFrame:
+    """Adds _allowed, _tokens_after and, if asked for, _state; drops the columns of the start state."""
+    keep = [c for c in df.columns if c not in ("_active", "_tokens", "_clock")]
+    begun = "_tokens" in df.columns
+    active = F.col("_active") if "_active" in df.columns else F.lit(True)
+    prepared = df.withColumn("_active", active)
     prepared = prepared.withColumns(
         {
             "_ts_us": F.unix_micros(F.col("recv_ts")),
@@ -165,10 +199,8 @@ def token_bucket(
     clustered = shuffled.sortWithinPartitions(
         "_active", *key_cols, "_ts_us", "request_id"
     )
-    out_schema = T.StructType(
-        [df.schema[c] for c in keep]
-        + [T.StructField(allowed_col, T.BooleanType(), True), T.StructField(tokens_col, T.DoubleType(), True)]
-    )
+    added = [("_allowed", T.BooleanType()), ("_tokens_after", T.DoubleType()), *([("_state", T.DecimalType(38, 0))] if state else [])]
+    out_schema = T.StructType([df.schema[c] for c in keep] + [T.StructField(name, kind, True) for name, kind in added])
     arrow_out = to_arrow_schema(out_schema)
 
     def fold_batches(batches):
@@ -189,12 +221,16 @@ def token_bucket(
                     continue
                 if key != cur_key:
                     cur_key, st = key, BucketState()
+                    if begun and b.column("_tokens")[i].is_valid:
+                        st = BucketState(int(b.column("_tokens")[i].as_py()), b.column("_clock")[i].as_py())
                 allowed.append(st.charge(ts[i], ns[i], rates[i], bursts[i]))
-                after.append(st.tokens / SCALE)
+                after.append(st.tokens)
             arrays = [b.column(c) for c in keep] + [
                 pa.array(allowed, type=pa.bool_()),
-                pa.array(after, type=pa.float64()),
+                pa.array([None if t is None else t / SCALE for t in after], type=pa.float64()),
             ]
+            if state:
+                arrays.append(pa.array([None if t is None else Decimal(t) for t in after], type=pa.decimal128(38, 0)))
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_out)
 
     return clustered.mapInArrow(fold_batches, out_schema)

@@ -126,7 +126,7 @@ def replica_quota_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = common.reaching_tenant_bucket(common.stages(spark, tables_dir)).select(
         "request_id", "recv_ts", "shard", "tenant_id", "tenant", "events_per_sec", "burst", "n_events", "t_allowed"
     )
-    shared = buckets.token_bucket(rows, ["tenant_id"], "events_per_sec", "burst")
+    shared = buckets.token_bucket(rows, ["tenant_id"], "events_per_sec", "burst", store=common.bucket_store(spark, tables_dir))
 
     def events(admitted: Column) -> Column:
         return F.coalesce(F.sum(F.when(admitted, F.col("n_events"))), F.lit(0)).cast("long")

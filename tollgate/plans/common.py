@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import auth, validation
+from tollgate.operators import auth, buckets, validation
 from tollgate.plans import ledger as ledger_plan
 from tollgate.policy import LANDING_POLICY, Policy
 from tollgate.session import run_dir, ship_package
@@ -49,12 +49,20 @@ def stages(
 ) -> ledger_plan.Stages:
     """Admission over the landed requests with the given (or landed) tenants."""
     prepare(spark)
+    store = store or bucket_store(spark, tables_dir)
     tenants = tenants if tenants is not None else tables.read_tenants(spark, tables_dir)
     if validate:
         require_valid(validation.validate_tenants(tenants), "tenant config")
     return ledger_plan.admission_ledger(tables.read_requests(spark, tables_dir), tenants, policy, store)
 
 
+def bucket_store(spark: SparkSession, tables_dir: str) -> Callable[[DataFrame], DataFrame] | None:
+    """Where to write requests before their buckets are divided; None if too few landed for any large bucket."""
+    if tables.read_requests(spark, tables_dir).count() <= buckets.LARGE_BUCKET:
+        return None
+    return lambda df: written(df, "buckets")
+
+
 def ledger(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY) -> DataFrame:
     return stages(spark, tables_dir, policy).ledger
 
