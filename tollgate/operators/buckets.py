@@ -236,25 +236,17 @@ def _folded(df: DataFrame, keys: list[str], rate: str, burst: str, n_col: str, p
     return clustered.mapInArrow(fold_batches, out_schema)
 
 
-def tenant_bucket(df: DataFrame, active: Column | None = None, partitions: int | None = None,
-                  store: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Per (shard, tenant_id) bucket with the entry's events_per_sec and burst."""
-    return token_bucket(df, ["shard", "tenant_id"], "events_per_sec", "burst", active, partitions=partitions, store=store)
+def tenant_bucket(df: DataFrame, active: Column | None = None, **options) -> DataFrame:
+    """Per (shard, tenant_id) bucket with the entry's events_per_sec and burst; ``options`` as for ``token_bucket``."""
+    return token_bucket(df, ["shard", "tenant_id"], "events_per_sec", "burst", active, **options)
 
 
-def global_bucket(
-    df: DataFrame, rate: float, burst: int, active: Column | None = None, partitions: int | None = None,
-    store: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
+def global_bucket(df: DataFrame, rate: float, burst: int, active: Column | None = None, state_col: str | None = None, **options) -> DataFrame:
     """One shared bucket per shard.  ``rate`` <= 0 turns it off (all pass)."""
     if rate <= 0:
         act = F.coalesce(active, F.lit(True)) if active is not None else F.lit(True)
-        return df.withColumns(
-            {
-                "allowed": F.when(act, F.lit(True)),
-                "tokens_after": F.lit(None).cast("double"),
-            }
-        )
+        none = {"tokens_after": F.lit(None).cast("double")} | ({state_col: F.lit(None).cast(_STATE)} if state_col else {})
+        return df.withColumns({"allowed": F.when(act, F.lit(True)), **none})
     with_q = df.withColumns({"_g_rate": F.lit(float(rate)), "_g_burst": F.lit(int(burst)).cast("long")})
-    out = token_bucket(with_q, ["shard"], "_g_rate", "_g_burst", active, partitions=partitions, store=store)
+    out = token_bucket(with_q, ["shard"], "_g_rate", "_g_burst", active, state_col=state_col, **options)
     return out.drop("_g_rate", "_g_burst")

@@ -132,24 +132,46 @@ def finish_ledger(df: DataFrame) -> DataFrame:
     )
 
 
-def admission_stages(facts: DataFrame, policy: Policy, store: Callable[[DataFrame], DataFrame] | None = None) -> Stages:
+def limiter_state(decided: DataFrame, *per: str) -> tuple[DataFrame, DataFrame]:
+    """Exact tokens and clock that rows with ``t_state`` and ``g_state`` leave in each tenant and global bucket."""
+    order = F.struct("recv_ts", "request_id")
+
+    def last(state: str, *keys: str) -> DataFrame:
+        return decided.where(F.col(state).isNotNull()).groupBy(*keys, *per).agg(
+            F.max_by(state, order).alias("_tokens"), F.unix_micros(F.max("recv_ts")).alias("_clock")
+        )
+
+    return last("t_state", "shard", "tenant_id"), last("g_state", "shard")
+
+
+def admission_stages(facts: DataFrame, policy: Policy, store: Callable[[DataFrame], DataFrame] | None = None,
+                     start: tuple[DataFrame, DataFrame] | None = None) -> Stages:
     """Run the gates, buckets and shedding over authenticated facts.
 
     With ``store``, which writes a table and reads it back, large buckets are
-    spread over several tasks; see ``buckets.token_bucket``.
+    spread over several tasks; see ``buckets.token_bucket``.  The tenant and global
+    buckets go on from the state in ``start``, as ``limiter_state`` returns it.
     """
-    running = F.col("verdict").isNull()
     gated = facts.withColumn("verdict", gate_verdict())
+    return limited(gated, policy, store, start)
+
+
+def limited(gated: DataFrame, policy: Policy, store: Callable[[DataFrame], DataFrame] | None = None,
+            start: tuple[DataFrame, DataFrame] | None = None) -> Stages:
+    """Buckets and shedding over requests with the verdict of the gates; see ``admission_stages``."""
+    running = F.col("verdict").isNull()
+    tenant_start, global_start = start or (None, None)
     # Only these columns cross the three shuffles of the buckets and the
     # shedding; the folds are opaque to column pruning, so narrow them here.
     decided = gated.select(*STAGE_COLUMNS)
 
-    tenant = buckets.tenant_bucket(decided, active=running, store=store).withColumnsRenamed(
+    tenant = buckets.tenant_bucket(decided, active=running, store=store, start=tenant_start, state_col="t_state").withColumnsRenamed(
         {"allowed": "t_allowed", "tokens_after": "t_tokens"}
     )
     tenant = tenant.withColumn("verdict", F.when(running & ~F.col("t_allowed"), "rate_limit").otherwise(F.col("verdict")))
 
-    glob = buckets.global_bucket(tenant, policy.global_rate, policy.global_burst, active=running, store=store)
+    glob = buckets.global_bucket(tenant, policy.global_rate, policy.global_burst, active=running, store=store,
+                                 start=global_start, state_col="g_state")
     glob = glob.withColumnsRenamed({"allowed": "g_allowed", "tokens_after": "g_tokens"})
     glob = glob.withColumn(
         "verdict", F.when(running & ~F.col("g_allowed"), "global_rate_limit").otherwise(F.col("verdict"))

@@ -41,15 +41,20 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "topic_records"), schemas.TOPIC_RECORDS)
 
 
-def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
+#: Bytes of files that a stream takes into one micro-batch, so that a backlog of any size is worked off in parts.
+BATCH_BYTES = 1 << 30
+
+
+def stream_table(spark: SparkSession, path: str, schema, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """A Parquet folder or file read as a stream, in file order.
 
+    A micro-batch takes ``max_files`` files, or else files of about ``max_bytes``.
+
     A stream takes a single file only through a glob, so the name goes in braces,
     which match it whether it is a file or a folder of part files.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(schema).option(*limit)
     folder, name = path.rstrip("/").rsplit("/", 1)
     return reader.parquet(f"{folder}/{{{name}}}")
 

@@ -26,10 +26,11 @@ import hashlib
 import re
 import time
 from collections.abc import Callable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -37,17 +38,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tollgate import schemas
 from tollgate.operators import auth, gates, payloads, records
 from tollgate.operators.buckets import rate_milli
-from tollgate.plans.ledger import finish_ledger, gate_verdict
+from tollgate.plans.ledger import finish_ledger, gate_verdict, limiter_state
 from tollgate.policy import Policy
-from tollgate.sources.tables import payload_bytes, stream_table
+from tollgate.sources.tables import BATCH_BYTES, payload_bytes, stream_table
 from tollgate.operators import buckets as _bucket_state
 from tollgate.streaming import processors as _processors
 from tollgate.streaming.processors import (
     HELD_SCHEMA,
     PASS_PREFIX,
+    ID_STRIPES,
+    PACKED_WINDOWS,
+    STRIPE_IDS,
     BucketProcessor,
     DropOldestProcessor,
     RejectNewProcessor,
+    SeenProcessor,
 )
 
 # Stateful processors are also set up in a Python process on the driver
@@ -75,12 +80,12 @@ def source_key(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
-def read_request_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def read_request_stream(spark: SparkSession, path: str, max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
     """Landed requests as a stream, with the file and row where each one lies.
 
     ``path`` is a folder of Parquet files or one file.
     """
-    return stream_table(spark, path, schemas.REQUESTS, max_files).select("*", *_place())
+    return stream_table(spark, path, schemas.REQUESTS, max_files, max_bytes).select("*", *_place())
 
 
 def _place() -> list[Column]:
@@ -108,11 +113,70 @@ def _pass_key(active: Column, key: Column) -> Column:
     return F.when(active, key).otherwise(spread)
 
 
-def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bounded: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class Start:
+    """What earlier admission leaves to a stream, each with its ``group_key``.
+
+    ``tenant`` and ``global_`` hold tokens (1e-9 of an event) and clock of every
+    bucket, ``kept`` the requests kept per window, ``seen`` ranges of request ids.
+    """
+
+    tenant: DataFrame
+    global_: DataFrame
+    kept: DataFrame
+    seen: DataFrame
+
+    def write(self, folder: str) -> None:
+        for name in ("tenant", "global_", "kept", "seen"):
+            getattr(self, name).write.mode("ignore").parquet(f"{folder}/{name}")
+
+    @staticmethod
+    def read(spark: SparkSession, folder: str) -> Start:
+        return Start(*(spark.read.parquet(f"{folder}/{name}") for name in ("tenant", "global_", "kept", "seen")))
+
+
+def _bucket_key() -> Column:
+    return F.concat_ws(":", F.col("shard").cast("string"), F.col("tenant_id").cast("string"))
+
+
+def _windows_key(window_us: int) -> Column:
+    pack = F.floor(F.col("window_us") / F.lit(window_us * PACKED_WINDOWS)).cast("string")
+    return F.concat_ws(":", F.col("shard").cast("string"), pack)
+
+
+def _ids_key() -> Column:
+    stripe = F.pmod("request_id", F.lit(ID_STRIPES))
+    return F.concat_ws(":", stripe.cast("string"), F.floor((F.col("request_id") - stripe) / F.lit(ID_STRIPES * STRIPE_IDS)).cast("string"))
+
+
+def start_after(decided: DataFrame, policy: Policy) -> Start:
+    """The state that a batch run leaves: ``decided`` are its decisions, with the exact tokens after each request."""
+    tenant, global_ = limiter_state(decided)
+
+    def buckets(state: DataFrame, key: Column) -> DataFrame:
+        return state.select(key.alias("group_key"), F.col("_tokens").alias("tokens"), F.col("_clock").alias("clock"))
+
+    window = F.unix_micros("recv_ts")
+    kept = decided.where("kept").withColumn("window_us", window - F.pmod(window, F.lit(policy.window_us)))
+    kept = kept.groupBy(_windows_key(policy.window_us).alias("group_key"), "window_us").agg(F.count("*").alias("n"))
+    place = F.pmod(F.floor(F.col("window_us") / F.lit(policy.window_us)), F.lit(PACKED_WINDOWS)).cast("int")
+    pairs = F.array_sort(F.collect_list(F.struct(place.alias("window"), "n"))).alias("kept")
+    kept = kept.groupBy("group_key").agg(pairs).select("group_key", F.col("kept.window").alias("windows"), F.col("kept.n").alias("counts"))
+
+    # Numbers without a gap keep their distance from their row number.
+    ids = decided.select(_ids_key().alias("group_key"), F.floor(F.col("request_id") / F.lit(ID_STRIPES)).alias("number"))
+    row = F.row_number().over(Window.partitionBy("group_key").orderBy("number"))
+    ranges = ids.withColumn("range", F.col("number") - row).groupBy("group_key", "range").agg(F.min("number").alias("first"), (F.max("number") + 1).alias("end"))
+    seen = ranges.groupBy("group_key").agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("seen"))
+    seen = seen.select("group_key", F.col("seen.first").alias("firsts"), F.col("seen.end").alias("ends"))
+    return Start(buckets(tenant, _bucket_key()), buckets(global_, F.col("shard").cast("string")), kept, seen)
+
+
+def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bounded: bool = False, seen: DataFrame | None = None) -> DataFrame:
     """Gate facts for each new request of the stream, replays dropped.
 
-    Without a watermark a replay may land any time later, so every request id
-    stays in the dedup state.  With one (``bounded``), replays are exact
+    Without a watermark a replay may land any time later, so ranges of all ids
+    seen stay in the state.  With one (``bounded``), replays are exact
     copies with the original recv_ts: a copy within the watermark meets the
     kept id in state, a later one falls behind the watermark, and ids leave
     the state once the watermark passes them.
@@ -129,7 +193,7 @@ def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bound
     if bounded:
         fresh = counted.dropDuplicatesWithinWatermark(["request_id"])
     else:
-        fresh = counted.dropDuplicates(["request_id"])
+        fresh = _stateful(counted, _ids_key(), SeenProcessor(), start=seen)
     reg = auth.bounded_broadcast(registry).withColumnRenamed("key_digest", "api_key_digest")
     joined = fresh.join(reg, "api_key_digest", "left")
     return joined.withColumns(
@@ -142,15 +206,15 @@ def stream_facts(requests: DataFrame, registry: DataFrame, policy: Policy, bound
 
 
 def _stateful(df: DataFrame, key: Column, processor, time_mode: str = "None",
-              schema: T.StructType | None = None) -> DataFrame:
+              schema: T.StructType | None = None, start: DataFrame | None = None) -> DataFrame:
     keyed = df.withColumn("group_key", key)
     out_schema = schema or keyed.schema
     return keyed.groupBy("group_key").transformWithStateInPandas(
-        processor, out_schema, "Append", time_mode
+        processor, out_schema, "Append", time_mode, start and start.groupBy("group_key")
     ).drop("group_key")
 
 
-def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = False) -> DataFrame:
+def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = False, start: Start | None = None) -> DataFrame:
     """Tenant bucket, global bucket and shedding over stream facts.
 
     With ``drop_oldest`` shedding the decision is taken when the watermark
@@ -158,8 +222,8 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
     watermark on recv_ts); the output then has only the columns of a held row.
     """
     running = F.col("verdict").isNull()
-    bucket_key = F.concat_ws(":", F.col("shard").cast("string"), F.col("tenant_id").cast("string"))
-    tenant = _stateful(facts, _pass_key(running, bucket_key), BucketProcessor("rate_m", "burst", "rate_limit"))
+    tenant = _stateful(facts, _pass_key(running, _bucket_key()), BucketProcessor("rate_m", "burst", "rate_limit"),
+                       start=start and start.tenant)
     if policy.global_enabled:
         glob_in = tenant.withColumns(
             {"rate_m": F.lit(round(policy.global_rate * 1000)).cast("long"),
@@ -167,14 +231,14 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
         )
         glob = _stateful(
             glob_in, _pass_key(running, F.col("shard").cast("string")),
-            BucketProcessor("rate_m", "g_burst", "global_rate_limit"),
+            BucketProcessor("rate_m", "g_burst", "global_rate_limit"), start=start and start.global_,
         ).drop("g_burst")
     else:
         glob = tenant
     us = F.col("ts_us")
     with_window = glob.withColumn("window_us", us - F.pmod(us, F.lit(policy.window_us)))
-    window_key = F.concat_ws(":", F.col("shard").cast("string"), F.col("window_us").cast("string"))
     if policy.overload == "drop_oldest":
+        window_key = F.concat_ws(":", F.col("shard").cast("string"), F.col("window_us").cast("string"))
         if not event_time:
             raise ValueError("drop_oldest shedding on a stream needs event time (a watermark)")
         held = T._parse_datatype_string(HELD_SCHEMA)
@@ -185,16 +249,20 @@ def stream_ledger_rows(facts: DataFrame, policy: Policy, event_time: bool = Fals
             DropOldestProcessor(policy.capacity, policy.window_us), "EventTime", out_schema,
         )
         return shed.withColumn("recv_ts", F.timestamp_micros("ts_us"))
-    return _stateful(with_window, _pass_key(running, window_key), RejectNewProcessor(policy.capacity))
+    return _stateful(with_window, _pass_key(running, _windows_key(policy.window_us)),
+                     RejectNewProcessor(policy.capacity, policy.window_us), start=start and start.kept)
 
 
 def stream_admission(requests: DataFrame, tenants: DataFrame, policy: Policy,
-                     watermark: str | None = None) -> DataFrame:
-    """Ledger rows (plus landing place, decode_error, window) of a stream from ``read_request_stream``."""
+                     watermark: str | None = None, start: Start | None = None) -> DataFrame:
+    """Ledger rows (plus landing place, decode_error, window) of a stream from ``read_request_stream``.
+
+    With ``start`` the first micro-batch goes on from the state of earlier admission.
+    """
     if watermark is not None:
         requests = requests.withWatermark("recv_ts", watermark)
-    facts = stream_facts(requests, auth.build_key_registry(tenants), policy, bounded=watermark is not None)
-    return stream_ledger_rows(facts, policy, event_time=watermark is not None)
+    facts = stream_facts(requests, auth.build_key_registry(tenants), policy, watermark is not None, start and start.seen)
+    return stream_ledger_rows(facts, policy, watermark is not None, start)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
@@ -328,17 +396,22 @@ def held_rows(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, source: str, tenants: DataFrame, policy: Policy, out_dir: str,
                max_files: int | None = None, timeout_s: int | None = None,
-               target: Callable[[DataFrame, int], None] | None = None) -> None:
+               target: Callable[[DataFrame, int], None] | None = None, max_bytes: int = BATCH_BYTES,
+               start: Start | None = None, after_id: int | None = None) -> None:
     """Process everything available in ``source`` (resuming from the checkpoint) and stop.
 
     Without ``timeout_s`` this waits as long as it takes.  When a given timeout
     passes, the query is stopped and TimeoutError raised; the next call resumes.
     ``target(batch, batch_id)`` takes the decided rows of each micro-batch
     instead of the Parquet output, and gets payloads by ``with_payloads``; it may
-    see a batch again after a failure.
+    see a batch again after a failure.  ``start`` is the state that earlier
+    admission left; requests up to ``after_id`` are skipped.
     """
     use_rocksdb_state(spark)
-    stream = stream_admission(read_request_stream(spark, source, max_files), tenants, policy)
+    requests = read_request_stream(spark, source, max_files, max_bytes)
+    if after_id is not None:
+        requests = requests.where(F.col("request_id") > F.lit(after_id))
+    stream = stream_admission(requests, tenants, policy, start=start)
     query = (
         stream.writeStream.foreachBatch(target or ingest_writer(out_dir, policy.topic))
         .option("checkpointLocation", f"{out_dir}/checkpoint")
