@@ -58,12 +58,13 @@ class Bucket:
 
 
 def ledger(tables_dir, max_bytes=65536, g_rate=40.0, g_burst=600, capacity=3, window_us=1_000_000,
-           overload="reject_new", tenants=None, order="arrival"):
+           overload="reject_new", tenants=None, order="arrival", backlog=None):
     """Verdict rows by request_id.
 
     ``order`` is "arrival" (recv_ts, then request_id) for the batch job or
     "landing" (request_id) for the streaming job, whose buckets give a row
-    behind their clock no refill.
+    behind their clock no refill.  Requests up to the id ``backlog`` come first and in
+    arrival order.
     """
     reqs = {}
     for r in pq.read_table(f"{tables_dir}/export_requests.parquet").to_pylist():
@@ -107,7 +108,8 @@ def ledger(tables_dir, max_bytes=65536, g_rate=40.0, g_burst=600, capacity=3, wi
             row["verdict"] = "empty"
             continue
         running.append((micros(r["recv_ts"]), rid, entry))
-    running.sort(key=(lambda x: (x[0], x[1])) if order == "arrival" else (lambda x: x[1]))
+    first = float("inf") if order == "arrival" else float("-inf") if backlog is None else backlog
+    running.sort(key=lambda x: (x[1] > first, x[0] if x[1] <= first else 0, x[1]))
     tb, gb, passed = {}, {}, []
     for us, rid, e in running:
         b = tb.setdefault((out[rid]["shard"], e["tenant_id"]), Bucket(e["events_per_sec"], e["burst"]))

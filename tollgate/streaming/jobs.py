@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tollgate import schemas
 from tollgate.operators import accounting, payloads, records, shedding, validation
 from tollgate.plans import common
+from tollgate.plans.ledger import admission_ledger, finish_ledger
 from tollgate.policy import LANDING_POLICY
 from tollgate.session import job_dir
 from tollgate.sources import tables
@@ -48,6 +49,28 @@ def ingest_stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sa.read_output(spark, out, "ledger", schemas.LEDGER)
 
 
+def ingest_after_backlog(spark: SparkSession, tables_dir: str, last_request_id: int) -> DataFrame:
+    """Judge requests up to ``last_request_id`` in batch, then go on with the later ones as a stream.
+
+    The stream starts with the tokens, window counters and request ids that the
+    batch run left, so both are one continuous run.  Ledger columns, and ``source``:
+    batch or stream.  Calling it again goes on with what has landed since.
+    """
+    common.prepare(spark)
+    out = _dir(spark, f"ingest_after_backlog/{last_request_id}", tables_dir)
+    tenants = tables.read_tenants(spark, tables_dir)
+    common.require_valid(validation.validate_tenants(tenants), "tenant config")
+    backlog = tables.read_requests(spark, tables_dir).where(F.col("request_id") <= F.lit(last_request_id))
+    decided = admission_ledger(backlog, tenants, LANDING_POLICY, common.bucket_store(spark, tables_dir)).shed
+    decided.write.mode("ignore").parquet(f"{out}/backlog")
+    decided = spark.read.schema(decided.schema).parquet(f"{out}/backlog")
+    sa.start_after(decided, LANDING_POLICY).write(f"{out}/start")
+    sa.run_ingest(spark, tables.table_path(tables_dir, "export_requests"), tenants, LANDING_POLICY, out,
+                  start=sa.Start.read(spark, f"{out}/start"), after_id=last_request_id)
+    live = sa.read_output(spark, out, "ledger", schemas.LEDGER)
+    return finish_ledger(decided).withColumn("source", F.lit("batch")).unionByName(live.withColumn("source", F.lit("stream")))
+
+
 def stream_publish_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records the continuous job wrote for accepted requests (one per request)."""
     out = _ingest(spark, tables_dir)
