@@ -311,6 +311,42 @@ def test_pseudonyms_keep_format_and_links(spark, docs, none):
     assert pii.pseudonymize(none, "k").count() == 0
 
 
+CARD = "4111 1111 1111 1111"
+
+
+def luhn(digits: str) -> bool:
+    return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(digits[::-1])) % 10 == 0
+
+
+@pytest.mark.parametrize("before, card, after", [
+    ("", CARD, " 12/25"), ("", CARD, " 123"), ("pay ", CARD.replace(" ", ""), " 123"), ("", CARD.replace(" ", "-"), " 123"),
+    ("12 ", CARD, ", ok"), ("1234567 ", CARD, ""), ("", CARD, " 12x"), ("1 2 ", CARD, " 3 4 6"), ("", "378282246310005", " 0000"),
+])
+def test_no_card_number_stays(spark, before, card, after):
+    """Numbers made up for the test, with what often stands around them."""
+    changed = spark.createDataFrame([(before + card + after,)], "text string")
+    new = pii.pseudonymize(changed, "k").first()
+    assert new.n_pseudonyms == 1 and new.text.startswith(before) and new.text.endswith(after)
+    kept = new.text[len(before) : len(new.text) - len(after)]
+    assert kept != card and re.sub(r"\d", "0", kept) == re.sub(r"\d", "0", card) and luhn(re.sub(r"\D", "", kept))
+
+
+def test_more_kinds_of_personal_data(spark):
+    # Made up for the test: two numbers in use, three that are not, a date written month first, and a very long row of digits.
+    numbers = ["123-45-6789", "899-99-9999", "000-12-3456", "666-12-3456", "123-00-4567"]
+    rows = [*numbers, "12/25/2020", "1 2 3 " * 1_000, "7" * 100_000 + "x"]
+    got = [r.text for r in pii.pseudonymize(spark.createDataFrame([(r,) for r in rows], "text string"), "k").collect()]
+    assert [a == b for a, b in zip(got, rows)][:6] == [False, False, True, True, True, False]
+    assert re.fullmatch(r"\d\d/\d\d/\d{4}", got[5]) and [len(x) for x in got] == [len(x) for x in rows]
+    every = spark.range(665, 669).selectExpr("format_string('%03d-01-0001', id) text")
+    assert pii.pseudonymize(every, "k").select("text").distinct().count() == 4
+
+
+def test_pseudonyms_need_a_key(spark, docs):
+    with pytest.raises(ValueError, match="secret key"):
+        pii.pseudonymize(docs, "")
+
+
 def test_languages_are_told_apart(spark, docs, none):
     r = random.Random(1)
     parts = {"xx": ["ka", "to", "mi", "ru"], "yy": ["sch", "ön", "über", "lich"]}
@@ -341,6 +377,42 @@ def test_licenses_come_from_the_nearest_directory(spark, none):
     assert licenses.licenses(none, F.col("doc_id"), F.col("source")).count() == 0
 
 
+GNU = """# This program is free software: you can redistribute it and/or
+# modify it under the terms of the GNU {} as published by the
+# Free Software Foundation, either version {} of the License, or (at your option)
+# any later version."""
+
+
+@pytest.mark.parametrize("text, license", [
+    ("// SPDX-License-Identifier: MIT", "MIT"),
+    ("/* SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0 */", "GPL-2.0-only WITH Classpath-exception-2.0"),
+    (GNU.format("General Public License", "2"), "GPL-2.0"),
+    (GNU.format("General Public License", "3"), "GPL-3.0"),
+    (GNU.format("Lesser General Public License", "2.1"), "LGPL-2.1"),
+    ("Copyright 2020 A. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that", "BSD-3-Clause"),
+    ("words " * 300 + "Licensed under the Apache License, Version 2.0 (the License); " + "words " * 300, "Apache-2.0"),
+    ("(c) 2020 A.\nAll rights reserved.", "proprietary"),
+    ("Licensed under the Whatever License, version 7", None),
+    ("Licensed under the GNU General Public License, version 9", None),
+    ("we read the license", None),
+])
+def test_licenses_of_headers(text, license):
+    assert licenses.stated(text)[0] == license
+
+
+COMMON = "/usr/share/common-licenses"
+
+
+@pytest.mark.skipif(not os.path.isdir(COMMON), reason="this system has no collection of licence texts")
+def test_licenses_of_whole_texts():
+    names = {"BSD": "BSD-3-Clause", "Artistic": "Artistic-1.0", "GPL-1": "GPL-1.0", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2": "LGPL-2.0", "LGPL-3": "LGPL-3.0"}
+    for file in sorted(os.listdir(COMMON)):
+        name = names.get(file, file)
+        if name in licenses.TEMPLATES:
+            with open(os.path.join(COMMON, file), encoding="utf-8") as text:
+                assert licenses.stated(text.read())[0] == name
+
+
 def test_pipeline_packs_what_is_left(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     packed = corpus_pipeline.run(spark, folder)

@@ -67,9 +67,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
-def pseudonymized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its personal data replaced by keyed pseudonyms."""
-    key = spark.conf.get("spark.tollgate.pseudonym.key", "tollgate")
+def pseudonymized(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by pseudonyms under ``key`` or the session's ``spark.tollgate.pseudonym.key``."""
+    key = key or spark.conf.get("spark.tollgate.pseudonym.key", "")
     return pii.pseudonymize(read(spark, tables_dir, "documents"), key).select("doc_id", "text", "n_pseudonyms")
 
 

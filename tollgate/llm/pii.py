@@ -1,7 +1,7 @@
 """Personal data as format-preserving pseudonyms, in DataFrame expressions only.
 
-Card numbers, phone numbers, IPv4 addresses and dates that pass validation are
-permuted within their own format by a keyed Feistel network: a card number stays
+Card numbers, phone numbers, social security numbers, IPv4 addresses and dates that
+pass validation are permuted within their own format by a keyed Feistel network: a card number stays
 a valid card number, a date a date.  The permutation depends on the key alone,
 so equal values stay equal across documents and different ones stay different,
 and only the holder of the key can link them back.  An e-mail address keeps its
@@ -21,8 +21,11 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(
 ADDRESS = r"(?<![\d.])\d{1,3}+(?:\.\d{1,3}+){3}(?!\d|\.\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-])"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w])"
-ANY = "|".join([EMAIL, ADDRESS, DATE, PHONE, CARD])
+SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
+#: Groups of digits, 13 or more in all; a card number is one or more whole groups of them.
+CARD = r"(?<![\w.])(?=\d(?:[ -]?\d){12})\d++(?![\w/])(?:[ -]\d++(?![\w/]))*+"
+ANY = "|".join([EMAIL, ADDRESS, DATE, SECURITY, PHONE, CARD])
+CARD_DIGITS = (13, 19)
 
 #: Days from 1900-01-01 on that dates are permuted within: 250 times 292, up to November 2099.
 FIRST_DAY, DAY_PARTS = "1900-01-01", (250, 292)
@@ -79,10 +82,45 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: Column) -> Column:
+    """A valid card number with another account number and the check digit that goes with it."""
     digits = _digits(value)
     body = permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = (10 - luhn_sum(F.concat(body, F.lit("0"))) % 10) % 10
-    return F.when(luhn_sum(digits) % 10 == 0, _fill(value, F.concat(body, check.cast("string")))).otherwise(value)
+    return _fill(value, F.concat(body, check.cast("string")))
+
+
+def _cards(value: Column, key: Column) -> Column:
+    """From left to right, the longest run of whole groups that is a valid card number, whatever stands around it."""
+
+    def within(groups: Column) -> Column:
+        def card(start: Column, end: Column) -> Column:
+            joined = F.array_join(F.slice(groups, start + 1, end - start + 1), "")
+            digits = _digits(joined)
+            valid = F.when(F.length(digits).between(*CARD_DIGITS), luhn_sum(digits) % 10 == 0)
+            return F.when(valid, F.struct(end.alias("end"), joined.alias("card")))
+
+        def take(done: Column, start: Column) -> Column:
+            near = F.sequence(start, F.least(start + CARD_DIGITS[1] - 1, F.size(groups) - 1))
+            longest = F.transform(F.array(F.array_max(F.transform(near, lambda end: card(start, end)))), lambda found: F.struct(
+                (F.coalesce(found["end"], start) + 1).alias("next"),
+                F.array_append(done["parts"], F.when(found.isNull(), groups[start]).otherwise(_card(found["card"], key))).alias("parts"),
+            ))
+            return F.when(start < done["next"], done).otherwise(longest[0])
+
+        none = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), none, take, lambda done: F.array_join(done["parts"], ""))
+
+    # As a variable of a lambda, the groups are found once and not again for each of them.
+    return F.transform(F.array(F.regexp_extract_all(value, F.lit(r"[ -]?\d+"), F.lit(0))), within)[0]
+
+
+def _security(value: Column, key: Column) -> Column:
+    """Numbers in use only: no area 000, 666 or from 900 on, no group 00, no serial 0000."""
+    area, group, serial = (part.cast("int") for part in (F.substring(value, 1, 3), F.substring(value, 5, 2), F.substring(value, 8, 4)))
+    new = feistel(area - 1 - (area > 666).cast("int"), (group - 1) * 9999 + serial - 1, F.lit(898).cast("bigint"), F.lit(99 * 9999).cast("bigint"), key, "security")
+    parts = (new["l"] + 1 + (new["l"] >= 665).cast("int"), F.floor(new["r"] / 9999) + 1, new["r"] % 9999 + 1)
+    used = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    return F.when(used, F.format_string("%03d-%02d-%04d", *(p.cast("bigint") for p in parts))).otherwise(value)
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -101,10 +139,10 @@ def _address(value: Column, key: Column) -> Column:
 
 
 def _date(value: Column, key: Column) -> Column:
-    """Dates with slashes or dots are read day first."""
+    """Dates with slashes or dots are read day first; with slashes, month first where only that is a date."""
     low, high = (F.lit(n).cast("bigint") for n in DAY_PARTS)
     out = value
-    for form in ("yyyy-MM-dd", "dd/MM/yyyy", "dd.MM.yyyy"):
+    for form in ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy"):
         day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date"))
         new = feistel(F.floor(day / high), day % high, low, high, key, "date")
         date = F.date_add(F.lit(FIRST_DAY).cast("date"), (new["l"] * high + new["r"]).cast("int"))
@@ -123,8 +161,9 @@ KINDS: list[tuple[str, str, Callable[[Column, Column], Column]]] = [
     ("email", EMAIL, _email),
     ("address", ADDRESS, _address),
     ("date", DATE, _date),
+    ("security", SECURITY, _security),
     ("phone", PHONE, _phone),
-    ("card", CARD, _card),
+    ("card", CARD, _cards),
 ]
 
 
@@ -140,7 +179,10 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and n_pseudonyms, the number of values replaced.
 
     Everything between the values stays as it is.  A null text stays null, with 0.
+    Whoever knows the ``key`` can undo the permutations, so it must be a secret.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     rows = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("_text"))
     plain = ~F.coalesce(F.col("_text").rlike(r"\d|@"), F.lit(False))
     none = F.lit(None).cast("array<struct<old:string,new:string>>")
