@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tollgate.plans import accounting_jobs, common, requests
+from tollgate.plans import accounting_jobs, common, metric_jobs, payload_jobs, requests
 
 
 def formatted(df) -> str:
@@ -56,3 +56,12 @@ def test_scans_read_only_needed_columns(spark):
     plan = formatted(requests.route_signals(spark, data_dir("sf0.001")))
     schemas = [re.search(r"ReadSchema: (.*)", b).group(1) for b in blocks(plan, "Scan parquet")]
     assert schemas and all("payload" not in s and "headers" not in s for s in schemas), schemas
+
+
+@pytest.mark.parametrize("job", [
+    payload_jobs.flatten_datapoints, payload_jobs.flatten_log_records, payload_jobs.metric_catalog,
+    payload_jobs.approx_series_cardinality, metric_jobs.counter_increase_per_minute,
+])
+def test_payloads_are_decoded_where_they_landed(spark, job):
+    for cols in shuffle_inputs(formatted(job(spark, data_dir("sf0.001")))):
+        assert not re.search(r"\b(payload|resource_metrics|resource_logs)#", cols), cols

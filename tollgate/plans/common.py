@@ -79,13 +79,21 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
 
 def payload_rows(spark: SparkSession, tables_dir: str, wanted: Column | None = None) -> DataFrame:
-    """(request_id, signal, payload) of each landed request, replays collapsed.
+    """(request_id, signal, payload) of each landed request, replays dropped.
 
-    Replays are exact copies, so ``wanted`` filters the scan, before any shuffle.
+    Replays are exact copies, so ``wanted`` filters the scan.  No payload is shuffled:
+    ids alone tell which rows repeat an earlier one, and the few places where
+    those landed are written down and then left out of the scan.
     """
     prepare(spark)
-    req = tables.read_requests(spark, tables_dir).select("request_id", "signal", "payload")
-    return (req if wanted is None else req.where(wanted)).dropDuplicates(["request_id"])
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")).alias("place")
+    rows = tables.read_requests(spark, tables_dir).select("request_id", "signal", "payload", place)
+    rows = rows if wanted is None else rows.where(wanted)
+    places = rows.select("request_id", "place")
+    first = places.groupBy("request_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    repeats = written(places.join(first, "request_id").where(F.col("place") != F.col("first")).select("place.*"), "replays")
+    found = rows.select("request_id", "signal", "payload", "place.*").join(repeats, ["file", "row"], "left_anti")
+    return found.select("request_id", "signal", "payload")
 
 
 def reaching_tenant_bucket(st: ledger_plan.Stages) -> DataFrame:

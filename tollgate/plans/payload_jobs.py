@@ -1,7 +1,7 @@
 """Jobs over payload contents: counts, flattened tables, stores and reports.
 
-Decoding needs the payload bytes, so these jobs collapse replays on
-(request_id, signal, payload) first and decode each request once.
+Payloads are decoded where they landed.  Replays are left out of the scan, so
+each request is decoded once.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import gates, payloads
+from tollgate.operators import gates, payloads, points
 from tollgate.plans import common
 from tollgate.policy import LANDING_POLICY
 from tollgate.session import run_dir
@@ -158,10 +158,19 @@ def _accepted_payloads(spark: SparkSession, tables_dir: str, signal: str) -> Dat
     return rows.join(acc, "request_id")
 
 
+def accepted_points(spark: SparkSession, tables_dir: str, columns: list[str], kinds: Column | None = None) -> DataFrame:
+    """Datapoints of accepted metrics requests: request_id, tenant, recv_ts and ``columns`` of ``operators.points``.
+
+    Payloads are decoded where they landed, and only these columns meet the ledger.
+    """
+    rows = points.datapoints(_signal_rows(spark, tables_dir, "metrics"), columns)
+    accepted = accepted_stage(spark, tables_dir).where(F.col("signal") == "metrics")
+    return (rows if kinds is None else rows.where(kinds)).join(accepted.select("request_id", "tenant", "recv_ts"), "request_id")
+
+
 def metric_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Metrics each tenant sends (name, kind, unit) with point and request counts."""
-    dec = payloads.decode_metrics(_accepted_payloads(spark, tables_dir, "metrics"))
-    pts = payloads.flatten_datapoints(dec, extra=("tenant", "recv_ts"))
+    pts = accepted_points(spark, tables_dir, ["metric_name", "kind", "unit"])
     return pts.groupBy("tenant", "metric_name", "kind", "unit").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.countDistinct("request_id").alias("n_requests"),
@@ -191,7 +200,7 @@ def downsample_series_per_minute(spark: SparkSession, tables_dir: str) -> DataFr
     return downsample(payloads.flatten_datapoints(dec, extra=("tenant",)))
 
 
-def downsample(points: DataFrame) -> DataFrame:
+def downsample(flat: DataFrame) -> DataFrame:
     """Thin flattened points (with ``tenant``) to one per series and minute.
 
     A series is one tenant, resource, scope, metric, kind and set of datapoint
@@ -208,7 +217,7 @@ def downsample(points: DataFrame) -> DataFrame:
     nanos = F.col("time_unix_nano")
     minute = F.timestamp_seconds(((nanos - F.pmod(nanos, F.lit(60_000_000_000))) / 1_000_000_000).cast("long"))
     values = ["tenant", "service_name", "metric_name", "unit", "kind", "value", "count"]
-    keyed = points.select(
+    keyed = flat.select(
         series.alias("series"), minute.alias("minute"),
         F.when(F.col("is_delta"), F.struct(*POINT_KEY)).alias("alone"),
         F.struct("time_unix_nano", *POINT_KEY, *values).alias("point"),
@@ -231,10 +240,8 @@ def approx_series_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame
     A series is (service name, metric name, kind, set of datapoint
     attributes); attribute order and repeats do not matter.
     """
-    dec = payloads.decode_metrics(_accepted_payloads(spark, tables_dir, "metrics"))
-    pts = payloads.flatten_datapoints(dec, extra=("tenant",))
-    attrs = F.array_sort(F.array_distinct(F.coalesce(F.col("attributes"), F.array())))
-    series = F.xxhash64("service_name", "metric_name", "kind", attrs)
+    pts = accepted_points(spark, tables_dir, ["service_name", "metric_name", "kind", "attributes_digest"])
+    series = F.xxhash64("service_name", "metric_name", "kind", "attributes_digest")
     return pts.groupBy("tenant").agg(
         F.approx_count_distinct(series, SERIES_RSD).cast("long").alias("approx_series"),
         F.count(F.lit(1)).alias("exact_points"),
