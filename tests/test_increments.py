@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.builders import request, requests_df, tenants_df
 from tests.conftest import data_dir
 from tests.plain_ledger import ledger as plain_ledger
-from tollgate.plans import increments
+from tollgate.plans import increments, versions
 from tollgate.policy import LANDING_POLICY, Policy
 from tollgate.sources import tables
 
@@ -36,7 +36,7 @@ def test_runs_add_up_to_one_ledger(spark, tmp_path, scale, cuts):
     }
     # The last instalment lands again, with all that came before.
     again = increments.ingest_increment(requests, tenants, folder, LANDING_POLICY)
-    assert as_map(again) == got and len(increments.Ledger(spark, folder).runs()) == len(cuts)
+    assert as_map(again) == got and len(versions.finished(spark, folder)) == len(cuts)
 
 
 def test_late_requests_correct_earlier_verdicts(spark, tmp_path):
@@ -58,7 +58,7 @@ def test_late_requests_correct_earlier_verdicts(spark, tmp_path):
     assert (got[2].first_verdict, got[2].verdict, got[2].run_no) == ("accepted", "rate_limit", 1)
     assert (got[6].verdict, got[7].verdict) == ("accepted", "accepted")
     # Only the requests from the third hour on were judged again.
-    judged = spark.read.parquet(f"{folder}/parts/{increments.Ledger(spark, folder).runs()[-1]}/judged")
+    judged = spark.read.parquet(f"{versions.finished(spark, folder)[-1]}/judged")
     assert {r[0] for r in judged.select("request_id").collect()} == {2, 3, 4, 6, 7}
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -123,14 +124,21 @@ class Held:
 
 
 def test_window_counters_do_not_depend_on_batches():
-    rows = pd.DataFrame({"request_id": [1, 2, 3], "verdict": [None] * 3})
-
-    def run(parts):
-        processor = RejectNewProcessor(1)
-        processor.init(Held())
-        return [v for p in parts for out in processor.handleInputRows(("0:0",), iter([p.copy()]), None) for v in out["verdict"]]
-
-    assert run([rows]) == run([rows[:1], rows[1:2], rows[2:]]) == ["accepted", "queue_full", "queue_full"]
+    windows = [0, 0, 3599, 0, 1, 3599, 3599, 0, 3599]
+    rows = pd.DataFrame({"request_id": range(1, 10), "window_us": [w * 500 for w in windows], "verdict": [None] * 9})
+
+    def run(capacity, parts):
+        processor, state = RejectNewProcessor(capacity, 500), Held()
+        processor.init(state)
+        found = [v for p in parts for out in processor.handleInputRows(("0:0",), iter([p.copy()]), None) for v in out["verdict"]]
+        return found, state.value
+
+    for capacity in (1, 2, 9):
+        want = ["accepted" if windows[:i].count(w) < capacity else "queue_full" for i, w in enumerate(windows)]
+        whole, cut = run(capacity, [rows]), run(capacity, [rows[:1], rows[1:2], rows[2:7], rows[7:]])
+        assert whole == cut and whole[0] == want
+        # Counters stop at the capacity, so what is refused leaves no trace.
+        assert max(np.frombuffer(whole[1][0], np.uint32)) == min(capacity, 4)
 
 
 def test_a_timeout_raises_and_stops_the_query():

@@ -1,4 +1,4 @@
-"""Written outputs: records read back whole, and no earlier output is replaced."""
+"""Written outputs: records read back whole, and replaced as a whole."""
 
 import pytest
 
@@ -23,14 +23,22 @@ def test_published_records_read_back_once_per_accepted_request(spark, tmp_path):
     assert not set(back.columns) & {"api_key", "headers_in", "api_key_digest"}
 
 
-def test_a_rerun_never_replaces_earlier_output(spark, tmp_path):
-    d = data_dir("sf0.001")
-    target = str(tmp_path / "records")
-    first = delivery_jobs.publish_tenant_records(spark, d, target=target).count()
-    with pytest.raises(Exception):
-        delivery_jobs.publish_tenant_records(spark, d, target=target)
-    assert spark.read.parquet(target).count() == first
-    # Without a target each run gets a folder of its own, so reruns never add rows.
-    a = delivery_jobs.publish_tenant_records(spark, d)
-    b = delivery_jobs.publish_tenant_records(spark, d)
-    assert a.count() == b.count() == first
+def test_a_rerun_replaces_what_readers_see(spark, tmp_path, monkeypatch):
+    d, other, target = data_dir("sf0.001"), data_dir("odd"), str(tmp_path / "records")
+    first = delivery_jobs.publish_tenant_records(spark, d, target=target)
+    ids = {r[0] for r in first.select("request_id").collect()}
+    with monkeypatch.context() as broken:
+        broken.setattr(delivery_jobs.versions, "finish", lambda *a: 1 / 0)  # dies with all files written
+        with pytest.raises(ZeroDivisionError):
+            delivery_jobs.publish_tenant_records(spark, other, target=target)
+    assert {r[0] for r in delivery_jobs.published_records(spark, target).select("request_id").collect()} == ids
+    again = delivery_jobs.publish_tenant_records(spark, other, target=target)
+    accepted = {k for k, v in plain_ledger(other).items() if v["verdict"] == "accepted"}
+    assert sorted(r[0] for r in again.select("request_id").collect()) == sorted(accepted)
+    # Readers of the first run still find its files.
+    assert {r[0] for r in first.select("request_id").collect()} == ids
+
+
+def test_nothing_published(spark, tmp_path):
+    with pytest.raises(ValueError, match="nothing has been published"):
+        delivery_jobs.published_records(spark, str(tmp_path / "none"))

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tests.conftest import data_dir
-from tollgate.plans import accounting_jobs, common, metric_jobs, payload_jobs, requests
+from tollgate.plans import accounting_jobs, common, delivery_jobs, metric_jobs, payload_jobs, requests
 
 
 def formatted(df) -> str:
@@ -60,6 +60,7 @@ def test_scans_read_only_needed_columns(spark):
 
 @pytest.mark.parametrize("job", [
     payload_jobs.flatten_datapoints, payload_jobs.flatten_log_records, payload_jobs.metric_catalog,
+    payload_jobs.encode_payloads, delivery_jobs.to_records,
     payload_jobs.approx_series_cardinality, metric_jobs.counter_increase_per_minute,
 ])
 def test_payloads_are_decoded_where_they_landed(spark, job):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollgate.operators import accounting, records
-from tollgate.plans import common
+from tollgate.plans import common, versions
 from tollgate.policy import DEFAULT_TOPIC
 from tollgate.session import run_dir
 from tollgate.sources import tables
@@ -17,12 +17,13 @@ RECORD_COLUMNS = ["request_id", "key", "value", "headers", "topic"]
 def accepted_with_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted ledger rows joined back to their original payload bytes.
 
-    The ledger is narrow; only the accepted ids meet the payload rows, in one
-    shuffle join on request_id.
+    The accepted ids are written down first.  Spark then knows their size: it sends
+    few of them to the payloads, and for many it shuffles each payload once.
     """
     led = common.ledger(spark, tables_dir).where(F.col("verdict") == "accepted")
-    payloads = common.payload_rows(spark, tables_dir).select("request_id", "payload")
-    return led.select("request_id", "tenant", "signal").join(payloads, "request_id")
+    accepted = common.written(led.select("request_id", "tenant", "signal"), "accepted")
+    payloads = common.payload_rows(spark, tables_dir, F.col("signal").isin("metrics", "logs"))
+    return payloads.select("request_id", "payload").join(accepted, "request_id")
 
 
 def to_records(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC,
@@ -82,12 +83,26 @@ def kafka_connection(brokers: str, tls: bool = False, sasl_user: str | None = No
 
 def publish_tenant_records(spark: SparkSession, tables_dir: str, target: str | None = None,
                            topic: str = DEFAULT_TOPIC) -> DataFrame:
-    """Write records for accepted requests partitioned by tenant and signal; read back."""
+    """Write accepted requests as records under ``target`` and return them as written.
+
+    A rerun replaces what ``published_records`` reads, at once and only when all is
+    written; the files of earlier runs stay.
+    """
     recs = records.to_records(accepted_with_payload(spark, tables_dir), topic)
-    out = target or run_dir(spark, "publish_tenant_records")
-    write_records(recs, out)
-    back = spark.read.schema(recs.schema).parquet(out)  # else a tenant named 007 reads as 7
-    return back.select("request_id", "key", "value", "headers", "topic", "tenant", "signal")
+    target = target or run_dir(spark, "publish_tenant_records")
+    part = versions.new_part(target)
+    write_records(recs, part)
+    versions.finish(spark, target, part)
+    return published_records(spark, target)
+
+
+def published_records(spark: SparkSession, target: str) -> DataFrame:
+    """The records of the newest finished run that published to ``target``."""
+    parts = versions.finished(spark, target)
+    if not parts:
+        raise ValueError(f"nothing has been published to {target}")
+    schema = "request_id LONG, key BINARY, value BINARY, headers ARRAY<STRUCT<key: STRING, value: BINARY>>, topic STRING, tenant STRING, signal STRING"
+    return spark.read.schema(schema).parquet(parts[-1])
 
 
 def read_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

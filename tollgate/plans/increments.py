@@ -7,27 +7,20 @@ again from the hour of its earliest new request, and verdicts that change are
 written once more under the new run.  What a run reads and judges depends on how
 late requests are, not on the length of the history.
 
-    <ledger>/runs            one row per finished run: its number and folder
-    <ledger>/parts/<id>/     of one run:
-        facts                narrow facts of the requests it took in
-        verdicts             ledger rows that are new or corrected
-        limits               tokens of every bucket at the end of each hour judged
-
-A run counts once its row in ``runs`` is there, so one that dies leaves nothing behind
-but a folder that nobody reads.
+Each run writes a part of the ledger's folder (see ``plans.versions``) with
+
+    facts       narrow facts of the requests it took in
+    verdicts    ledger rows that are new or corrected
+    limits      tokens of every bucket at the end of each hour judged
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tollgate.operators import auth, validation
-from tollgate.plans import common
+from tollgate.plans import common, versions
 from tollgate.plans.ledger import STAGE_COLUMNS, authenticated_facts, finish_ledger, gate_verdict, limited, limiter_state, request_facts
 from tollgate.policy import Policy
 
@@ -35,26 +28,10 @@ from tollgate.policy import Policy
 SPAN_US = 3_600_000_000
 
 
-@dataclass(frozen=True)
-class Ledger:
-    """The stored parts of all finished runs; a table is None before the first run."""
-
-    spark: SparkSession
-    folder: str
-
-    def runs(self) -> list[str]:
-        """Folders of the finished runs, oldest first."""
-        try:
-            rows = self.spark.read.schema("run_no int, part string").parquet(f"{self.folder}/runs").collect()
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return [r.part for r in sorted(rows)]
-
-    def read(self, name: str) -> DataFrame | None:
-        parts = [f"{self.folder}/parts/{part}/{name}" for part in self.runs()]
-        return self.spark.read.parquet(*parts) if parts else None
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """One table of all finished runs; None before the first."""
+    parts = versions.finished(spark, folder)
+    return spark.read.parquet(*(f"{part}/{name}" for part in parts)) if parts else None
 
 
 def _span(at: str = "recv_ts") -> Column:
@@ -79,10 +56,8 @@ def ingest_increment(landed: DataFrame, tenants: DataFrame, folder: str, policy:
     spark = landed.sparkSession
     common.prepare(spark)
     common.require_valid(validation.validate_tenants(tenants), "tenant config")
-    ledger = Ledger(spark, folder)
-    run_no, part = len(ledger.runs()) + 1, uuid.uuid4().hex
-    out = f"{folder}/parts/{part}"
-    facts, verdicts = ledger.read("facts"), ledger.read("verdicts")
+    run_no, out = len(versions.finished(spark, folder)) + 1, versions.new_part(folder)
+    facts, verdicts = _read(spark, folder, "facts"), _read(spark, folder, "verdicts")
 
     taken = authenticated_facts(request_facts(landed, policy.size_limit), auth.build_key_registry(tenants))
     taken = taken.withColumn("verdict", gate_verdict()).select(*STAGE_COLUMNS)
@@ -101,7 +76,7 @@ def ingest_increment(landed: DataFrame, tenants: DataFrame, folder: str, policy:
         recent = F.col("recv_ts") >= F.date_trunc("hour", F.lit(earliest))
         history = facts.where(running & recent).join(since, "shard").where(_span() >= F.col("since"))
         again = again.unionByName(history.select(*STAGE_COLUMNS))
-        limits = ledger.read("limits")
+        limits = _read(spark, folder, "limits")
         start = (_state_before(limits.where("tenant_id is not null"), since, ["shard", "tenant_id"]),
                  _state_before(limits.where("tenant_id is null"), since, ["shard"]))
     limited(again, policy, start=start).shed.write.parquet(f"{out}/judged")
@@ -116,7 +91,7 @@ def ingest_increment(landed: DataFrame, tenants: DataFrame, folder: str, policy:
         before = _newest(verdicts.where(recent)).select("request_id", F.col("verdict").alias("before"))
         rows = rows.join(before, "request_id", "left").where(~F.col("verdict").eqNullSafe(F.col("before"))).drop("before")
     rows.withColumn("run_no", F.lit(run_no)).write.parquet(f"{out}/verdicts")
-    spark.createDataFrame([(run_no, part)], "run_no int, part string").coalesce(1).write.mode("append").parquet(f"{folder}/runs")
+    versions.finish(spark, folder, out)
     return read_ledger(spark, folder)
 
 
@@ -127,7 +102,7 @@ def _newest(verdicts: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger as it stands: its usual columns, the run that took each request in, and the verdict it gave then."""
-    verdicts = Ledger(spark, folder).read("verdicts")
+    verdicts = _read(spark, folder, "verdicts")
     if verdicts is None:
         raise ValueError(f"no run has written a ledger to {folder}")
     runs = Window.partitionBy("request_id").orderBy("run_no").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -112,24 +112,17 @@ def quarantine_malformed_requests(
 def encode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-encode every decodable metrics and logs request and check the counts.
 
-    Decoded nested rows are serialized back to OTLP bytes; the new bytes are
-    decoded again in the same pass and their event count compared with the
-    original one.
+    Each request is counted, decoded, serialized back to OTLP bytes and counted
+    again where it landed; the first count travels along as a column.
     """
     parts = []
-    for signal, decoded, counter in (
-        ("metrics", decoded_metrics(spark, tables_dir), payloads.count_datapoints),
-        ("logs", decoded_logs(spark, tables_dir), payloads.count_log_records),
-    ):
-        ok = decoded.where(F.col("decode_error").isNull())
-        before = counter(ok).select("request_id", F.col("n_events").alias("n_before"))
-        encoded = payloads.encode_payloads(ok, signal).withColumn("signal", F.lit(signal))
-        again = payloads.with_event_counts(encoded, F.lit(True), keep_payload=True)
-        checked = again.join(before, "request_id").select(
-            "request_id", "signal", "payload", F.col("n_before").alias("n_events"),
-            (F.col("decode_error").isNull() & (F.col("n_events") == F.col("n_before"))).alias("same_counts"),
-        )
-        parts.append(checked)
+    for signal, decode in (("metrics", payloads.decode_metrics), ("logs", payloads.decode_logs)):
+        landed = common.payload_rows(spark, tables_dir, F.col("signal") == signal)
+        counted = payloads.with_event_counts(landed, F.lit(True), keep_payload=True).where(F.col("decode_error").isNull())
+        decoded = decode(counted.select("request_id", "signal", "payload", F.col("n_events").alias("n_before")))
+        again = payloads.with_event_counts(payloads.encode_payloads(decoded, signal), F.lit(True), keep_payload=True)
+        same = F.col("decode_error").isNull() & (F.col("n_events") == F.col("n_before"))
+        parts.append(again.select("request_id", "signal", "payload", F.col("n_before").alias("n_events"), same.alias("same_counts")))
     return parts[0].unionByName(parts[1])
 
 
