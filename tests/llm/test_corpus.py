@@ -144,6 +144,7 @@ def test_benchmark_passages_are_found(spark, docs, none, plain, part_chars):
     table = spark.createDataFrame(items, "item_id int, text string")
     got = decontaminate.overlaps(docs, table, part_chars=part_chars).collect()
     assert {(r.doc_id, r.n_words, sum(s.end - s.start for s in r.spans), ",".join(sorted(r["items"]))) for r in got} == expected
+    assert len(got) == docs.count()  # repeated rows included
     assert decontaminate.overlaps(none, table).count() == 0
     assert decontaminate.clean(docs, table.limit(0)).columns == docs.columns
 
@@ -157,7 +158,17 @@ def test_items_without_an_id_count(spark):
 def test_phrases_may_be_loose():
     lists = [np.array([3, 20]), np.array([5, 21]), np.array([6, 30])]
     assert decontaminate.occurrences(lists).tolist() == []
-    assert decontaminate.occurrences(lists, slop=1).tolist() == [3] or decontaminate.occurrences(lists, slop=1).tolist() == [4]
+    assert decontaminate.occurrences(lists, slop=1).tolist() == [3]
+
+
+@pytest.mark.parametrize("part_chars", [decontaminate.PART_CHARS, 40])
+def test_near_passages_are_kept_apart_from_exact_ones(spark, part_chars):
+    words = ITEM.split()[:10]
+    moved = " ".join([*words[:4], words[5], words[4], *words[6:]])
+    rows = [(1, "begin " + " ".join(words) + " end"), (2, "begin " + moved + " end"), (2, "begin " + moved + " end"), (3, " ".join(words[:9]) + " other")]
+    items = spark.createDataFrame([(7, " ".join(words)), (8, prose(12, 98))], "item_id int, text string")
+    found = decontaminate.overlaps(spark.createDataFrame(rows, "doc_id int, text string"), items, part_chars=part_chars, slop=1).collect()
+    assert sorted((r.doc_id, r["items"], r.near_items) for r in found) == [(1, ["7"], []), (2, [], ["7"]), (2, [], ["7"]), (3, [], [])]
 
 
 def shingles(text: str | None) -> frozenset:

@@ -92,7 +92,11 @@ def occurrences(postings: list[np.ndarray], slop: int = 0) -> np.ndarray:
 
 
 def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
-    """One row per document: doc_id, n_words, the merged word ``spans`` that phrases cover, and the ``items`` they are from."""
+    """One row per document: doc_id, n_words, the merged word ``spans`` that phrases cover, and the ``items`` they are from.
+
+    ``near_items`` are further items of which a phrase occurs with words up to ``slop``
+    off their place.  ``block`` and ``row`` number the documents of the index.
+    """
     id_type = index.schema["doc_id"].dataType.elementType.simpleString()
     lengths = np.array([len(w) for w in wanted.words])
 
@@ -108,15 +112,20 @@ def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
         slot = np.searchsorted(terms, wanted.terms)
         here = np.zeros(len(wanted.terms), bool)
         here[slot < len(terms)] = terms[slot[slot < len(terms)]] == wanted.terms[slot < len(terms)]
-        spans, items = defaultdict(list), defaultdict(set)
+        spans, items, near = defaultdict(list), defaultdict(set), defaultdict(set)
         complete = np.logical_and.reduceat(here[np.concatenate(wanted.words)], np.cumsum(lengths) - lengths) if len(lengths) else []
         for w in np.flatnonzero(complete):
             lists = [positions[starts[s] : starts[s + 1]] for s in slot[wanted.words[w]]]
-            for at in occurrences(lists, slop).tolist():
-                doc = int(np.searchsorted(first, at, "right")) - 1
-                if at >= 0 and at + lengths[w] <= first[doc + 1]:
-                    spans[doc].append((at - int(first[doc]), at - int(first[doc]) + int(lengths[w])))
-                    items[doc].update(wanted.items[w])
+            for distance in sorted({0, slop}):
+                for at in occurrences(lists, distance).tolist():
+                    doc = int(np.searchsorted(first, at, "right")) - 1
+                    if at < 0 or at + lengths[w] > first[doc + 1]:
+                        continue
+                    if distance:
+                        near[doc].update(wanted.items[w])
+                    else:
+                        spans[doc].append((at - int(first[doc]), at - int(first[doc]) + int(lengths[w])))
+                        items[doc].update(wanted.items[w])
         n = len(first) - 1
         return pa.RecordBatch.from_arrays(
             [
@@ -124,11 +133,15 @@ def search(index: DataFrame, wanted: Phrases, slop: int = 0) -> DataFrame:
                 pa.array(np.diff(first)),
                 pa.array([merged(spans[d]) if d in spans else [] for d in range(n)], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 pa.array([sorted(items[d]) if d in items else [] for d in range(n)], pa.list_(pa.string())),
+                pa.array([sorted(near[d] - items[d]) if d in near else [] for d in range(n)], pa.list_(pa.string())),
+                pa.array([row["block"].as_py()] * n, pa.int64()),
+                pa.array(range(n), pa.int32()),
             ],
-            names=["doc_id", "_k", "_h", "n_words", "spans", "items"],
+            names=["doc_id", "_k", "_h", "n_words", "spans", "items", "near_items", "block", "row"],
         )
 
-    return index.mapInArrow(run, f"doc_id {id_type}, _k string, _h bigint, n_words bigint, spans array<struct<start:bigint,end:bigint>>, items array<string>")
+    kinds = "spans array<struct<start:bigint,end:bigint>>, items array<string>, near_items array<string>, block bigint, row int"
+    return index.mapInArrow(run, f"doc_id {id_type}, _k string, _h bigint, n_words bigint, {kinds}")
 
 
 def merged(spans: list[tuple[int, int]]) -> list[dict]:
@@ -142,13 +155,13 @@ def merged(spans: list[tuple[int, int]]) -> list[dict]:
     return out
 
 
-def overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", part_chars: int = PART_CHARS) -> DataFrame:
-    """What test items occur in each document: see ``search`` for the columns.
+def overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id", item_text: str = "text", part_chars: int = PART_CHARS, slop: int = 0) -> DataFrame:
+    """What test items occur in each row of ``docs``, repeated ones included: see ``search`` for the columns.
 
     Words are runs of letters, digits and non-ASCII characters, without the case
     of A-Z; a null text has none.  Test items are far smaller than the corpus;
     where they exceed ``part_chars`` the index keeps all terms and the items are
-    searched part by part, and repeated rows come once.
+    searched part by part, with the same result.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item_id).alias("i"), F.col(item_text).alias("t")).where("t is not null")
@@ -162,14 +175,20 @@ def overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: st
         return phrases(got["i"].tolist(), got["t"].tolist())
 
     one = part(0) if parts == 1 else None
-    build_index(rows, one.terms if one else None).write.parquet(f"{folder}/index")
+    index = build_index(rows, one.terms if one else None).withColumn("block", F.monotonically_increasing_id())
+    index.write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
     if one:
-        return search(index, one)
+        return search(index, one, slop).drop("block", "row")
     for n in range(parts):
-        search(index, part(n)).write.parquet(f"{folder}/found/part={n}")
-    found = spark.read.parquet(f"{folder}/found").groupBy("doc_id", "_k", "_h", "n_words", "part").agg(F.first("spans").alias("spans"), F.first("items").alias("items"))
-    found = found.groupBy("doc_id", "_k", "_h", "n_words").agg(F.flatten(F.collect_list("spans")).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+        search(index, part(n), slop).write.parquet(f"{folder}/found/part={n}")
+    found = spark.read.parquet(f"{folder}/found").groupBy("block", "row").agg(
+        *(F.first(c).alias(c) for c in ("doc_id", "_k", "_h", "n_words")),
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items", "near_items")),
+    )
+    every = F.array_sort(F.array_distinct("items"))
+    near = F.array_sort(F.array_except("near_items", "items"))
+    found = found.withColumns({"items": every, "near_items": near}).drop("block", "row")
     last = "element_at(a, -1)"
     joined = f"""aggregate(array_sort(spans), cast(array() as array<struct<start:bigint,end:bigint>>), (a, x) ->
         if(size(a) > 0 and {last}.end >= x.start,

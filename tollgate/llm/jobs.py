@@ -40,8 +40,11 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Words of every document that lie in a ten-word window of a benchmark item, and those items."""
-    found = decontaminate.overlaps(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+    """Words of every document that lie in a ten-word window of a benchmark item, and those items.
+
+    ``n_near_items`` counts further items of which a window occurs with words one place off.
+    """
+    found = decontaminate.overlaps(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"), slop=1)
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select(
         "doc_id",
@@ -50,6 +53,7 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"),
+        F.size("near_items").cast("bigint").alias("n_near_items"),
     )
 
 
