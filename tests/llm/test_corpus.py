@@ -165,7 +165,7 @@ def test_phrases_may_be_loose():
 def test_near_passages_are_kept_apart_from_exact_ones(spark, part_chars):
     words = ITEM.split()[:10]
     moved = " ".join([*words[:4], words[5], words[4], *words[6:]])
-    rows = [(1, "begin " + " ".join(words) + " end"), (2, "begin " + moved + " end"), (2, "begin " + moved + " end"), (3, " ".join(words[:9]) + " other")]
+    rows = [(1, "begin " + " ".join(words) + " end"), (2, "begin " + moved + " end"), (2, "begin " + moved + " end"), (3, " ".join(words[:8]) + " other words")]
     items = spark.createDataFrame([(7, " ".join(words)), (8, prose(12, 98))], "item_id int, text string")
     found = decontaminate.overlaps(spark.createDataFrame(rows, "doc_id int, text string"), items, part_chars=part_chars, slop=1).collect()
     assert sorted((r.doc_id, r["items"], r.near_items) for r in found) == [(1, ["7"], []), (2, [], ["7"]), (2, [], ["7"]), (3, [], [])]

@@ -90,22 +90,25 @@ def _card(value: Column, key: Column) -> Column:
 
 
 def _cards(value: Column, key: Column) -> Column:
-    """From left to right, the longest run of whole groups that is a valid card number, whatever stands around it."""
+    """From left to right, runs of whole groups that are valid card numbers, whatever stands around them.
+
+    Of several that begin together the one closest to the usual 16 digits counts.
+    """
 
     def within(groups: Column) -> Column:
         def card(start: Column, end: Column) -> Column:
             joined = F.array_join(F.slice(groups, start + 1, end - start + 1), "")
             digits = _digits(joined)
             valid = F.when(F.length(digits).between(*CARD_DIGITS), luhn_sum(digits) % 10 == 0)
-            return F.when(valid, F.struct(end.alias("end"), joined.alias("card")))
+            return F.when(valid, F.struct(F.abs(F.length(digits) - 16).alias("unusual"), end.alias("end"), joined.alias("card")))
 
         def take(done: Column, start: Column) -> Column:
             near = F.sequence(start, F.least(start + CARD_DIGITS[1] - 1, F.size(groups) - 1))
-            longest = F.transform(F.array(F.array_max(F.transform(near, lambda end: card(start, end)))), lambda found: F.struct(
+            best = F.transform(F.array(F.array_min(F.transform(near, lambda end: card(start, end)))), lambda found: F.struct(
                 (F.coalesce(found["end"], start) + 1).alias("next"),
                 F.array_append(done["parts"], F.when(found.isNull(), groups[start]).otherwise(_card(found["card"], key))).alias("parts"),
             ))
-            return F.when(start < done["next"], done).otherwise(longest[0])
+            return F.when(start < done["next"], done).otherwise(best[0])
 
         none = F.struct(F.lit(0).alias("next"), F.array().cast("array<string>").alias("parts"))
         return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 1), none, take, lambda done: F.array_join(done["parts"], ""))
