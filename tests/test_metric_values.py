@@ -147,7 +147,7 @@ def test_series_with_and_without_an_attribute_fall_together(spark):
 
 def test_flat_points_match_the_nested_ones(spark):
     d = data_dir("odd")
-    columns = [*POINT_KEY[1:], "service_name", "metric_name", "unit", "kind", "start_time_unix_nano", "time_unix_nano", "value", "is_delta"]
+    columns = [*POINT_KEY[1:], "service_name", "metric_name", "unit", "kind", "start_time_unix_nano", "time_unix_nano", "value", "count", "is_delta"]
     flat = points.datapoints(common.payload_rows(spark, d, F.col("signal") == "metrics"), columns).select("request_id", *columns)
     nested = payload_jobs.payloads.flatten_datapoints(payload_jobs.decoded_metrics(spark, d)).select("request_id", *columns)
     assert flat.count() > 1000 and flat.exceptAll(nested).isEmpty() and nested.exceptAll(flat).isEmpty()

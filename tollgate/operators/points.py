@@ -95,6 +95,7 @@ _POINT: dict[str, tuple[str, Callable]] = {
     "start_time_unix_nano": ("bigint", lambda i, kind, p: _signed(p.start_time_unix_nano)),
     "time_unix_nano": ("bigint", lambda i, kind, p: _signed(p.time_unix_nano)),
     "value": ("double", lambda i, kind, p: _number(kind, p)),
+    "count": ("bigint", lambda i, kind, p: None if kind in ("gauge", "sum") else _signed(p.count)),
     "attributes": (_ATTRIBUTES, lambda i, kind, p: attribute_set(p.attributes)),
     "attributes_digest": ("binary", lambda i, kind, p: digest(attribute_set(p.attributes))),
     "buckets": ("array<struct<low: double, high: double, n: bigint>>", lambda i, kind, p: buckets(kind, p)),

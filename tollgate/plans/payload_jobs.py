@@ -68,7 +68,7 @@ FLAT_LOG_COLUMNS = [
 
 def flatten_datapoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per datapoint of every decodable metrics request."""
-    return payloads.flatten_datapoints(decoded_metrics(spark, tables_dir)).select(*FLAT_POINT_COLUMNS)
+    return points.datapoints(_signal_rows(spark, tables_dir, "metrics"), FLAT_POINT_COLUMNS[1:])
 
 
 def flatten_log_records(spark: SparkSession, tables_dir: str) -> DataFrame:
