@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollgate.operators import accounting, auth, buckets, limits, validation
+from tollgate.operators import accounting, auth, buckets, limits, validation, whatif
 from tollgate.plans import common
-from tollgate.plans.ledger import admission_stages, authenticated_facts, finish_ledger, request_facts
+from tollgate.plans.ledger import admission_stages, authenticated_facts, finish_ledger, gate_verdict, request_facts
 from tollgate.policy import LANDING_POLICY, Policy
 from tollgate.schemas import LEDGER
 from tollgate.session import run_dir
@@ -208,3 +208,16 @@ def draft_quota_impact(spark: SparkSession, tables_dir: str, draft_id: int | Non
         F.coalesce("requests_draft", F.lit(0)).cast("long").alias("requests_draft"),
     )
 
+
+
+def admission_with_retries(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY,
+                           first_delay_s: float = 1.0, retries: int = 4) -> DataFrame:
+    """Each request's outcome when senders retry refusals with doubling delays: what is only late, and what is lost."""
+    common.require_valid(validation.validate_tenants(tables.read_tenants(spark, tables_dir)), "tenant config")
+    facts = common.facts(spark, tables_dir, policy)
+    return whatif.with_retries(facts.where(gate_verdict().isNull()), policy, first_delay_s, retries)
+
+
+def noisy_neighbour_impact(spark: SparkSession, tables_dir: str, policy: Policy = LANDING_POLICY) -> DataFrame:
+    """For each tenant, the requests and events of others that are accepted only without it, or only with it."""
+    return whatif.neighbour_impact(common.reaching_tenant_bucket(common.stages(spark, tables_dir, policy)), policy)
