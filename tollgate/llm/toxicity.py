@@ -24,7 +24,6 @@ from tollgate.llm import text as tx
 
 #: Largest expected number of labelled texts of each class that training reads.
 SAMPLE_TOXIC, SAMPLE_CLEAN = 1200, 3000
-ENTRIES = 60
 CONTEXT = 5
 #: Words that report what someone said, and words that address the reader.
 REPORTING = ["said", "says", "called", "calls", "wrote", "writes", "quoted", "quote", "term", "word", "phrase", "insult", "slur"]
@@ -35,8 +34,11 @@ _IN_WORD = tx.word_bytes(bytes([*range(48), *range(58, 65), *range(91, 97), *ran
 _LOWER = tx.lower_ascii()
 
 
-def lexicon(toxic: list[str], clean: list[str], entries: int = ENTRIES) -> list[tuple[str, bool]]:
-    """Words, and stems that begin many words (True), found in toxic texts and hardly ever in clean ones."""
+def lexicon(toxic: list[str], clean: list[str]) -> list[tuple[str, bool]]:
+    """Words, and stems that begin many words (True), found in toxic texts and hardly ever in clean ones.
+
+    Each is in at least 1.5% of the toxic texts, which bounds their number whatever the size of the corpus.
+    """
 
     def terms(text: str) -> set[tuple[str, bool]]:
         words = {w for w in _WORD.findall(text.lower()) if len(w) >= 4}
@@ -53,7 +55,7 @@ def lexicon(toxic: list[str], clean: list[str], entries: int = ENTRIES) -> list[
         no_more = stem and any(w.startswith(word) and bad[(word, True)] <= 1.2 * bad[(w, s)] for w, s in chosen)
         if not begun and not no_more:
             chosen.append((word, stem))
-    return chosen[:entries]
+    return chosen
 
 
 def edits_allowed(word: str) -> int:
