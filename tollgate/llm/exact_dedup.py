@@ -4,9 +4,9 @@ Two texts are equal when they are identical after each run of white space is
 replaced by one blank; a null text counts as empty.  A stream reads one narrow
 row per document (digest, document id, locator) and keeps for every digest ever
 seen the document that stays and the number of documents.  That state lies on
-disk and never expires.  A digest alone does not decide: the full normalised
-texts behind each digest are compared, and where they differ the texts
-themselves are grouped.
+disk and never expires.  A digest alone does not decide: where one comes up
+again, the full normalised texts behind it are compared, and where they differ
+the texts themselves are grouped.
 
 Of equal texts the smallest id stays, a null id only if there is no other.  Of
 repeated rows with one id, exactly one stays.
@@ -90,22 +90,25 @@ def decide(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", digest:
         "_k",
         "_h",
     )
-    differing = unequal_digests(docs, text, digest)
+    # As eight bytes a digest, Spark can send the hits to the texts instead of moving all texts.
+    state.where("group_size > 1").select(F.xxhash64("digest").alias("hit")).write.parquet(f"{folder}/hits")
+    differing = unequal_digests(docs, text, digest, spark.read.parquet(f"{folder}/hits"))
     if differing:
         rows = rows.where(~F.col("digest").isin(differing)).unionByName(_by_text(docs, doc_id, text, digest, differing))
     return rows
 
 
-def unequal_digests(docs: DataFrame, text: str, digest: Callable[[Column], Column]) -> list:
+def unequal_digests(docs: DataFrame, text: str, digest: Callable[[Column], Column], hits: DataFrame) -> list:
     """Digests that stand for more than one text, found by comparing all bytes.
 
-    The smallest and the largest text of a digest are equal only if all are.
-    Each task first reduces its own copies, so a frequent text crosses the
+    Only texts whose digest came up again take part; ``hits`` has the hashes of those
+    digests.  Each task first merges its own copies, so a frequent text crosses the
     shuffle once per task.  With SHA-256 the result is empty.
     """
     texts = docs.select(normalized(text).alias("body")).withColumn("digest", digest(F.col("body")))
-    ends = texts.groupBy("digest").agg(F.min("body").alias("low"), F.max("body").alias("high"))
-    return [r.digest for r in ends.where("low <> high").select("digest").collect()]
+    again = texts.join(hits, F.xxhash64("digest") == F.col("hit"), "left_semi")
+    different = again.groupBy("digest", "body").agg(F.lit(1).alias("one")).groupBy("digest").agg(F.count("*").alias("texts"))
+    return [r.digest for r in different.where("texts > 1").select("digest").collect()]
 
 
 def _by_text(docs: DataFrame, doc_id: str, text: str, digest: Callable[[Column], Column], differing: list) -> DataFrame:
