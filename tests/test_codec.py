@@ -1,8 +1,10 @@
 """OTLP decode, count, flatten and encode: byte vectors, round trips, whole tables."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.conftest import data_dir
 from tollgate.functions import otlp_codec
@@ -141,3 +143,30 @@ def test_encode_payloads_round_trip_on_table(spark):
     cols = flat_old.columns
     assert flat_new.select(*cols).exceptAll(flat_old).count() == 0
     assert flat_old.exceptAll(flat_new.select(*cols)).count() == 0
+
+
+def test_parts_hold_limited_payload_bytes_and_every_row():
+    payload = [b"x" * 60, None, b"x" * 60, b"", b"x" * 500, b"x"]
+    batch = pa.record_batch({"n": range(6), "payload": payload})
+    parts = list(otlp_codec.in_parts([batch], 100))
+    assert [p.column("n").to_pylist() for p in parts] == [[0, 1, 2], [3, 4], [5]]
+    assert [p.num_rows for p in otlp_codec.in_parts([batch.slice(0, 0)])] == [0]
+
+
+class Requests:
+    """Stands for a table, to call the function that a decoder hands to Spark."""
+
+    columns = ["request_id", "payload"]
+    schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("payload", T.BinaryType())])
+
+    def mapInArrow(self, decode, schema):
+        return decode
+
+
+@pytest.mark.parametrize("decoder", [
+    payloads.decode_metrics, payloads.decode_logs,
+], ids=["metrics", "logs"])
+def test_decoders_hold_part_of_a_batch_at_a_time(spark, decoder):
+    # Made up for the test: long payloads that do not decode.
+    batch = pa.record_batch({"request_id": range(4), "payload": [b"\xff" * otlp_codec.PART_BYTES] * 4})
+    assert len(list(decoder(Requests())([batch]))) == 4

@@ -87,7 +87,7 @@ def with_event_counts(df: DataFrame, decode: Column, keep_payload: bool = False)
     n_keep = len(keep)
 
     def count_batches(batches):
-        for b in batches:
+        for b in otlp_codec.in_parts(batches):
             sig = b.column("signal").to_pylist()
             pay = b.column("payload").to_pylist()
             dec = b.column("_decode").to_pylist()
@@ -117,7 +117,7 @@ def _decode_nested(df: DataFrame, signal: str) -> DataFrame:
     part_msg = "ResourceMetrics" if signal == "metrics" else "ResourceLogs"
 
     def decode_batches(batches):
-        for b in batches:
+        for b in otlp_codec.in_parts(batches):
             values, errors = [], []
             # The nested values hold no reference cycles; pausing the cycle
             # collector while a batch is built saves its repeated full scans.
@@ -341,10 +341,11 @@ def encode_payloads(decoded: DataFrame, signal: str) -> DataFrame:
         cls = request_class(signal)
         for b in batches:
             payloads = []
-            for parts in b.column(top).to_pylist():
+            # One request at a time: as Python values a whole batch takes many times its room.
+            for parts in b.column(top):
                 msg = cls()
                 rep = getattr(msg, top)
-                for part in parts or []:
+                for part in parts.as_py() or []:
                     otlp_codec.from_value(part, part_msg, rep.add())
                 payloads.append(msg.SerializeToString(deterministic=True))
             arrays = [b.column(name) for name in keep] + [pa.array(payloads, type=pa.binary())]
