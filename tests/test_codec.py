@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tests.conftest import data_dir
 from tollgate.functions import otlp_codec
 from tollgate.functions.otlp_schema import classes
-from tollgate.operators import payloads
+from tollgate.operators import payloads, points
 from tollgate.plans import payload_jobs
 
 VECTORS = [
@@ -164,8 +164,8 @@ class Requests:
 
 
 @pytest.mark.parametrize("decoder", [
-    payloads.decode_metrics, payloads.decode_logs,
-], ids=["metrics", "logs"])
+    payloads.decode_metrics, payloads.decode_logs, lambda r: points.datapoints(r, ["metric_name"]),
+], ids=["metrics", "logs", "points"])
 def test_decoders_hold_part_of_a_batch_at_a_time(spark, decoder):
     # Made up for the test: long payloads that do not decode.
     batch = pa.record_batch({"request_id": range(4), "payload": [b"\xff" * otlp_codec.PART_BYTES] * 4})

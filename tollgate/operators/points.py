@@ -142,7 +142,7 @@ def datapoints(requests: DataFrame, columns: list[str]) -> DataFrame:
     arrow = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in otlp_codec.in_parts(batches):
             found = [read_points(payload, columns) for payload in batch.column("payload").to_pylist()]
             row = pa.array([i for i, points in enumerate(found) for _ in points], pa.int64())
             values = zip(*(p for points in found for p in points)) if len(row) else [[] for _ in columns]
