@@ -173,3 +173,10 @@ def test_stream_rejections_per_minute_matches_batch_report(spark):
     want = rows_of(accounting.rejections_per_minute(jobs.ingest_stream_ledger(spark, d)).select(
         "tenant", "reason", "minute", "requests", "events"))
     assert got and got == want
+
+
+def test_outputs_of_a_micro_batch_read_its_decisions_from_a_table(spark, tmp_path):
+    decided = spark.range(5).withColumn("verdict", F.lit("accepted"))
+    stored = sa._stored(decided, str(tmp_path), 7)
+    assert stored.inputFiles() and all(f"{tmp_path}/decided/batch_id=7/" in f for f in stored.inputFiles())
+    assert_same(rows_of(stored), rows_of(decided))
