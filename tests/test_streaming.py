@@ -6,6 +6,7 @@ landed table into files, runs the stream over the first few, stops, lands the
 rest and resumes; the ledger must not change.
 """
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -180,3 +181,12 @@ def test_outputs_of_a_micro_batch_read_its_decisions_from_a_table(spark, tmp_pat
     stored = sa._stored(decided, str(tmp_path), 7)
     assert stored.inputFiles() and all(f"{tmp_path}/decided/batch_id=7/" in f for f in stored.inputFiles())
     assert_same(rows_of(stored), rows_of(decided))
+
+
+def test_records_of_a_tenant_lie_in_few_files(spark):
+    d = data_dir("sf0.01")
+    jobs.ingest_stream_ledger(spark, d)
+    files = glob.glob(f"{jobs._dir(spark, 'stream_ingest', d)}/records/batch_id=0/**/*.parquet", recursive=True)
+    groups = {os.path.dirname(f) for f in files}
+    assert len(groups) > 4
+    assert len(files) < len(groups) + int(spark.conf.get("spark.sql.shuffle.partitions"))
