@@ -2,8 +2,10 @@
 
 import os
 import random
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tollgate.policy import LANDING_POLICY
 from tollgate.sources import tables
 from tollgate.streaming import admission as sa
 from tollgate.streaming import jobs
-from tollgate.streaming.processors import ID_STRIPES, with_ranges
+from tollgate.streaming.processors import HELD_COLUMNS, ID_STRIPES, DropOldestProcessor, windows_held, with_ranges
 
 
 def verdicts(rows):
@@ -92,3 +94,32 @@ def test_backlog_and_stream_are_one_ledger(spark):
         ledger = jobs.ingest_after_backlog(spark, d, last)
         assert verdicts(ledger) == expected(plain_ledger(d, order="landing", backlog=last))
         assert ledger.where((F.col("request_id") <= last) != (F.col("source") == "batch")).isEmpty()
+
+
+def test_windows_that_share_a_key_close_one_by_one():
+    rows, timers = [], set()
+    held = SimpleNamespace(exists=lambda: bool(rows), get=lambda: iter(list(rows)), clear=rows.clear, put=lambda new: rows.__setitem__(slice(None), new))
+    processor = DropOldestProcessor(capacity=2, window_us=1_000_000)
+    processor.init(SimpleNamespace(getListState=lambda *_: held, registerTimer=timers.add, deleteTimer=timers.remove))
+
+    def answers(frames):
+        return [(int(i), v) for f in frames for i, v in zip(f["request_id"], f["verdict"])]
+
+    def land(*ids_at):
+        frame = pd.DataFrame([(i, int(s * 1e6), 0, 1, "a", "logs", 1, int(s) * 1_000_000, None) for i, s in ids_at], columns=[*HELD_COLUMNS, "verdict"])
+        return answers(processor.handleInputRows(("0:0",), iter([frame]), None))
+
+    def close(watermark_ms):
+        timers.remove(min(timers))
+        return answers(processor.handleExpiredTimer(("0:0",), SimpleNamespace(getCurrentWatermarkInMs=lambda: watermark_ms), None))
+
+    assert land((1, 5.1), (2, 5.3), (3, 5.2), (4, 3.5)) == [(1, "dropped_oldest")] and timers == {4000}
+    assert land((5, 2.5), (6, 5.4)) == [(3, "dropped_oldest")] and timers == {3000}
+    assert close(4000) == [(5, "accepted"), (4, "accepted")] and timers == {6000}
+    assert close(9000) == [(2, "accepted"), (6, "accepted")] and not timers and not rows
+
+
+def test_drop_oldest_has_fewer_keys_than_windows(spark):
+    windows = spark.range(5000).select(F.lit(0).alias("shard"), (F.col("id") * 1_000_000).alias("window_us"))
+    assert windows.select(sa._windows_key(1_000_000, windows_held(3))).distinct().count() <= 5000 // windows_held(3) + 1
+    assert windows_held(3) > 100 and windows_held(8192) == 1
